@@ -5,12 +5,15 @@ Every timestamp is a ``timestamp_ntz``, so the session's time zone never affects
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flightlake.functions.sql_text import identifier
+from flightlake.functions.sql_text import identifier, string_literal
 
 MINUTES_PER_DAY = 1440
+SECONDS_PER_DAY = 86_400
 
 
 def is_valid_clock(clock: str) -> Column:
@@ -42,22 +45,10 @@ def local_timestamp(date: str, minute: str) -> Column:
     )
 
 
-def next_day(timestamp: str) -> Column:
-    """The same clock time one day later."""
-    return F.expr(f"{identifier(timestamp)} + INTERVAL 1 DAY")
-
-
 def overnight_rollover(departure: str, arrival: str) -> Column:
     """The arrival, moved to the next day if it lies strictly before the departure."""
-    return F.when(F.col(arrival) < F.col(departure), next_day(arrival)).otherwise(F.col(arrival))
-
-
-def local_to_utc(timestamp: Column | str, zone: str) -> Column:
-    """Convert from the time zone that each row names. A null zone gives null.
-
-    A local time that a clock change repeats or skips takes the offset from before the change.
-    """
-    return F.convert_timezone(F.col(zone), F.lit("UTC"), timestamp)
+    leaves, lands = identifier(departure), identifier(arrival)
+    return F.expr(f"if({lands} < {leaves}, {lands} + INTERVAL 1 DAY, {lands})")
 
 
 def minutes_between(start: str, end: str) -> Column:
@@ -69,3 +60,31 @@ def minutes_between(start: str, end: str) -> Column:
 def epoch_minute(date: str, clock: str) -> Column:
     """A date and hhmm clock as minutes since 1970 began, ignoring time zones."""
     return F.expr(f"bigint(unix_date({identifier(date)})) * {MINUTES_PER_DAY}") + parse_hhmm(clock)
+
+
+def clock_reading(date: str, clock: str) -> Column:
+    """A date and hhmm clock in the form ``local_to_utc`` takes: as if that clock stood in UTC."""
+    return F.timestamp_micros(epoch_minute(date, clock) * 60_000_000)
+
+
+def local_to_utc(reading: str, zone: str, expected_zones: Sequence[str] = ()) -> Column:
+    """The Unix time at which a clock in the row's zone shows a ``clock_reading``.
+
+    A local time that a clock change repeats or skips takes the offset from before the change. A
+    null zone gives null. Spark parses a zone's name anew for every row unless it is a constant, so
+    rows in one of the ``expected_zones`` convert about ten times faster than the others.
+    """
+    clock, name = identifier(reading), identifier(zone)
+    converted = f"to_utc_timestamp({clock}, {name})"
+    if expected_zones:
+        known = " ".join(
+            f"WHEN {constant} THEN to_utc_timestamp({clock}, {constant})"
+            for constant in map(string_literal, expected_zones)
+        )
+        converted = f"CASE {name} {known} ELSE {converted} END"
+    return F.expr(f"unix_seconds({converted})")
+
+
+def utc_timestamp(unix_time: str) -> Column:
+    """A Unix time as the timestamp that a clock in UTC shows."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {identifier(unix_time)} * INTERVAL 1 SECOND")

@@ -56,8 +56,7 @@ def collapse_duplicate_members(store: TableStore) -> DataFrame:
     stored = read_dimensions(store)
     duplicates = [duplicate_ids(dimension, stored[dimension.table]) for dimension in DIMENSIONS]
     with store.commit() as commit:
-        commit.replace(ID_MAP, reduce(DataFrame.unionByName, duplicates))
-        id_map = commit.read(ID_MAP)
+        id_map = commit.append(ID_MAP, reduce(DataFrame.unionByName, duplicates))
         facts = repoint_facts(commit.read("fact_flights"), id_map)
         survivors = {
             dimension.table: stored[dimension.table].join(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flightlake.operators.cleaning import apply_remedies
+from flightlake.operators.cleaning import remedied_flights, removed_flights
 from flightlake.operators.exploration import analysis_features
+from flightlake.operators.features import AirportZones
 from flightlake.operators.profiling import column_profile
 from flightlake.operators.selection import STUDY_YEARS
 from flightlake.schemas import ANALYSIS_COLUMNS
@@ -21,20 +21,16 @@ CLEANING_REPORT = "cleaning_report"
 
 
 def write_clean_flights(flights: DataFrame, store: TableStore) -> dict[str, int]:
-    """Split the flights into clean and removed ones in one pass, and return both counts."""
-    tables = {
-        CLEAN_FLIGHTS: flights.columns,
-        REMOVED_FLIGHTS: [*flights.columns, "offending_columns"],
-    }
-    destination = F.expr(f"if(offending_columns = '', '{CLEAN_FLIGHTS}', '{REMOVED_FLIGHTS}')")
+    """Split the flights into clean and removed ones, and return both counts."""
+    tables = {CLEAN_FLIGHTS: remedied_flights(flights), REMOVED_FLIGHTS: removed_flights(flights)}
     with store.commit() as commit:
-        commit.route(apply_remedies(flights), destination, tables)
+        commit.replace_all(tables)
     return commit.rows
 
 
 def write_analysis_table(
     flights: DataFrame,
-    zones: DataFrame | None,
+    zones: AirportZones,
     store: TableStore,
     years: Iterable[int] = STUDY_YEARS,
 ) -> dict[str, int]:

@@ -2,7 +2,7 @@
 
 Applying deliveries appends their rows and, in the same commit, their entries in a ledger. The
 current table is the rows of each file's latest ledger entry. A file therefore switches whole, no
-other file's rows are rewritten, and neither the order of deliveries nor a repeat makes a difference.
+other file's rows are rewritten, and neither the order of deliveries nor a repeat matters.
 """
 
 from __future__ import annotations
@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake import schemas
-from flightlake.jobs.landing import REJECTED_LINES, reject_columns, with_reject_reason
-from flightlake.sources.delimited import is_accepted, parse_flight_lines
+from flightlake.jobs.landing import REJECTED_LINES
+from flightlake.sources.delimited import (
+    is_accepted,
+    parse_flight_lines,
+    reject_columns,
+    with_reject_reason,
+)
 from flightlake.sources.store import TableStore
 
 DELIVERED_FLIGHTS = "delivered_flights"

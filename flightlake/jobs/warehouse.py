@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flightlake import schemas
-from flightlake.functions.calendar import date_from_parts
+from flightlake.functions.calendar import is_real_date
 from flightlake.jobs.checks import IntegrityError, require_no_orphans, require_sound_keys
 from flightlake.jobs.landing import write_parsed_lines
 from flightlake.operators.dimensions import DIMENSIONS, FACT_KEYS, UNKNOWN_ID, build_dimensions
@@ -37,21 +37,21 @@ class LoadReport:
 def load_csv_files(
     flights_path: str, airlines_path: str, store: TableStore, allow_unknown: bool = True
 ) -> LoadReport:
-    """Load headed flight and airline CSV files into the star schema, reading each file once.
+    """Load headed flight and airline CSV files into the star schema, parsing the flights once.
 
     Malformed lines and lines without a real date are quarantined. Keys and foreign keys are checked
     before anything is published; without ``allow_unknown``, an unmatched key also fails the load.
     """
     spark = store.spark
     parsed = parse_flight_lines(read_lines(spark, flights_path))
-    lacks_date = is_accepted() & date_from_parts().isNull()
+    lacks_date = is_accepted() & ~is_real_date().eqNullSafe(True)
     verdict = F.when(lacks_date, IMPOSSIBLE_DATE).otherwise(F.col("verdict"))
 
     create_warehouse(store)
     with store.commit() as commit:
         flights = write_parsed_lines(commit, parsed.withColumn("verdict", verdict))
         airlines = scan_csv(spark, airlines_path, schemas.AIRLINES)
-        commit.replace_all(build_dimensions(flights, airlines))
+        commit.replace_all({"airlines": airlines, **build_dimensions(flights, airlines)})
         unknown_keys = _replace_facts(commit, flights, allow_unknown)
         star = read_star(commit)
         run_together(spark, partial(require_sound_keys, star), partial(require_no_orphans, star))

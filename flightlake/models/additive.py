@@ -12,8 +12,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.sources.literals import literal_table
 from flightlake.sources.scratch import materialize_and_measure
-from flightlake.sources.tables import literal_table
 
 _EFFECTS_SCHEMA = "factor string, label string, effect double"
 _EVERY_LEVEL = 2**31 - 1

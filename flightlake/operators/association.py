@@ -1,65 +1,20 @@
-"""Whether columns are related: correlation, independence and explained variance."""
+"""Whether a category is related to another one, or to a measure."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions.sql_text import identifier, string_literal
 from flightlake.operators.ordering import in_label_order
-from flightlake.sources.tables import literal_table
 
 # The upper tail of the chi-square distribution, from the math library that ships with Spark.
 _CHI_SQUARE_TAIL = """double(reflect('org.apache.commons.math3.special.Gamma', 'regularizedGammaQ',
                                      degrees_of_freedom / 2, statistic / 2))"""
 
 
-def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's correlation of every ordered pair of columns, over the rows that have both.
-
-    It is null where either column is constant. Rows are grouped by which columns they lack, and
-    each group's sums and products are computed in one scan; a pair then adds up the groups that
-    have both of its columns. That takes one product per row and pair, not six running moments.
-    """
-    size = len(columns)
-    if not 0 < size < 64:
-        raise ValueError("give between 1 and 63 columns")
-    pairs = list(combinations_with_replacement(range(size), 2))
-    values = rows.selectExpr(*(f"double({identifier(c)}) AS x{i}" for i, c in enumerate(columns)))
-    lacking = " + ".join(f"if(x{i} IS NULL, {1 << i}L, 0L)" for i in range(size))
-
-    def per_column(aggregate: str) -> str:
-        return f"array({', '.join(f'{aggregate}(x{i})' for i in range(size))})"
-
-    groups = values.groupBy(F.expr(lacking).alias("lacking")).agg(
-        F.expr("count(*) AS n"),
-        F.expr(f"{per_column('sum')} AS sums"),
-        F.expr(f"{per_column('min')} AS lows"),
-        F.expr(f"{per_column('max')} AS highs"),
-        F.expr(f"array({', '.join(f'sum(x{i} * x{i})' for i in range(size))}) AS squares"),
-        F.expr(f"array({', '.join(f'sum(x{a} * x{b})' for a, b in pairs)}) AS products"),
-    )
-    members = ", ".join(f"array({a}, {b})" for a, b in pairs)
-    cells = (
-        groups.selectExpr("*", "posexplode(products) AS (pair, product)")
-        .where("product IS NOT NULL")
-        .selectExpr("*", f"array({members})[pair] AS members")
-    )
-    labels = {
-        (pair, columns[first], columns[second])
-        for pair, (a, b) in enumerate(pairs)
-        for first, second in ((a, b), (b, a))
-    }
-    return (
-        literal_table(rows.sparkSession, sorted(labels), "pair int, column_a string, column_b string")
-        .join(_pearson(cells), "pair", "left")
-        .selectExpr("column_a", "column_b", "coalesce(n, 0) AS pair_count", "correlation")
-    )
-
-
 def chi_square(rows: DataFrame, first: str, second: str, significance: float = 0.05) -> DataFrame:
     """Pearson's test of independence of two columns, with Yates' correction for a 2 x 2 table.
 
@@ -133,36 +88,3 @@ def explained_variance(rows: DataFrame, factors: Sequence[str], measure: str) ->
         )
     )
     return in_label_order(analysis, "factor", factors, ["levels"]).drop("position")
-
-
-def _pearson(cells: DataFrame) -> DataFrame:
-    """Combine the groups' sums into one coefficient per pair."""
-    sums = cells.groupBy("pair").agg(
-        F.expr("sum(n) AS n"),
-        F.expr("sum(product) AS ab"),
-        *(
-            F.expr(aggregate)
-            for side, member in (("a", "members[0]"), ("b", "members[1]"))
-            for aggregate in (
-                f"sum(sums[{member}]) AS {side}",
-                f"sum(squares[{member}]) AS {side}{side}",
-                f"min(lows[{member}]) AS low_{side}",
-                f"max(highs[{member}]) AS high_{side}",
-            )
-        ),
-    )
-
-    def co_moment(x: str, y: str) -> str:
-        # Shifting by the rounded means first is exact for whole numbers, and it keeps the final
-        # subtraction from cancelling for columns such as the year, far from 0 with little spread.
-        mean_x, mean_y = f"rint({x} / n)", f"rint({y} / n)"
-        rest_x, rest_y = f"({x} - n * {mean_x})", f"({y} - n * {mean_y})"
-        return f"({x}{y} - {mean_x} * {y} - {mean_y} * {rest_x} - {rest_x} * {rest_y} / n)"
-
-    spread = f"sqrt({co_moment('a', 'a')} * {co_moment('b', 'b')})"
-    return sums.selectExpr(
-        "pair",
-        "n",
-        f"""CASE WHEN low_a < high_a AND low_b < high_b
-                 THEN try_divide({co_moment("a", "b")}, {spread}) END AS correlation""",
-    )

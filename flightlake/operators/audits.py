@@ -9,13 +9,19 @@ from flightlake.functions.calendar import date_from_parts, iso_weekday
 from flightlake.functions.clock import MINUTES_PER_DAY, parse_hhmm
 from flightlake.operators.dimensions import airport_mentions, tidy_airlines
 from flightlake.operators.summaries import count_by
-from flightlake.schemas import ANALYSIS_COLUMNS, CAUSE_COLUMNS
+from flightlake.schemas import ANALYSIS_COLUMNS, CAUSE_COLUMNS, DATE_COLUMNS
+from flightlake.sources.scratch import materialize
 
 
 def duplicate_groups(flights: DataFrame) -> DataFrame:
-    """Flights equal in the analysis columns: their ``copies``, and ``variants`` over all columns."""
+    """Flights equal in the analysis columns: their ``copies``, and ``variants`` over all columns.
+
+    Duplicates are rare, so a shuffle of hashes first finds the rows worth comparing in full.
+    """
+    hashed = flights.withColumn("hash", F.xxhash64(*ANALYSIS_COLUMNS))
+    repeated = materialize(count_by(hashed, "hash").where("flights > 1").select("hash"))
     return (
-        count_by(flights, *flights.columns)
+        count_by(hashed.join(repeated, "hash", "left_semi"), *flights.columns)
         .groupBy(*ANALYSIS_COLUMNS)
         .agg(F.expr("sum(flights) AS copies"), F.expr("count(*) AS variants"))
         .where("copies > 1")
@@ -38,13 +44,12 @@ def key_conflicts(flights: DataFrame) -> DataFrame:
             )
         )
 
-    date_key = ("year", "month", "day_of_month")
-    dates = conflicts("date", flights.select(*date_key, "day_of_week"), *date_key)
+    dates = conflicts("date", flights.select(*DATE_COLUMNS, "day_of_week"), *DATE_COLUMNS)
     return dates.unionByName(conflicts("airport", airport_mentions(flights), "source_airport_id"))
 
 
 def unmatched_codes(flights: DataFrame, airlines: DataFrame, zones: DataFrame) -> DataFrame:
-    """Carriers missing from ``airlines`` and airports missing from ``zones``, with their flights."""
+    """Carriers not in ``airlines`` and airports not in ``zones``, with the flights affected."""
     uses = count_by(flights, "op_unique_carrier", "origin", "dest").selectExpr(
         """stack(3, 'airlines', op_unique_carrier,
                     'airport_zones', origin,

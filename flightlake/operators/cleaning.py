@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,21 +15,20 @@ from flightlake.operators.selection import STUDY_YEARS, dated, operated
 from flightlake.schemas import ANALYSIS_COLUMNS, CAUSE_COLUMNS, CLOCK_COLUMNS
 
 
-def offending_clocks(clocks: Sequence[str] = CLOCK_COLUMNS) -> Column:
-    """The comma-separated names of a row's clocks outside 1 to 2400; empty if there are none."""
-    return F.concat_ws(",", *(F.when(is_out_of_range(clock), clock) for clock in clocks))
+def has_clock_out_of_range(clocks: Sequence[str] = CLOCK_COLUMNS) -> Column:
+    """Whether any of a row's clocks lies outside 1 to 2400."""
+    return reduce(or_, map(is_out_of_range, clocks))
 
 
-def apply_remedies(flights: DataFrame) -> DataFrame:
-    """Name each row's ``offending_columns``, and read null causes as 0 in the rows without any.
+def remedied_flights(flights: DataFrame) -> DataFrame:
+    """The flights whose clocks are all in range, with missing delay causes read as 0."""
+    return flights.where(~has_clock_out_of_range()).fillna(0, list(CAUSE_COLUMNS))
 
-    Rows with offending clocks stay unchanged, so that they can be quarantined as they came.
-    """
-    causes = {
-        cause: F.expr(f"if(offending_columns = '', coalesce({cause}, 0), {cause})")
-        for cause in CAUSE_COLUMNS
-    }
-    return flights.withColumn("offending_columns", offending_clocks()).withColumns(causes)
+
+def removed_flights(flights: DataFrame) -> DataFrame:
+    """The flights that ``remedied_flights`` drops, unchanged, naming the ``offending_columns``."""
+    names = F.concat_ws(",", *(F.when(is_out_of_range(clock), clock) for clock in CLOCK_COLUMNS))
+    return flights.where(has_clock_out_of_range()).withColumn("offending_columns", names)
 
 
 def study_flights(flights: DataFrame, years: Iterable[int] = STUDY_YEARS) -> DataFrame:

@@ -1,12 +1,12 @@
-"""Crowding on the ground and in the air, by sweeping per-minute counts and never pairing flights."""
+"""Crowding on the ground and in the air, from per-minute counts. Flights are never paired."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.functions.clock import epoch_minute, is_valid_clock
-from flightlake.operators.features import with_utc_times, with_zones
+from flightlake.functions.clock import SECONDS_PER_DAY, epoch_minute, is_valid_clock, utc_timestamp
+from flightlake.operators.features import AirportZones
 from flightlake.operators.selection import dated, operated
 from flightlake.operators.timelines import in_time_blocks
 
@@ -36,26 +36,24 @@ def delay_by_crowding(flights: DataFrame, minutes: int = 30) -> DataFrame:
     )
 
 
-def daily_airborne_peaks(flights: DataFrame, zones: DataFrame | None = None) -> DataFrame:
+def daily_airborne_peaks(flights: DataFrame, zones: AirportZones) -> DataFrame:
     """The most flights under way at once on each UTC day, and the first moment of that peak.
 
     A flight is cut at every midnight it crosses, so each day can be swept on its own.
     """
-    timed = with_utc_times(with_zones(dated(operated(flights)), zones))
-    days_aloft = """CASE WHEN arr_utc > dep_utc THEN sequence(
-                        unix_date(date(dep_utc)), unix_date(date(arr_utc - INTERVAL 1 SECOND))) END"""
-    stretches = timed.selectExpr("dep_utc", "arr_utc", f"explode({days_aloft}) AS day").selectExpr(
-        "dep_utc", "arr_utc", "date_from_unix_date(day) AS utc_date"
-    )
+    first_midnight = f"dep_unix - pmod(dep_unix, {SECONDS_PER_DAY})"
+    midnights = f"""CASE WHEN arr_unix > dep_unix
+                    THEN sequence({first_midnight}, arr_unix - 1, {SECONDS_PER_DAY}) END"""
     changes = (
-        stretches.selectExpr(
-            "utc_date",
-            """stack(2, greatest(dep_utc, CAST(utc_date AS timestamp_ntz)), 1, arr_utc, -1)
-               AS (moment, change)""",
-        )
-        .where("date(moment) = utc_date")
-        .groupBy("utc_date", "moment")
+        zones.with_utc_times(dated(operated(flights)))
+        .selectExpr("dep_unix", "arr_unix", f"explode({midnights}) AS midnight")
+        .selectExpr("*", "explode(array(1, -1)) AS change")
+        .withColumn("moment", F.expr("if(change = 1, greatest(dep_unix, midnight), arr_unix)"))
+        .where(f"moment < midnight + {SECONDS_PER_DAY}")
+        .groupBy("moment")
         .agg(F.expr("sum(change) AS change"))
+        .withColumn("moment", utc_timestamp("moment"))
+        .withColumn("utc_date", F.expr("date(moment)"))
     )
     day = Window.partitionBy("utc_date")
     return (

@@ -74,7 +74,7 @@ def wide_extract(star: Star) -> DataFrame:
 
 
 def drill_down(star: Star) -> DataFrame:
-    """Totals by year, quarter and airline, with subtotals. ``depth`` counts the grouping columns."""
+    """Totals by year, quarter and airline, with subtotals. ``depth`` is 3 down to 0."""
     derived = {
         "year": F.year("full_date"),
         "quarter": F.quarter("full_date"),

@@ -31,10 +31,10 @@ class Dimension(NamedTuple):
     has_unknown: bool = False
 
 
-AIRLINE = Dimension("dim_airline", "airline_id", "code", order="code", has_unknown=True)
-AIRPORT = Dimension("dim_airport", "airport_id", "code", order="source_airport_id", has_unknown=True)
-DATE = Dimension("dim_date", "date_id", "full_date", order="full_date")
-HOLIDAY = Dimension("dim_holiday", "holiday_id", "holiday_date", order="holiday_date")
+AIRLINE = Dimension("dim_airline", "airline_id", "code", "code", has_unknown=True)
+AIRPORT = Dimension("dim_airport", "airport_id", "code", "source_airport_id", has_unknown=True)
+DATE = Dimension("dim_date", "date_id", "full_date", "full_date")
+HOLIDAY = Dimension("dim_holiday", "holiday_id", "holiday_date", "holiday_date")
 
 DIMENSIONS = (AIRLINE, AIRPORT, DATE)
 
@@ -64,7 +64,7 @@ def airline_members(airlines: DataFrame) -> DataFrame:
 def date_members(flights: DataFrame) -> DataFrame:
     """One row per real date with flights. The weekday is the calendar's, not the stated one."""
     return (
-        dated(flights.select("year", "month", "day_of_month").distinct())
+        dated(flights.select(*schemas.DATE_COLUMNS).distinct())
         .withColumn("day_of_week", iso_weekday("flight_date"))
         .withColumnRenamed("flight_date", "full_date")
     )
@@ -137,17 +137,18 @@ def merge_airport_names(stored: DataFrame, flights: DataFrame) -> DataFrame:
         .dropna()
     )
     current = _first_name(last_seen, F.desc("last_seen"), "city_name", "state_name")
-    latest = current.selectExpr("code", "city_name AS new_city", "state_name AS new_state")
-    kept = stored.join(latest, "code", "left").selectExpr(
-        "airport_id",
+    latest = current.withColumnsRenamed({"city_name": "new_city", "state_name": "new_state"})
+    next_id = """coalesce(max(airport_id) OVER (), 0)
+                 + row_number() OVER (ORDER BY airport_id NULLS FIRST, source_airport_id)"""
+    return stored.join(latest, "code", "full").selectExpr(
+        f"coalesce(airport_id, {next_id}) AS airport_id",
         "code",
         "coalesce(new_city, city_name) AS city_name",
         "coalesce(new_state, state_name) AS state_name",
-        """CASE WHEN new_city IS NULL OR (new_city <=> city_name AND new_state <=> state_name)
+        """CASE WHEN airport_id IS NULL THEN 'inserted'
+                WHEN new_city IS NULL OR (new_city <=> city_name AND new_state <=> state_name)
                 THEN 'unchanged' ELSE 'updated' END AS action""",
     )
-    inserted = new_rows(AIRPORT, current, stored).withColumn("action", F.lit("inserted"))
-    return kept.unionByName(inserted)
 
 
 def airport_name_versions(flights: DataFrame) -> DataFrame:
@@ -173,7 +174,7 @@ def airport_name_versions(flights: DataFrame) -> DataFrame:
 
 
 def duplicate_ids(dimension: Dimension, stored: DataFrame) -> DataFrame:
-    """Map each ``removed_id`` to the smallest id with the same natural key, its ``surviving_id``."""
+    """Map each ``removed_id`` to its ``surviving_id``, the smallest with the same natural key."""
     smallest = F.min(dimension.key).over(Window.partitionBy(dimension.natural_key))
     return (
         stored.dropna(subset=dimension.natural_key)

@@ -11,7 +11,7 @@ from flightlake.functions.calendar import calendar_columns, day_name, month_name
 from flightlake.functions.delays import CATEGORY_LABELS, delay_category
 from flightlake.operators.cleaning import study_flights
 from flightlake.operators.facts import with_delay_grade
-from flightlake.operators.features import with_federal_holiday, with_utc_times, with_zones
+from flightlake.operators.features import AirportZones, with_federal_holiday, with_local_times
 from flightlake.operators.selection import STUDY_YEARS, dated_delays
 from flightlake.schemas import ANALYSIS_COLUMNS
 
@@ -38,21 +38,21 @@ FURTHER_FEATURES = ("origin_tz", "dest_tz", "wall_clock_minutes", "holiday_name"
 MISSING_DURATION_LABEL = CATEGORY_LABELS[-1]
 
 
-def with_clock_duration(flights: DataFrame, zones: DataFrame | None = None) -> DataFrame:
-    """Add local and UTC times and ``elapsed_minutes`` to dated flights, taking clocks literally.
+def with_clock_duration(flights: DataFrame, zones: AirportZones) -> DataFrame:
+    """Add UTC times and ``elapsed_minutes`` to dated flights, taking clocks literally.
 
     A missing arrival clock is read as midnight and overnight flights are recognised by local
-    clock. ``features.with_utc_times`` gives true durations instead.
+    clock. ``AirportZones.with_utc_times`` gives true durations instead.
     """
     filled = flights.fillna(0, ["arr_time", "arr_delay"])
-    return with_utc_times(with_zones(filled, zones), rollover="local")
+    return zones.with_utc_times(filled, rollover="local")
 
 
 def analysis_features(
-    flights: DataFrame, zones: DataFrame | None = None, years: Iterable[int] = STUDY_YEARS
+    flights: DataFrame, zones: AirportZones, years: Iterable[int] = STUDY_YEARS
 ) -> DataFrame:
     """Distinct operated flights of the study years with their time, delay and calendar features."""
-    timed = with_clock_duration(study_flights(flights, years), zones)
+    timed = with_local_times(with_clock_duration(study_flights(flights, years), zones))
     described = with_delay_grade(timed).withColumns(calendar_columns("flight_date"))
     return with_federal_holiday(described).select(
         *ANALYSIS_COLUMNS, *MAIN_FEATURES, *FURTHER_FEATURES
@@ -99,7 +99,7 @@ def standard_reports(
     )
 
 
-def compare_gradings(flights: DataFrame, zones: DataFrame | None = None) -> DataFrame:
+def compare_gradings(flights: DataFrame, zones: AirportZones) -> DataFrame:
     """Count flights by the category of their clock duration and that of their total delay."""
     duration_category = delay_category("elapsed_minutes", null_label=MISSING_DURATION_LABEL)
     return (

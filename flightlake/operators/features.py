@@ -8,33 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions.clock import (
+    MINUTES_PER_DAY,
+    SECONDS_PER_DAY,
+    clock_reading,
     local_timestamp,
     local_to_utc,
-    minutes_between,
-    next_day,
     overnight_rollover,
     parse_hhmm,
+    utc_timestamp,
 )
 from flightlake.functions.sql_text import identifier
-from flightlake.sources.lookups import federal_holiday_days, major_airport_zones
+from flightlake.sources.lookups import federal_holiday_days
 
 Rollover = Literal["utc", "local"]
 
-
-def with_zones(flights: DataFrame, zones: DataFrame | None = None) -> DataFrame:
-    """Look up both airports in ``zones``, which has one ``zone_name`` per ``iata``.
-
-    ``origin_tz`` and ``dest_tz`` are the names as listed. ``origin_zone`` and ``dest_zone`` are null
-    where the name is not a real time zone, which makes them safe to convert with.
-    """
-    if zones is None:
-        zones = major_airport_zones(flights.sparkSession)
-    checked = zones.selectExpr(
-        "iata", "zone_name", "try_reflect('java.time.ZoneId', 'of', zone_name) AS zone"
-    )
-    for role in ("origin", "dest"):
-        flights = flights.join(checked.toDF(role, f"{role}_tz", f"{role}_zone"), role, "left")
-    return flights
+# This many of the commonest zones are compiled into the plan; see ``clock.local_to_utc``.
+_EXPECTED_ZONES = 8
 
 
 def with_local_times(
@@ -44,39 +33,87 @@ def with_local_times(
 
     Adds ``dep_minute``, ``arr_minute``, ``dep_local``, ``arr_local`` and ``wall_clock_minutes``.
     """
+    minutes = {"dep_minute": parse_hhmm(departure), "arr_minute": parse_hhmm(arrival)}
+    same_day = {
+        "dep_local": local_timestamp("flight_date", "dep_minute"),
+        "arr_local": local_timestamp("flight_date", "arr_minute"),
+    }
+    clock_gap = F.expr(f"pmod(arr_minute - dep_minute, {MINUTES_PER_DAY}L)")
     return (
-        _on_flight_date(flights, departure, arrival)
+        flights.withColumns(minutes)
+        .withColumns(same_day)
         .withColumn("arr_local", overnight_rollover("dep_local", "arr_local"))
-        .withColumn("wall_clock_minutes", minutes_between("dep_local", "arr_local"))
+        .withColumn("wall_clock_minutes", F.when(F.isnotnull("flight_date"), clock_gap))
     )
 
 
-def with_utc_times(
-    flights: DataFrame,
-    departure: str = "dep_time",
-    arrival: str = "arr_time",
-    rollover: Rollover = "utc",
-) -> DataFrame:
-    """Add ``dep_utc``, ``arr_utc`` and ``elapsed_minutes`` to dated flights that have their zones.
+class AirportZones:
+    """The airports' time zones, from a table with one ``zone_name`` per ``iata``.
 
-    ``rollover`` says how an overnight arrival is recognised. "utc" compares the two instants where
-    both zones are known. "local" compares the bare clocks, and so adds a day to a short westbound
-    hop that lands at an earlier clock time than it left; it also adds ``with_local_times``.
+    A name that is not a real time zone counts as missing. ``lookups.major_airport_zones`` is a
+    small table to start from.
     """
-    if rollover == "local":
-        timed = _converted(with_local_times(flights, departure, arrival))
-    elif rollover == "utc":
-        overnight = F.expr("coalesce(arr_utc < dep_utc, arr_minute < dep_minute)")
-        # The day is added before converting, since a clock change may fall in between.
-        arrival_next_day = local_to_utc(next_day("arr_local"), "dest_zone")
-        timed = (
-            _converted(_on_flight_date(flights, departure, arrival))
-            .withColumn("arr_utc", F.when(overnight, arrival_next_day).otherwise(F.col("arr_utc")))
-            .drop("dep_minute", "arr_minute", "dep_local", "arr_local")
+
+    def __init__(self, table: DataFrame) -> None:
+        self._table = table.selectExpr(
+            "iata", "zone_name", "try_reflect('java.time.ZoneId', 'of', zone_name) AS zone"
         )
-    else:
-        raise ValueError(f"rollover must be 'utc' or 'local', not {rollover!r}")
-    return timed.withColumn("elapsed_minutes", minutes_between("dep_utc", "arr_utc"))
+        sizes = self._table.where("zone IS NOT NULL").groupBy("zone").count()
+        commonest = sizes.orderBy(F.desc("count"), "zone").take(_EXPECTED_ZONES)
+        self._expected = [row["zone"] for row in commonest]
+
+    def attach(self, flights: DataFrame) -> DataFrame:
+        """Add both zones: as listed in ``origin_tz`` and ``dest_tz``, and checked in ``*_zone``."""
+        for role in ("origin", "dest"):
+            lookup = self._table.toDF(role, f"{role}_tz", f"{role}_zone")
+            flights = flights.join(lookup, role, "left")
+        return flights
+
+    def with_utc_times(
+        self,
+        flights: DataFrame,
+        departure: str = "dep_time",
+        arrival: str = "arr_time",
+        rollover: Rollover = "utc",
+    ) -> DataFrame:
+        """Add ``dep_utc``, ``arr_utc``, their Unix times ``*_unix``, and ``elapsed_minutes``.
+
+        The flights need a ``flight_date``; their zones are attached unless they already are.
+        ``rollover`` says how an overnight arrival is recognised. "utc" compares the two instants
+        where both zones are known. "local" compares the bare clocks, and so adds a day to a short
+        westbound hop that lands at an earlier clock time than it left.
+        """
+        if rollover not in ("utc", "local"):
+            raise ValueError(f"rollover must be 'utc' or 'local', not {rollover!r}")
+        if "origin_zone" not in flights.columns:
+            flights = self.attach(flights)
+        clocks = {
+            "_leaves": clock_reading("flight_date", departure),
+            "_lands": clock_reading("flight_date", arrival),
+        }
+        converted = {
+            "dep_unix": local_to_utc("_leaves", "origin_zone", self._expected),
+            "arr_unix": local_to_utc("_lands", "dest_zone", self._expected),
+        }
+        # The day is added before converting, since a clock change may fall in between.
+        next_day = f"timestamp_seconds(unix_seconds(_lands) + {SECONDS_PER_DAY})"
+        timed = flights.withColumns(clocks)
+        if rollover == "local":
+            rolled = F.expr(f"if(_lands < _leaves, {next_day}, _lands)")
+            timed = timed.withColumn("_lands", rolled).withColumns(converted)
+        else:
+            overnight = "coalesce(arr_unix < dep_unix, _lands < _leaves)"
+            timed = (
+                timed.withColumns(converted)
+                .withColumn("_lands", F.expr(f"CASE WHEN {overnight} THEN {next_day} END"))
+                .withColumn("arr_unix", F.coalesce(local_to_utc("_lands", "dest_zone"), "arr_unix"))
+            )
+        results = {
+            "dep_utc": utc_timestamp("dep_unix"),
+            "arr_utc": utc_timestamp("arr_unix"),
+            "elapsed_minutes": F.expr("(arr_unix - dep_unix) DIV 60"),
+        }
+        return timed.withColumns(results).drop(*clocks)
 
 
 def join_yearly_days(frame: DataFrame, days: DataFrame, date: str = "flight_date") -> DataFrame:
@@ -93,22 +130,3 @@ def with_federal_holiday(frame: DataFrame, date: str = "flight_date") -> DataFra
     """Add ``holiday_name``, ``observed`` and ``is_holiday`` by the US federal calendar."""
     named = join_yearly_days(frame, federal_holiday_days(frame.sparkSession), date)
     return named.withColumn("is_holiday", F.expr("holiday_name IS NOT NULL"))
-
-
-def _on_flight_date(flights: DataFrame, departure: str, arrival: str) -> DataFrame:
-    minutes = {"dep_minute": parse_hhmm(departure), "arr_minute": parse_hhmm(arrival)}
-    return flights.withColumns(minutes).withColumns(
-        {
-            "dep_local": local_timestamp("flight_date", "dep_minute"),
-            "arr_local": local_timestamp("flight_date", "arr_minute"),
-        }
-    )
-
-
-def _converted(flights: DataFrame) -> DataFrame:
-    return flights.withColumns(
-        {
-            "dep_utc": local_to_utc("dep_local", "origin_zone"),
-            "arr_utc": local_to_utc("arr_local", "dest_zone"),
-        }
-    )

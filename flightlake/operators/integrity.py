@@ -86,7 +86,7 @@ def _table_violations(table: DataFrame, rules: TableRules) -> DataFrame:
     key = rules.key
     checks = [
         (key, "unique", F.count(key) - distinct_in_block(key)),
-        *((name, "not_null", F.expr(f"count_if({name} IS NULL)")) for name in (key, *rules.not_null)),
+        *((name, "not_null", F.count_if(F.isnull(name))) for name in (key, *rules.not_null)),
         *(
             (name, "length", F.expr(f"count_if(length({name}) > {limit})"))
             for name, limit in rules.max_length.items()

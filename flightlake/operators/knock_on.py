@@ -19,6 +19,7 @@ from flightlake.sources.scratch import materialize, materialize_and_measure
 
 UNTRACED = "untraced"
 
+_FLIGHT = ("flight_date", "op_unique_carrier", "origin", "dest", "crs_dep_time")
 _OWN_CAUSES = tuple(cause for cause in CAUSE_COLUMNS if cause != "late_aircraft_delay")
 
 # An arrival clock up to this far before the departure clock is a westbound hop, not an overnight.
@@ -36,26 +37,22 @@ def trace_knock_on_delays(
     """
     if not 0 < min_turnaround <= max_turnaround:
         raise ValueError("turnaround bounds must be positive and in order")
-    late = materialize(_late_flights(flights))
+    # Once written, the ids are fixed, and the joins below need carry nothing else.
+    late = materialize(_late_flights(flights).withColumn("flight", F.monotonically_increasing_id()))
     held = late.where("late_aircraft_delay > 0")
-    roots = _follow_to_roots(_inbound_links(late, held, min_turnaround, max_turnaround))
+    chains = _follow_to_roots(_inbound_links(late, held, min_turnaround, max_turnaround))
+    roots = late.selectExpr(
+        "flight AS earlier",
+        "flight_date AS root_flight_date",
+        "origin AS root_origin",
+        "dest AS root_dest",
+        "crs_dep_time AS root_crs_dep_time",
+        "own_cause AS root_cause",
+    )
     return (
-        held.selectExpr("*", "struct(*) AS flight")
-        .join(roots, "flight", "left")
-        .selectExpr(
-            "flight_date",
-            "op_unique_carrier",
-            "origin",
-            "dest",
-            "crs_dep_time",
-            "late_aircraft_delay",
-            "coalesce(links, 0) AS links",
-            "earlier.flight_date AS root_flight_date",
-            "earlier.origin AS root_origin",
-            "earlier.dest AS root_dest",
-            "earlier.crs_dep_time AS root_crs_dep_time",
-            f"coalesce(earlier.own_cause, '{UNTRACED}') AS root_cause",
-        )
+        held.join(chains.join(roots, "earlier"), "flight", "left")
+        .select(*_FLIGHT, "late_aircraft_delay", "links", *roots.columns[1:])
+        .fillna({"links": 0, "root_cause": UNTRACED})
     )
 
 
@@ -73,11 +70,7 @@ def _late_flights(flights: DataFrame) -> DataFrame:
         .where(lands_late | F.expr("late_aircraft_delay > 0"))
         .withColumn("left_at", epoch_minute("flight_date", "crs_dep_time") + F.col("dep_delay"))
         .select(
-            "flight_date",
-            "op_unique_carrier",
-            "origin",
-            "dest",
-            "crs_dep_time",
+            *_FLIGHT,
             "left_at",
             F.when(lands_late, landed_at).alias("landed_at"),
             F.expr("coalesce(late_aircraft_delay, 0) AS late_aircraft_delay"),
@@ -98,28 +91,34 @@ def _inbound_links(
 ) -> DataFrame:
     """An as-of join from each held ``flight`` to the ``earlier`` one that brought its aircraft.
 
-    Arrivals and departures are merged to one row per minute first, which bounds each window.
+    Arrivals and departures are merged to one row per minute first, which bounds each window. Among
+    arrivals in the same minute a hash of their values picks one, so that the choice is repeatable.
     """
     place = ["op_unique_carrier", "airport"]
     arrivals = late.where("landed_at IS NOT NULL").selectExpr(
         "op_unique_carrier",
         "dest AS airport",
         f"landed_at + {min_turnaround} AS minute",
-        "struct(*) AS ready",
+        "flight AS ready",
+        "xxhash64(* EXCEPT (flight)) AS draw",
     )
     departures = held.where("left_at IS NOT NULL").selectExpr(
-        "op_unique_carrier", "origin AS airport", "left_at AS minute", "struct(*) AS flight"
+        "op_unique_carrier", "origin AS airport", "left_at AS minute", "flight"
     )
     minutes = (
         arrivals.unionByName(departures.drop("flight"), allowMissingColumns=True)
         .groupBy(*place, "minute")
-        .agg(F.min("ready").alias("ready"))
+        .agg(F.expr("min_by(ready, draw) AS ready"))
     )
     so_far = Window.partitionBy(*place, "block").orderBy("minute")
+    most_recent = {
+        "earlier": F.last("ready", ignorenulls=True).over(so_far),
+        "ready_at": F.max(F.expr("if(ready IS NULL, NULL, minute)")).over(so_far),
+    }
     latest = (
         in_time_blocks(minutes, look_back=max_turnaround)
-        .withColumn("earlier", F.last("ready", ignorenulls=True).over(so_far))
-        .where(f"at_home AND minute - earlier.landed_at <= {max_turnaround}")
+        .withColumns(most_recent)
+        .where(f"at_home AND minute - ready_at <= {max_turnaround - min_turnaround}")
     )
     return departures.join(latest, [*place, "minute"]).selectExpr("flight", "earlier", "1 AS links")
 

@@ -149,8 +149,9 @@ def _links(flights: DataFrame) -> DataFrame:
     return (
         count_by(operated(flights), "origin", "dest")
         .selectExpr(
-            """stack(3, origin, dest, false, flights, origin, origin, true, 0L, dest, dest, true, 0L)
-               AS (origin, dest, stays, flights)"""
+            """stack(3, origin, dest, false, flights,
+                        origin, origin, true, 0L,
+                        dest, dest, true, 0L) AS (origin, dest, stays, flights)"""
         )
         .distinct()
         .selectExpr("*", "sum(flights) OVER (PARTITION BY origin) AS departures")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.sources.tables import literal_table
+from flightlake.sources.literals import literal_table
 
 
 def with_position(summary: DataFrame, *order: Column | str) -> DataFrame:

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flightlake.functions.clock import is_out_of_range
 from flightlake.functions.sql_text import identifier, string_literal
+from flightlake.operators.cleaning import has_clock_out_of_range
 from flightlake.schemas import CLOCK_COLUMNS
 
 
@@ -31,7 +29,7 @@ def column_profile(table: DataFrame) -> DataFrame:
 def quality_metrics(flights: DataFrame, clocks: Sequence[str] = CLOCK_COLUMNS) -> DataFrame:
     """The count and share of rows that miss a value, have a clock out of range, or have none."""
     faults = {f"_bad_{clock}": is_out_of_range(clock) for clock in clocks}
-    flagged = flights.withColumns({**faults, "_bad_any": reduce(or_, faults.values())})
+    flagged = flights.withColumns({**faults, "_bad_any": has_clock_out_of_range(clocks)})
     checks = [
         *(("missing", name, f"{identifier(name)} IS NULL") for name in flights.columns),
         *(("out_of_range", name, identifier(f"_bad_{name}")) for name in [*clocks, "any"]),

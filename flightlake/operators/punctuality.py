@@ -7,18 +7,17 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.functions.clock import is_valid_clock
 from flightlake.functions.delays import (
     CATEGORY_COLUMNS,
     CATEGORY_LABELS,
     LATE_MINUTES,
     delay_category,
 )
-from flightlake.operators.features import with_utc_times, with_zones
+from flightlake.operators.features import AirportZones
 from flightlake.operators.selection import dated, operated, operated_delays
 from flightlake.operators.summaries import count_by, delay_totals, with_share
-from flightlake.schemas import CAUSE_COLUMNS, CLOCK_COLUMNS
-from flightlake.sources.tables import literal_table
+from flightlake.schemas import CAUSE_COLUMNS
+from flightlake.sources.literals import literal_table
 
 
 def category_crosstab(flights: DataFrame, key: str, measure: str = "total_delay") -> DataFrame:
@@ -103,17 +102,27 @@ def score_airports(flights: DataFrame, min_departures: int = 30) -> DataFrame:
     return airports.withColumn("problem_rank", F.when(F.col("ranked"), rank)).drop("ranked")
 
 
-def route_overruns(flights: DataFrame, zones: DataFrame | None = None) -> DataFrame:
-    """Scheduled against actual duration, both in UTC, for each carrier and route."""
-    usable = with_zones(dated(operated(flights)), zones).dropna(subset=["origin_zone", "dest_zone"])
-    for clock in CLOCK_COLUMNS:
-        usable = usable.where(is_valid_clock(clock))
-    scheduled = with_utc_times(usable, "crs_dep_time", "crs_arr_time")
-    timed = with_utc_times(scheduled.withColumnRenamed("elapsed_minutes", "scheduled_minutes"))
-    return timed.groupBy("op_unique_carrier", "origin", "dest").agg(
-        F.expr("count(*) AS flights"),
-        F.expr("count_if(elapsed_minutes > scheduled_minutes) AS overrun_flights"),
-        F.expr("avg(scheduled_minutes) AS mean_scheduled_minutes"),
-        F.expr("avg(elapsed_minutes) AS mean_elapsed_minutes"),
-        F.expr("avg(elapsed_minutes - scheduled_minutes) AS mean_overrun_minutes"),
+def route_overruns(flights: DataFrame, zones: AirportZones) -> DataFrame:
+    """Scheduled against actual duration in UTC per carrier and route, where a flight has both."""
+    planned = zones.with_utc_times(dated(operated(flights)), "crs_dep_time", "crs_arr_time")
+    # Passing through a generator splits the generated code in two. As one method it would be too
+    # long for the JVM to compile, and several times slower.
+    timed = zones.with_utc_times(
+        planned.selectExpr(
+            """inline(array(struct(op_unique_carrier, origin, dest, origin_zone, dest_zone,
+                                   flight_date, dep_time, arr_time, elapsed_minutes scheduled)))"""
+        )
+    )
+    has_both = "FILTER (WHERE overrun IS NOT NULL)"
+    return (
+        timed.withColumn("overrun", F.expr("elapsed_minutes - scheduled"))
+        .groupBy("op_unique_carrier", "origin", "dest")
+        .agg(
+            F.expr("count(overrun) AS flights"),
+            F.expr("count_if(overrun > 0) AS overrun_flights"),
+            F.expr(f"avg(scheduled) {has_both} AS mean_scheduled_minutes"),
+            F.expr(f"avg(elapsed_minutes) {has_both} AS mean_elapsed_minutes"),
+            F.expr("avg(overrun) AS mean_overrun_minutes"),
+        )
+        .where("flights > 0")
     )

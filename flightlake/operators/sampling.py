@@ -45,9 +45,9 @@ def stratified_sample(
     needs_draw = F.expr("_quota BETWEEN 1 AND _population - 1")
 
     keyed = rows.withColumn("_stratum", F.struct(*strata))
+    sizes = keyed.groupBy("_stratum").agg(F.expr("count(*) AS _population"))
     quotas, measured = materialize_and_measure(
-        keyed.groupBy("_stratum").agg(F.expr("count(*) AS _population")).withColumn("_quota", quota),
-        drawn_strata=F.count_if(needs_draw),
+        sizes.withColumn("_quota", quota), drawn_strata=F.count_if(needs_draw)
     )
     sized = keyed.join(quotas, "_stratum").drop("_stratum")
     whole = sized.where("_quota = _population").select(*output)

@@ -82,7 +82,7 @@ def seasonal_index(flights: DataFrame) -> DataFrame:
 
 
 def year_over_year(flights: DataFrame, key: str = "origin") -> DataFrame:
-    """Each key's flights in every month of the data's span, against the same month a year before."""
+    """Each key's flights in every month of the data's span, against a year before."""
     monthly = count_by(dated(operated(flights)), key, year_month("flight_date").alias("year_month"))
     span = "sequence(min(min(year_month)) OVER (), max(max(year_month)) OVER (), INTERVAL 1 MONTH)"
     # Carrying each key's months as a map, 12 entries a year, spares a second scan for the span.
@@ -104,7 +104,7 @@ def year_over_year(flights: DataFrame, key: str = "origin") -> DataFrame:
 
 
 def trailing_mean_delay(flights: DataFrame, key: str, days: int = 28) -> DataFrame:
-    """For each key and day with flights, the mean delay over the ``days`` calendar days up to it."""
+    """For each key and day with flights, the mean delay of the last ``days`` calendar days."""
     window = Window.partitionBy(key).orderBy(F.unix_date("flight_date")).rangeBetween(1 - days, 0)
     window_flights = F.sum("flights").over(window)
     return delay_totals(dated_delays(flights), key, "flight_date").select(

@@ -33,6 +33,13 @@ def most_frequent(flights: DataFrame, key: str, count: int = 10) -> DataFrame:
     return top_rows(with_share(count_by(flights, key)), count, F.desc("flights"), key)
 
 
+def keep_most_frequent(flights: DataFrame, key: str, count: int = 10) -> DataFrame:
+    """The flights whose ``key`` is one of its ``count`` commonest values."""
+    top = most_frequent(flights, key, count).select(key)
+    # At most ``count`` rows.
+    return flights.join(F.broadcast(top), key, "left_semi")
+
+
 def with_share(
     summary: DataFrame, amount: str = "flights", within: Sequence[str] = ()
 ) -> DataFrame:

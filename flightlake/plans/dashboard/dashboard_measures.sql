@@ -1,6 +1,7 @@
 WITH tiles AS (
     SELECT *,
-           unnest(['overall', 'year', 'month', 'airline', 'origin_state', 'delay_category']) AS tile,
+           unnest(['overall', 'year', 'month', 'airline', 'origin_state', 'delay_category'])
+               AS tile,
            unnest([NULL, year(full_date)::VARCHAR, month(full_date)::VARCHAR, airline_code,
                    origin_state, if(cancelled, NULL, delay_category)]) AS label
     FROM $wide_facts

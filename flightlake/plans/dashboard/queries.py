@@ -17,7 +17,8 @@ def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the facts by year, quarter and airline, with subtotals for drilling down."""
-    return dashboard.drill_down(read_stored_star(spark, data_dir))
+    star = read_stored_star(spark, data_dir, "fact_flights", "dim_date", "dim_airline")
+    return dashboard.drill_down(star)
 
 
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,4 +29,5 @@ def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recurring_holiday_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare traffic, cancellations and delay on the recurring holidays with ordinary days."""
-    return dashboard.holiday_comparison(read_stored_star(spark, data_dir))
+    star = read_stored_star(spark, data_dir, "fact_flights", "dim_date")
+    return dashboard.holiday_comparison(star)

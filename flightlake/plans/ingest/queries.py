@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from flightlake.jobs.landing import FLIGHTS, account_for_lines, land_archives
 from flightlake.jobs.redelivery import DELIVERY_KEY, apply_deliveries, file_summary
 from flightlake.jobs.staging import stage_archives
+from flightlake.sources.archives import archive_lines
 from flightlake.sources.catalog import drop_table
+from flightlake.sources.delimited import count_verdicts, parse_flight_lines
 from flightlake.sources.scratch import materialize, scratch_folder
 from flightlake.sources.store import TableStore
 from flightlake.sources.tables import read_table
@@ -23,6 +25,17 @@ def archive_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(FLIGHTS)
 
 
+def archive_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check uploads before landing them: each archive's problem, or its lines by verdict."""
+    archives = read_table(spark, data_dir, "flight_archives")
+    parsed = parse_flight_lines(archive_lines(archives), keep_skipped=True)
+    judged = parsed.withColumn("verdict", F.expr("CASE WHEN problem IS NULL THEN verdict END"))
+    counts = count_verdicts(judged, "archive_id", "problem")
+    # An archive whose member is empty has no lines, but is listed too.
+    listed = archives.select("archive_id", "archive_name").join(counts, "archive_id", "left")
+    return listed.fillna(0)
+
+
 def staging_append(spark: SparkSession, data_dir: str, appends: int = 2) -> DataFrame:
     """Append the analysis columns of the zipped files to a new staging table and return it."""
     table = f"staging_flights_{uuid4().hex}"

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from flightlake.models import clusters, delays, demand
 from flightlake.operators import patterns
 from flightlake.operators.selection import operated
+from flightlake.schemas import DATE_COLUMNS
 from flightlake.sources.scratch import materialize
 from flightlake.sources.tables import read_flights
 
 log = logging.getLogger(__name__)
 
-_TIMETABLE = ("year", "month", "day_of_month", "op_unique_carrier", "origin", "dest", "crs_dep_time")
+_TIMETABLE = (*DATE_COLUMNS, "op_unique_carrier", "origin", "dest", "crs_dep_time")
 
 
 def adjusted_delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:

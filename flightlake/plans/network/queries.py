@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.operators import congestion, network
+from flightlake.operators.features import AirportZones
 from flightlake.operators.knock_on import trace_knock_on_delays
-from flightlake.sources.tables import read_flights, read_table
+from flightlake.sources.tables import read_flights, read_zones
 
 
 def departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +17,7 @@ def departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_airborne_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most flights under way at one moment of each UTC day."""
-    zones = read_table(spark, data_dir, "airport_zones")
+    zones = AirportZones(read_zones(spark, data_dir))
     return congestion.daily_airborne_peaks(read_flights(spark, data_dir), zones)
 
 

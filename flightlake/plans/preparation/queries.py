@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlake.functions.calendar import calendar_columns, date_from_parts
 from flightlake.jobs.preparation import ANALYSIS, write_analysis_table
 from flightlake.operators.exploration import FURTHER_FEATURES
-from flightlake.operators.features import with_local_times, with_utc_times, with_zones
+from flightlake.operators.features import AirportZones, with_local_times
 from flightlake.operators.sampling import stratified_sample
 from flightlake.operators.selection import STUDY_YEARS, dated, operated
 from flightlake.schemas import ANALYSIS_COLUMNS
 from flightlake.sources.store import TableStore
-from flightlake.sources.tables import read_flights, read_table
+from flightlake.sources.tables import read_flights, read_zones
 
 _FLIGHT = ("flight_date", "op_unique_carrier", "origin", "dest")
 
@@ -42,7 +42,7 @@ def carrier_year_sample(
 def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned flights with their derived features, and return the main columns."""
     store = TableStore.scratch(spark, "analysis_table")
-    zones = read_table(spark, data_dir, "airport_zones")
+    zones = AirportZones(read_zones(spark, data_dir))
     write_analysis_table(read_flights(spark, data_dir), zones, store)
     return store.read(ANALYSIS).drop(*FURTHER_FEATURES)
 
@@ -55,8 +55,8 @@ def flight_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_utc_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each operated flight its true departure, arrival and duration in UTC."""
-    flights = dated(operated(read_flights(spark, data_dir)))
-    timed = with_utc_times(with_zones(flights, read_table(spark, data_dir, "airport_zones")))
+    zones = AirportZones(read_zones(spark, data_dir))
+    timed = zones.with_utc_times(dated(operated(read_flights(spark, data_dir))))
     return timed.select(*_FLIGHT, "origin_tz", "dest_tz", "dep_utc", "arr_utc", "elapsed_minutes")
 
 

@@ -10,7 +10,7 @@ from flightlake.operators.ordering import head_and_tail
 from flightlake.operators.profiling import column_profile, quality_metrics
 from flightlake.schemas import ANALYSIS_COLUMNS
 from flightlake.sources.store import TableStore
-from flightlake.sources.tables import read_flights, read_table, table_path
+from flightlake.sources.tables import read_flights, read_table, read_zones, table_paths
 
 # Date and departure first; the remaining analysis columns only break ties.
 _TIME_ORDER = (
@@ -32,7 +32,7 @@ _TIME_ORDER = (
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the flights under the schema their files carry: types, rows and nulls per column."""
-    return column_profile(spark.read.parquet(table_path(data_dir, "flights")))
+    return column_profile(spark.read.parquet(*table_paths(spark, data_dir, "flights")))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unmatched_codes(
         read_flights(spark, data_dir),
         read_table(spark, data_dir, "airlines"),
-        read_table(spark, data_dir, "airport_zones"),
+        read_zones(spark, data_dir),
     )
 
 

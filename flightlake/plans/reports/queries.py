@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlake.functions.delays import CATEGORY_LABELS, delay_category, flight_status
 from flightlake.operators import exploration, punctuality
 from flightlake.operators.cleaning import study_flights
+from flightlake.operators.features import AirportZones
 from flightlake.operators.ordering import in_label_order
 from flightlake.operators.selection import operated, operated_delays
 from flightlake.operators.summaries import count_by, most_frequent, rank_by_mean, with_share
-from flightlake.sources.tables import read_flights, read_table
+from flightlake.sources.tables import read_flights, read_zones
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +72,11 @@ def worst_routes_per_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_overrun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare actual with scheduled flight duration for each carrier and route."""
-    zones = read_table(spark, data_dir, "airport_zones")
+    zones = AirportZones(read_zones(spark, data_dir))
     return punctuality.route_overruns(read_flights(spark, data_dir), zones)
 
 
 def duration_category_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how grading flights by their duration differs from grading them by their delay."""
-    zones = read_table(spark, data_dir, "airport_zones")
+    zones = AirportZones(read_zones(spark, data_dir))
     return exploration.compare_gradings(read_flights(spark, data_dir), zones)

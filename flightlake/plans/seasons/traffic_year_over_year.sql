@@ -3,8 +3,9 @@ WITH monthly AS (
     FROM $dated_flights GROUP BY ALL
 ),
 grid AS (
-    SELECT origin, unnest((SELECT generate_series(min(year_month), max(year_month), INTERVAL 1 MONTH)
-                           FROM monthly))::DATE AS year_month
+    SELECT origin,
+           unnest((SELECT generate_series(min(year_month), max(year_month), INTERVAL 1 MONTH)
+                   FROM monthly))::DATE AS year_month
     FROM (SELECT DISTINCT origin FROM monthly)
 )
 SELECT origin, year_month, coalesce(n, 0) AS flights,

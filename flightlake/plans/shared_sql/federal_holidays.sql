@@ -1,6 +1,6 @@
--- US federal holidays and their observed days, in and next to the years of the flights.
+-- US federal holidays and observed days, from the year before the flights to the year after.
 WITH years AS (
-    SELECT DISTINCT unnest([year - 1, year, year + 1]) AS y
+    SELECT unnest(generate_series(min(year) - 1, max(year) + 1)) AS y
     FROM flights WHERE year BETWEEN 1 AND 9999
 ),
 days AS (SELECT DISTINCT make_date(y, 1, 1) + unnest(range(366))::INT AS d FROM years),

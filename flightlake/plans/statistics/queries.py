@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from flightlake.functions.calendar import calendar_columns, iso_weekday
 from flightlake.functions.delays import delay_category
 from flightlake.operators import association, distributions, services
-from flightlake.operators.features import with_federal_holiday, with_utc_times, with_zones
+from flightlake.operators.correlation import correlations
+from flightlake.operators.features import AirportZones, with_federal_holiday, with_local_times
 from flightlake.operators.ordering import top_rows
 from flightlake.operators.sampling import estimate_means
 from flightlake.operators.selection import dated, dated_delays, operated, operated_delays
 from flightlake.operators.trimming import trim_outliers
 from flightlake.schemas import NUMERIC_ANALYSIS_COLUMNS
 from flightlake.sources.store import TableStore
-from flightlake.sources.tables import read_flights, read_table
+from flightlake.sources.tables import read_flights, read_zones
 
 _NUMERIC_FEATURES = (
     "iso_week",
@@ -33,6 +34,12 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.describe(flights, NUMERIC_ANALYSIS_COLUMNS)
 
 
+def numeric_summary_by_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the numeric summary out with one row per statistic and the columns side by side."""
+    flights = operated(read_flights(spark, data_dir))
+    return distributions.describe_by_statistic(flights, NUMERIC_ANALYSIS_COLUMNS)
+
+
 def delay_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Count the operated flights in equal-width bins of total delay."""
     return distributions.histogram(_delays(spark, data_dir), "total_delay", bins)
@@ -70,11 +77,11 @@ def trimmed_origin_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of the stored and derived numeric analysis columns."""
-    flights = dated(operated(read_flights(spark, data_dir)))
-    zoned = with_zones(flights, read_table(spark, data_dir, "airport_zones"))
-    timed = with_utc_times(zoned, rollover="local").withColumns(calendar_columns("flight_date"))
-    columns = [*NUMERIC_ANALYSIS_COLUMNS, *_NUMERIC_FEATURES]
-    return association.correlations(with_federal_holiday(timed), columns)
+    flights = with_local_times(dated(operated(read_flights(spark, data_dir))))
+    zones = AirportZones(read_zones(spark, data_dir))
+    timed = zones.with_utc_times(flights, rollover="local")
+    described = with_federal_holiday(timed.withColumns(calendar_columns("flight_date")))
+    return correlations(described, [*NUMERIC_ANALYSIS_COLUMNS, *_NUMERIC_FEATURES])
 
 
 def carrier_category_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flightlake.sources.scratch import scratch_folder
 from flightlake.sources.tables import read_stored_star, stream_table
-from flightlake.streaming import episodes, ingest, scoreboards
+from flightlake.streaming import episodes, ingest, scoreboards, staging
 from flightlake.streaming.sinks import read_merged
 
 
@@ -38,8 +38,8 @@ def stream_distinct_staging(
     """Feed the staging table from a stream of flights, dropping duplicates however far apart."""
     folder = folder or scratch_folder(spark, "stream_distinct_staging")
     flights = stream_table(spark, data_dir, "flights")
-    ingest.start_distinct_staging(flights, folder).awaitTermination()
-    return ingest.staged_flights(spark, folder)
+    staging.start_distinct_staging(flights, folder).awaitTermination()
+    return staging.staged_flights(spark, folder)
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -56,7 +56,7 @@ def stream_carrier_scoreboard(
     """Maintain each airline's monthly punctuality from a stream of facts."""
     folder = folder or scratch_folder(spark, "stream_carrier_scoreboard")
     facts = stream_table(spark, data_dir, "stored_facts")
-    star = read_stored_star(spark, data_dir) | {"fact_flights": facts}
+    star = read_stored_star(spark, data_dir, "dim_date", "dim_airline") | {"fact_flights": facts}
     scoreboards.start_carrier_scoreboard(star, folder).awaitTermination()
     return read_merged(spark, folder)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from flightlake.sources.tables import (
     read_flights,
     read_stored_star,
     read_table,
-    table_path,
+    table_paths,
 )
 
 
@@ -43,7 +44,7 @@ def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = read_flights(spark, data_dir)
     tables = {
         DATE.table: dimensions.build_dimension(DATE, dimensions.date_members(flights)),
-        "impossible_dates": count_by(undated(flights), "year", "month", "day_of_month"),
+        "impossible_dates": count_by(undated(flights), *schemas.DATE_COLUMNS),
     }
     with TableStore.scratch(spark, "dim_date_build").commit() as commit:
         commit.replace_all(tables)
@@ -115,9 +116,10 @@ def dimension_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_publish(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Copy the stored star schema to a database and have it total the facts per airline.
 
-    Without a JDBC ``url`` the target is an embedded database, which works in local mode only.
+    Without a JDBC ``url`` the target is the data folder's own embedded database (local mode only).
     """
-    database = Database(spark, url) if url else Database.embedded(spark)
+    name = uuid5(NAMESPACE_URL, str(data_dir)).hex
+    database = Database(spark, url) if url else Database.embedded(spark, name)
     publish_star(read_stored_star(spark, data_dir), database)
     return airline_totals(database)
 
@@ -138,5 +140,5 @@ def _copy_of_stored_star(spark: SparkSession, data_dir: str, purpose: str) -> Ta
     store = TableStore.scratch(spark, purpose)
     with store.commit() as commit:
         for name, stored in STORED_STAR.items():
-            commit.clone(name, table_path(data_dir, stored), schemas.STAR_TABLES[name])
+            commit.clone(name, table_paths(spark, data_dir, stored), schemas.STAR_TABLES[name])
     return store

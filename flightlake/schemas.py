@@ -22,6 +22,8 @@ def project(schema: T.StructType, columns: Iterable[str]) -> T.StructType:
     return T.StructType([schema[name] for name in columns])
 
 
+DATE_COLUMNS = ("year", "month", "day_of_month")
+
 CLOCK_COLUMNS = ("crs_dep_time", "dep_time", "crs_arr_time", "arr_time")
 
 CAUSE_COLUMNS = (

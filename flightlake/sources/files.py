@@ -19,13 +19,17 @@ class SharedPath:
         """The absolute form of the path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether a file or folder is there."""
+        return self._fs.exists(self._path)
+
     def is_file(self) -> bool:
         """Whether a plain file, not a folder, is there."""
         return self._fs.isFile(self._path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
@@ -39,5 +43,5 @@ class SharedPath:
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):
+        if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"{self.uri()} was written by another job first")

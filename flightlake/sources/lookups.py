@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake import schemas
-from flightlake.sources.tables import literal_table
+from flightlake.sources.literals import literal_table
 
 # The year in which yearless days are dated.
 _ANCHOR_YEAR = 2024

@@ -22,17 +22,19 @@ from pyspark.sql.types import StructType
 from flightlake.schemas import project
 from flightlake.session import run_together
 from flightlake.sources.files import SharedPath
+from flightlake.sources.literals import literal_table
 from flightlake.sources.scratch import scratch_folder, write_parquet
-from flightlake.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
 
-def _read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """Any number of Parquet files or folders as one table with the columns of ``schema``."""
     if not folders:
         return literal_table(spark, [], schema)
-    # Partition columns are read last; ``to`` puts them back in their declared place.
-    return spark.read.schema(schema).parquet(*folders).to(schema)
+    table = spark.read.schema(schema).parquet(*folders)
+    # Partition columns are read last, wherever the schema has them.
+    return table if table.columns == schema.names else table.to(schema)
 
 
 @dataclass
@@ -50,7 +52,7 @@ class _Manifest:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         schema = self.schema(table)
-        return _read_folders(spark, self.folders[table], schema)
+        return read_folders(spark, self.folders[table], schema)
 
 
 class Commit:
@@ -71,9 +73,9 @@ class Commit:
         if table not in self._manifest.schemas:
             self._define(table, schema, [])
 
-    def clone(self, table: str, path: str, schema: StructType) -> None:
+    def clone(self, table: str, paths: Sequence[str], schema: StructType) -> None:
         """Start a table as a copy of existing Parquet. The files are shared and never changed."""
-        self._define(table, schema, [SharedPath(self._spark, path).uri()])
+        self._define(table, schema, [SharedPath(self._spark, path).uri() for path in paths])
 
     def add_columns(self, table: str, columns: StructType) -> None:
         """Add the columns that a table lacks. Its existing rows read them as null."""
@@ -89,15 +91,13 @@ class Commit:
         """Replace several tables that don't depend on each other, writing them side by side."""
         run_together(self._spark, *(partial(self.replace, *item) for item in frames.items()))
 
-    def append(self, table: str, frame: DataFrame) -> None:
-        """Add rows to an unpartitioned table, which is created if it is absent."""
+    def append(self, table: str, frame: DataFrame) -> DataFrame:
+        """Add rows to an unpartitioned table, created if absent, and return them as written."""
         self.create(table, frame.schema)
-        folder = self._write(table, frame.to(self._manifest.schema(table)))
+        schema = self._manifest.schema(table)
+        folder = self._write(table, frame.to(schema))
         self._manifest.folders[table].append(folder)
-
-    def append_all(self, frames: Mapping[str, DataFrame]) -> None:
-        """Append to several tables that don't depend on each other, side by side."""
-        run_together(self._spark, *(partial(self.append, *item) for item in frames.items()))
+        return read_folders(self._spark, [folder], schema)
 
     def route(
         self,
@@ -125,7 +125,7 @@ class Commit:
             earlier = self._manifest.folders.get(table, []) if append else []
             self._define(table, schema, earlier + written)
             self.rows[table] = self.rows.get(table, 0) + rows[table]
-            received[table] = _read_folders(self._spark, written, schema)
+            received[table] = read_folders(self._spark, written, schema)
         return received
 
     def forget_batches(self) -> None:

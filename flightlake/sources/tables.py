@@ -1,16 +1,21 @@
-"""The input tables of a data folder, each a Parquet file or data set named ``<table>.parquet``."""
+"""The input tables of the named queries.
+
+A data folder holds each table as a Parquet file or data set named ``<table>.parquet``. A table
+store that a landing or loading job has filled can be given in its place.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import logging
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from flightlake import schemas
 from flightlake.sources.files import SharedPath
+from flightlake.sources.lookups import major_airport_zones
+from flightlake.sources.store import TableStore, read_folders
+
+log = logging.getLogger(__name__)
 
 INPUT_TABLES = {
     "flights": schemas.FLIGHTS,
@@ -32,44 +37,55 @@ STORED_STAR = {
     "fact_flights": "stored_facts",
 }
 
+_NAME_IN_STORE = {stored: name for name, stored in STORED_STAR.items()}
 
-def table_path(data_dir: str, table: str) -> str:
-    """Where a data folder keeps a table."""
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+
+def table_paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+    """The Parquet files or folders that make up an input table."""
+    path = f"{str(data_dir).rstrip('/')}/{table}.parquet"
+    if SharedPath(spark, path).exists():
+        return [path]
+    store, name = TableStore(spark, data_dir), _NAME_IN_STORE.get(table, table)
+    if name not in store.tables():
+        raise FileNotFoundError(f"{data_dir} has no table {table}")
+    return store.folders(name)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Open an input table under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[table]).parquet(table_path(data_dir, table))
+    return read_folders(spark, table_paths(spark, data_dir, table), INPUT_TABLES[table])
 
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open the typed flights of a data folder."""
+    """Open the typed flights."""
     return read_table(spark, data_dir, "flights")
 
 
-def read_stored_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Open the stored star schema, keyed by its warehouse table names."""
-    return {name: read_table(spark, data_dir, table) for name, table in STORED_STAR.items()}
+def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open the airports' time zones, or the built-in ones if there is no such table."""
+    try:
+        return read_table(spark, data_dir, "airport_zones")
+    except FileNotFoundError:
+        log.warning("%s has no airport_zones; only major airports will have a time zone", data_dir)
+        return major_airport_zones(spark)
+
+
+def read_stored_star(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
+    """Open the given tables of the stored star schema, or all four, by their warehouse names."""
+    return {name: read_table(spark, data_dir, STORED_STAR[name]) for name in tables or STORED_STAR}
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Open an input table as a stream that picks up files as they are added."""
-    path = table_path(data_dir, table)
+    """Open an input table as a stream that picks up files as they are added to its folder."""
+    paths = table_paths(spark, data_dir, table)
+    if len(paths) != 1:
+        raise ValueError(f"a stream reads one folder, but {table} has {len(paths)}")
+    path = paths[0]
     if SharedPath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
-        path = table_path(data_dir, "{" + table + "}")
+        folder, _, name = path.rpartition("/")
+        path = f"{folder}/{{{name}}}"
     reader = spark.readStream.schema(INPUT_TABLES[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-def literal_table(
-    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
-) -> DataFrame:
-    """A table of inline values. It travels as Arrow, so Spark knows its size when planning."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -1,4 +1,4 @@
-"""Streams that append flights: typed from CSV lines, and deduplicated for staging."""
+"""Ingesting delivered CSV lines into a typed flights table, exactly once."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from flightlake import schemas
-from flightlake.jobs.landing import with_reject_reason
-from flightlake.operators.selection import operated
-from flightlake.session import temporary_settings
-from flightlake.sources.delimited import is_accepted, is_rejected, parse_flight_lines
-from flightlake.streaming.sinks import read_appended, start_appending
+from flightlake.sources.delimited import (
+    is_accepted,
+    is_rejected,
+    parse_flight_lines,
+    with_reject_reason,
+)
+from flightlake.streaming.sinks import rows_path, start
 
 _INGESTED = StructType(
     [
@@ -22,46 +24,25 @@ _INGESTED = StructType(
     ]
 )
 
-# Deduplication remembers every distinct flight, which is too much for the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start_csv_ingest(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Parse delivered lines as they arrive.
 
     Flights and rejects are partitions of one output, so they are parsed once and commit together.
+    The log of Spark's file sink hides the files of an unfinished batch.
     """
     rows = with_reject_reason(parse_flight_lines(lines))
-    return start_appending(rows, folder, every, partition_by=["verdict"])
+    writer = rows.writeStream.format("parquet").option("path", rows_path(folder))
+    return start(writer.partitionBy("verdict"), folder, every)
 
 
 def ingested_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The typed flights ingested so far, each with the delivery it came in."""
-    accepted = read_appended(spark, folder, _INGESTED).where(is_accepted())
+    accepted = spark.read.schema(_INGESTED).parquet(rows_path(folder)).where(is_accepted())
     return accepted.select("file_name", "delivered_at", *schemas.FLIGHTS.names)
 
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines rejected so far, each with the reason."""
-    rejected = read_appended(spark, folder, _INGESTED).where(is_rejected())
+    rejected = spark.read.schema(_INGESTED).parquet(rows_path(folder)).where(is_rejected())
     return rejected.select(*schemas.FLIGHT_LINES.names, "reason")
-
-
-def start_distinct_staging(
-    flights: DataFrame, folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Append each distinct operated flight to the staging table once, however late its copies."""
-    rows = operated(flights).select(*schemas.ANALYSIS_COLUMNS).dropDuplicates()
-    with temporary_settings(flights.sparkSession, _STATE_ON_DISK):
-        return start_appending(rows, folder, every)
-
-
-def staged_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """The staging table that ``start_distinct_staging`` feeds."""
-    return read_appended(spark, folder, schemas.STAGING)

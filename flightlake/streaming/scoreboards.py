@@ -34,7 +34,7 @@ def start_daily_volume(flights: DataFrame, folder: str, every: str | None = None
 
 
 def start_carrier_scoreboard(star: Star, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep each airline's monthly punctuality. The facts of ``star`` stream; its dimensions don't."""
+    """Keep each airline's monthly punctuality. Only the facts of ``star`` are a stream."""
     monthly = (
         join_date_and_airline(star)
         .where("cancelled IS NOT TRUE AND full_date IS NOT NULL AND airline_code IS NOT NULL")

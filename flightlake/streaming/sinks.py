@@ -1,13 +1,12 @@
-"""Starting streams, and the two kinds of exactly-once output they use."""
+"""Starting streams, and merging their batches into a stored table exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from flightlake.sources.store import TableStore
 
@@ -16,17 +15,15 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 _RESULT = "result"
 
 
-def start_appending(
-    rows: DataFrame, folder: str, every: str | None, partition_by: Sequence[str] = ()
-) -> StreamingQuery:
-    """Append the stream to Parquet. Spark's file log hides the files of unfinished batches."""
-    writer = rows.writeStream.format("parquet").option("path", f"{folder}/rows")
-    return _start(writer.partitionBy(list(partition_by)), folder, every)
+def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+    """Run a batch at the interval ``every``; without one, catch up with the input and stop."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
-def read_appended(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows that ``start_appending`` has committed."""
-    return spark.read.schema(schema).parquet(f"{folder}/rows")
+def rows_path(folder: str) -> str:
+    """Where a stream that only appends keeps its Parquet table."""
+    return f"{folder}/rows"
 
 
 def start_merging(rows: DataFrame, merge: Merge, folder: str, every: str | None) -> StreamingQuery:
@@ -47,7 +44,7 @@ def start_merging(rows: DataFrame, merge: Merge, folder: str, every: str | None)
         with store.commit(stream_position=number) as commit:
             commit.replace(_RESULT, merge(commit.read(_RESULT), batch))
 
-    return _start(rows.writeStream.outputMode("update").foreachBatch(apply_batch), folder, every)
+    return start(rows.writeStream.outputMode("update").foreachBatch(apply_batch), folder, every)
 
 
 def read_merged(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,9 +66,3 @@ def upsert_by(*key: str) -> Merge:
         )
 
     return upsert
-
-
-def _start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Run a batch at the interval ``every``; without one, catch up with the input and stop."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
