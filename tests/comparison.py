@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from flightlake.sources.tables import INPUT_TABLES, table_path
+from flightlake.sources.tables import INPUT_TABLES
 
 _SPARK_TYPE_OF = {
     "INTEGER": "int",
@@ -60,7 +60,7 @@ def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view of each input table that the folder has."""
     connection = duckdb.connect()
     for table in INPUT_TABLES:
-        path = Path(table_path(data_dir, table))
+        path = Path(data_dir, f"{table}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
