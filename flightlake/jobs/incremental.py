@@ -8,15 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from flightlake.functions.calendar import is_real_date
-from flightlake.jobs.warehouse import UNDATED_FLIGHTS, read_dimensions
+from flightlake.jobs.warehouse import UNDATED_FLIGHTS
 from flightlake.operators.dimensions import (
     AIRLINE,
     AIRPORT,
     DATE,
+    DIMENSIONS,
     Dimension,
     airport_members,
     date_members,
     new_rows,
+    smallest_ids,
     unknown_member,
 )
 from flightlake.operators.facts import build_facts
@@ -55,7 +57,8 @@ def append_flights(flights: DataFrame, store: TableStore) -> range:
             partial(_extend, commit, DATE, date_members(usable)),
             partial(commit.append, UNDATED_FLIGHTS, undated(flights)),
         )
-        commit.append("fact_flights", build_facts(usable, read_dimensions(commit), after=last_id))
+        lookups = {d.table: smallest_ids(d, commit.read(d.table)) for d in DIMENSIONS}
+        commit.append("fact_flights", build_facts(usable, lookups, after=last_id))
     return range(last_id + 1, last_id + 1 + commit.rows["fact_flights"])
 
 

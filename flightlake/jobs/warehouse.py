@@ -50,7 +50,7 @@ def load_csv_files(
     create_warehouse(store)
     with store.commit() as commit:
         flights = write_parsed_lines(commit, parsed.withColumn("verdict", verdict))
-        airlines = scan_csv(spark, airlines_path, schemas.AIRLINES)
+        airlines = scan_csv(spark, airlines_path, schemas.AIRLINES, multi_line=True)
         commit.replace_all({"airlines": airlines, **build_dimensions(flights, airlines)})
         unknown_keys = _replace_facts(commit, flights, allow_unknown)
         star = read_star(commit)

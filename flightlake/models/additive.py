@@ -106,8 +106,9 @@ def _fit(
     observed = examples.selectExpr(
         f"array_compact(array({names})) AS levels", "label", "double(weight) AS weight"
     )
+    distinct_levels = cells.level_weights().where("label IS NOT NULL")
     vectorizer = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_EVERY_LEVEL)
-    encoder = vectorizer.fit(observed)
+    encoder = vectorizer.fit(distinct_levels.selectExpr("array(factor || '=' || label) AS levels"))
     levels = encoder.vocabulary
     imagined = literal_table(
         spark,

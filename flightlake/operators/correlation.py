@@ -55,21 +55,23 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"mean_{side} - sum(n * mean_{side}) {over_pair} / sum(n) {over_pair} AS shift_{side}"
         for side in "ab"
     ]
-    coefficient = """CASE WHEN min(low_a) < max(high_a) AND min(low_b) < max(high_b)
-                     THEN sum(products + n * shift_a * shift_b)
-                          / sqrt(sum(squares_a + n * shift_a * shift_a)
-                                 * sum(squares_b + n * shift_b * shift_b)) END"""
+    ratio = """try_divide(sum(products + n * shift_a * shift_b),
+                          sqrt(sum(squares_a + n * shift_a * shift_a)
+                               * sum(squares_b + n * shift_b * shift_b)))"""
+    coefficient = f"""CASE WHEN min(low_a) < max(high_a) AND min(low_b) < max(high_b)
+                      THEN sign({ratio}) * least(abs({ratio}), 1) END"""
     merged = (
         per_task.where("n > 0")
         .selectExpr("*", *shifts)
         .groupBy("pair")
         .agg(F.expr("bigint(sum(n)) AS pair_count"), F.expr(coefficient).alias("correlation"))
     )
-    pairs = literal_table(
-        rows.sparkSession,
-        ((number, *pair) for number, pair in enumerate(product(columns, repeat=2))),
-        "pair bigint, column_a string, column_b string",
-    )
+    # Both orders of a pair read the same entry, so the result is exactly symmetric.
+    entries = [
+        (min(a, b) * len(columns) + max(a, b), first, second)
+        for (a, first), (b, second) in product(enumerate(columns), repeat=2)
+    ]
+    pairs = literal_table(rows.sparkSession, entries, "pair long, column_a string, column_b string")
     return pairs.join(merged, "pair", "left").drop("pair").fillna(0, "pair_count")
 
 

@@ -173,6 +173,11 @@ def airport_name_versions(flights: DataFrame) -> DataFrame:
     )
 
 
+def smallest_ids(dimension: Dimension, stored: DataFrame) -> DataFrame:
+    """One id per natural key, for lookups in a stored dimension that may repeat its keys."""
+    return stored.groupBy(dimension.natural_key).agg(F.min(dimension.key).alias(dimension.key))
+
+
 def duplicate_ids(dimension: Dimension, stored: DataFrame) -> DataFrame:
     """Map each ``removed_id`` to its ``surviving_id``, the smallest with the same natural key."""
     smallest = F.min(dimension.key).over(Window.partitionBy(dimension.natural_key))

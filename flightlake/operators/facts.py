@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flightlake import schemas
 from flightlake.functions.calendar import sunday_week
 from flightlake.functions.delays import delay_category, is_set, total_delay
-from flightlake.operators.dimensions import AIRLINE, AIRPORT, DATE, FACT_KEYS, UNKNOWN_ID, Dimension
+from flightlake.operators.dimensions import AIRLINE, AIRPORT, DATE, FACT_KEYS, UNKNOWN_ID
 from flightlake.operators.keys import distinct_in_block, id_block, number_rows
 from flightlake.operators.selection import dated
 
@@ -20,14 +20,14 @@ def build_facts(
 ) -> DataFrame:
     """One fact per flight with a real date, with the ids that follow ``after``, in date order.
 
-    Unmatched keys point at the Unknown row and missing measures become 0. Pass the dimensions as
-    written tables, so that Spark knows whether they are small enough to broadcast.
+    Unmatched keys point at the Unknown row and missing measures become 0. No natural key may repeat
+    in ``dimensions``. Pass them as written tables, so that Spark knows if it can broadcast them.
     """
-    airlines = _id_by_natural_key(AIRLINE, dimensions).toDF("op_unique_carrier", "airline_id")
-    dates = _id_by_natural_key(DATE, dimensions).toDF("flight_date", "date_id")
+    airlines = dimensions[AIRLINE.table].selectExpr("code AS op_unique_carrier", "airline_id")
+    dates = dimensions[DATE.table].selectExpr("full_date AS flight_date", "date_id")
     # Casting the few codes to numbers spares casting two ids of every flight to text.
     airports = (
-        _id_by_natural_key(AIRPORT, dimensions)
+        dimensions[AIRPORT.table]
         .where("string(try_cast(code AS bigint)) = code")
         .selectExpr("try_cast(code AS bigint)", "airport_id")
     )
@@ -120,9 +120,3 @@ def monthly_control_totals(facts: DataFrame, dates: DataFrame) -> DataFrame:
         .groupBy("year", "month")
         .agg(*(F.sum(name).alias(name) for name in tallies))
     )
-
-
-def _id_by_natural_key(dimension: Dimension, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One id per natural key: the smallest, where a stored dimension repeats a key."""
-    members = tables[dimension.table].groupBy(dimension.natural_key)
-    return members.agg(F.min(dimension.key).alias(dimension.key))

@@ -23,7 +23,7 @@ from flightlake.sources.lookups import federal_holiday_days
 Rollover = Literal["utc", "local"]
 
 # This many of the commonest zones are compiled into the plan; see ``clock.local_to_utc``.
-_EXPECTED_ZONES = 8
+_EXPECTED_ZONES = 6
 
 
 def with_local_times(

@@ -48,6 +48,7 @@ def hub_scores(
         links = F.broadcast(links)
 
     last, before_last = f"v{_STEPS_PER_PASS}", f"v{_STEPS_PER_PASS - 1}"
+    changes = []
     while True:
         if is_small:
             visits = visits.coalesce(1)
@@ -59,10 +60,14 @@ def hub_scores(
             change=F.expr(f"coalesce(sum(abs({last} - {before_last})), 0D)"),
             products=_products_of_changes(),
         )
-        if 2 * measured["change"] / (1 - damping) <= tolerance * measured["total"]:
-            score = F.col(last) / measured["total"]
-            return steps.select("airport", "departures", score.alias("score"))
-        visits = steps.select("airport", "departures", _extrapolate(measured["products"]))
+        total = measured["total"]
+        changes.append(measured["change"])
+        if 2 * changes[-1] / (1 - damping) <= tolerance * total:
+            return steps.select("airport", "departures", (F.col(last) / total).alias("score"))
+        # Extrapolation is used only while it keeps ahead of what plain iteration is sure to reach.
+        assured = changes[0] * damping ** (_STEPS_PER_PASS * (len(changes) - 1))
+        start = _extrapolate(measured["products"]) if changes[-1] <= assured else F.col(last)
+        visits = steps.select("airport", "departures", start.alias("v0"))
 
 
 def shortest_connections(flights: DataFrame) -> DataFrame:
@@ -81,7 +86,8 @@ def shortest_connections(flights: DataFrame) -> DataFrame:
     pairs = legs.where("cost = 1").selectExpr("dest AS origin", "onward AS dest", "1 AS legs")
     depth = 1
     while True:
-        pairs = pairs.repartition("origin")
+        # The pairs multiply within a pass, so their size before it must not decide the task count.
+        pairs = pairs.repartition(flights.sparkSession.sparkContext.defaultParallelism, "origin")
         for _ in range(_HOPS_PER_PASS):
             pairs = (
                 pairs.withColumn("is_newest", F.expr(f"legs = {depth}"))
@@ -187,4 +193,4 @@ def _extrapolate(products: list[float]) -> Column:
     conditioned = gram / np.outer(scale, scale) + 1e-14 * np.eye(_STEPS_PER_PASS)
     weights = np.linalg.solve(conditioned, 1 / scale) / scale
     terms = (f"{weight:.17e} * v{step}" for step, weight in enumerate(weights / weights.sum(), 1))
-    return F.expr(" + ".join(terms)).alias("v0")
+    return F.expr(" + ".join(terms))

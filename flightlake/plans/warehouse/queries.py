@@ -81,7 +81,7 @@ def resumable_fact_load(
 
 def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the flights to the stored warehouse and return all facts, the new ones marked."""
-    store = _copy_of_stored_star(spark, data_dir, "incremental_warehouse_load")
+    store = _copy_of_stored(spark, data_dir, *schemas.STAR_TABLES)
     new_ids = append_flights(read_flights(spark, data_dir), store)
     is_new = (F.col("flight_id") >= new_ids.start).alias("is_new")
     facts = store.read("fact_flights")
@@ -90,14 +90,14 @@ def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add total delay, category, week, quarter and recurring holiday to the stored facts."""
-    store = _copy_of_stored_star(spark, data_dir, "fact_enrichment")
+    store = _copy_of_stored(spark, data_dir, "fact_flights", DATE.table)
     maintenance.enrich_warehouse(store)
     return store.read("fact_flights")
 
 
 def airport_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the airports' latest names into the stored dimension, saying what each row did."""
-    store = _copy_of_stored_star(spark, data_dir, "airport_dimension_merge")
+    store = _copy_of_stored(spark, data_dir, AIRPORT.table)
     return maintenance.refresh_airport_names(read_flights(spark, data_dir), store)
 
 
@@ -108,7 +108,7 @@ def airport_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse dimension rows that were loaded twice and return the facts' repaired keys."""
-    store = _copy_of_stored_star(spark, data_dir, "dimension_key_repair")
+    store = _copy_of_stored(spark, data_dir, *schemas.STAR_TABLES)
     facts = maintenance.collapse_duplicate_members(store)
     return facts.select("flight_id", *FACT_KEYS, "repointed")
 
@@ -136,9 +136,11 @@ def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_orphans(read_stored_star(spark, data_dir))
 
 
-def _copy_of_stored_star(spark: SparkSession, data_dir: str, purpose: str) -> TableStore:
-    store = TableStore.scratch(spark, purpose)
+def _copy_of_stored(spark: SparkSession, data_dir: str, *tables: str) -> TableStore:
+    """A new store that starts with the given tables of the stored warehouse."""
+    store = TableStore.scratch(spark, "warehouse_copy")
     with store.commit() as commit:
-        for name, stored in STORED_STAR.items():
-            commit.clone(name, table_paths(spark, data_dir, stored), schemas.STAR_TABLES[name])
+        for table in tables:
+            paths = table_paths(spark, data_dir, STORED_STAR[table])
+            commit.clone(table, paths, schemas.STAR_TABLES[table])
     return store

@@ -109,7 +109,8 @@ def _blocks(source: IO[bytes], member: str) -> Iterator[dict]:
     with zipfile.ZipFile(source) as archive, archive.open(member) as stream:
         while block := stream.read(_BLOCK_BYTES) + stream.readline():
             lines = block.replace(b"\r\n", b"\n").removesuffix(b"\n")
-            yield {"first_line_no": line_no, "text": lines.decode("utf-8-sig", "replace")}
+            text = lines.decode("utf-8-sig" if line_no == 1 else "utf-8", errors="replace")
+            yield {"first_line_no": line_no, "text": text}
             line_no += block.count(b"\n")
 
 

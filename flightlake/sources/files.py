@@ -33,6 +33,10 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def remove_on_exit(self) -> None:
+        """Delete the path when the application ends. Only for folders that it made itself."""
+        self._fs.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         """The whole file as UTF-8."""
         with closing(self._fs.open(self._path)) as stream:

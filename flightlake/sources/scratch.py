@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from flightlake.session import is_local
+from flightlake.sources.files import SharedPath
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,7 +33,7 @@ def write_parquet(
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Write a frame to shared storage and read it back.
+    """Write a frame to shared storage, for as long as the application runs, and read it back.
 
     This cuts its lineage, and it gives Spark the frame's true size: a join then broadcasts it if
     it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
@@ -47,6 +48,7 @@ def materialize_and_measure(
     spark = frame.sparkSession
     path = scratch_folder(spark, "step")
     measured = write_parquet(frame, path, **measures)
+    SharedPath(spark, path).remove_on_exit()
     return spark.read.schema(frame.schema).parquet(path), measured
 
 

@@ -152,6 +152,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = SharedPath(spark, str(root)).uri()
+        names = SharedPath(spark, f"{self.root}/manifests").names()
+        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        self._version = max(versions, default=0)
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> TableStore:
@@ -202,9 +205,8 @@ class TableStore:
             manifest.batches[batch] = commit.rows
         if stream_position is not None:
             manifest.stream_position = stream_position
-        path = f"{self.root}/manifests/{manifest.version:012d}.json"
-        SharedPath(self.spark, path).create_text(json.dumps(asdict(manifest)))
-        log.info("published %s; rows written: %s", path, commit.rows)
+        self._manifest_file(manifest.version).create_text(json.dumps(asdict(manifest)))
+        log.info("%s is at version %d; rows written: %s", self.root, manifest.version, commit.rows)
 
     def publish(self, table: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a single table and return it as written."""
@@ -213,8 +215,13 @@ class TableStore:
         return commit.read(table)
 
     def _latest(self) -> _Manifest:
-        folder = f"{self.root}/manifests"
-        names = [name for name in SharedPath(self.spark, folder).names() if name.endswith(".json")]
-        if not names:
+        version = self._version
+        while self._manifest_file(version + 1).exists():
+            version += 1
+        self._version = version
+        if not version:
             return _Manifest()
-        return _Manifest(**json.loads(SharedPath(self.spark, f"{folder}/{names[-1]}").read_text()))
+        return _Manifest(**json.loads(self._manifest_file(version).read_text()))
+
+    def _manifest_file(self, version: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/manifests/{version:012d}.json")

@@ -13,7 +13,7 @@ from flightlake.functions.calendar import year_month
 from flightlake.functions.delays import total_delay
 from flightlake.operators.dashboard import Star, join_date_and_airline
 from flightlake.operators.selection import dated
-from flightlake.streaming.sinks import start_merging, upsert_by
+from flightlake.streaming.sinks import start_upserting
 
 
 def start_daily_volume(flights: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -30,7 +30,7 @@ def start_daily_volume(flights: DataFrame, folder: str, every: str | None = None
             F.expr("avg(total_delay) FILTER (WHERE cancelled = 0) AS mean_total_delay"),
         )
     )
-    return start_merging(daily, upsert_by("flight_date"), folder, every)
+    return start_upserting(daily, ["flight_date"], folder, every)
 
 
 def start_carrier_scoreboard(star: Star, folder: str, every: str | None = None) -> StreamingQuery:
@@ -47,4 +47,4 @@ def start_carrier_scoreboard(star: Star, folder: str, every: str | None = None)
             F.expr("min(struct(-total_delay, flight_id)).flight_id AS worst_flight_id"),
         )
     )
-    return start_merging(monthly, upsert_by("airline_code", "year_month"), folder, every)
+    return start_upserting(monthly, ["airline_code", "year_month"], folder, every)

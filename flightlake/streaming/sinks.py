@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flightlake.session import session_settings
 from flightlake.sources.store import TableStore
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 _RESULT = "result"
 
+# A stream saves one state store per shuffle partition in every batch. The thousands of partitions
+# that suit batch jobs would cost far more than the few totals they hold.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "8"}
+
 
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Run a batch at the interval ``every``; without one, catch up with the input and stop."""
@@ -47,22 +53,25 @@ def start_merging(rows: DataFrame, merge: Merge, folder: str, every: str | None)
     return start(rows.writeStream.outputMode("update").foreachBatch(apply_batch), folder, every)
 
 
-def read_merged(spark: SparkSession, folder: str) -> DataFrame:
-    """The table that ``start_merging`` maintains, as of its last batch."""
-    return TableStore(spark, folder).read(_RESULT)
+def start_upserting(
+    totals: DataFrame, key: Sequence[str], folder: str, every: str | None
+) -> StreamingQuery:
+    """Keep a small streaming aggregate in a stored table by upserting the rows that changed."""
+    with session_settings(totals.sparkSession, _FEW_STATE_STORES):
+        return start_merging(totals, partial(_upsert, key=key), folder, every)
 
 
-def upsert_by(*key: str) -> Merge:
-    """A merge in which the batch's rows replace the stored rows that have the same key."""
+def read_merged(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that a merging or upserting stream maintains, as of its last batch."""
+    return TableStore(spark, folder).read(_RESULT)
 
-    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*key).orderBy("_age")
-        return (
-            stored.withColumn("_age", F.lit(1))
-            .unionByName(changed.withColumn("_age", F.lit(0)))
-            .withColumn("_place", F.row_number().over(newest_first))
-            .where("_place = 1")
-            .drop("_age", "_place")
-        )
 
-    return upsert
+def _upsert(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    newest_first = Window.partitionBy(*key).orderBy("_age")
+    return (
+        stored.withColumn("_age", F.lit(1))
+        .unionByName(changed.withColumn("_age", F.lit(0)))
+        .withColumn("_place", F.row_number().over(newest_first))
+        .where("_place = 1")
+        .drop("_age", "_place")
+    )

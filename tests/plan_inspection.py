@@ -1,12 +1,11 @@
-"""Looking at physical plans, and changing the settings that shape them."""
+"""Looking at physical plans."""
 
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -15,15 +14,3 @@ def explain(frame: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain(mode=mode)
     return text.getvalue()
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)

@@ -11,10 +11,11 @@ from flightlake.operators import network
 from flightlake.operators.congestion import delay_by_crowding
 from flightlake.operators.knock_on import trace_knock_on_delays
 from flightlake.operators.selection import operated
+from flightlake.session import session_settings
 from flightlake.sources.tables import read_flights
 from tests.builders import flight, flights_frame, hhmm
 from tests.comparison import rows_of
-from tests.plan_inspection import NO_BROADCASTS, session_settings
+from tests.plan_inspection import NO_BROADCASTS
 
 # The last day of one of the week-long blocks into which timelines are split.
 BLOCK_END = date(2019, 3, 6)

@@ -17,6 +17,7 @@ from flightlake.jobs.warehouse import load_csv_files, load_typed_flights, read_s
 from flightlake.operators.facts import with_natural_keys
 from flightlake.operators.features import AirportZones
 from flightlake.operators.keys import number_rows
+from flightlake.session import session_settings
 from flightlake.sources.jdbc import Database
 from flightlake.sources.store import TableStore
 from flightlake.sources.tables import (
@@ -29,7 +30,6 @@ from flightlake.sources.tables import (
 )
 from tests.builders import csv_text, flight, flights_frame
 from tests.comparison import rows_of
-from tests.plan_inspection import session_settings
 
 
 def contents(store):
@@ -181,13 +181,13 @@ def test_publishing_twice_gives_the_database_one_exact_copy(spark, awkward_dir):
 
 
 def test_a_table_that_a_retried_task_doubled_is_copied_again(spark, awkward_dir, monkeypatch):
-    replace_table, doubled = Database.replace_table, []
+    write, doubled = Database.write, []
 
-    def double_the_first_copy(database, table, frame):
-        replace_table(database, table, frame if doubled else frame.union(frame))
+    def double_the_first_copy(database, table, frame, replace):
+        write(database, table, frame if doubled else frame.union(frame), replace)
         doubled.append(table)
 
-    monkeypatch.setattr(Database, "replace_table", double_the_first_copy)
+    monkeypatch.setattr(Database, "write", double_the_first_copy)
     database = Database.embedded(spark, "retried")
     rows = publish_star(read_stored_star(spark, awkward_dir, "fact_flights"), database)
     assert (len(doubled), database.count("fact_flights")) == (2, rows["fact_flights"])
