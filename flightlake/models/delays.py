@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.functions.calendar import date_from_parts, iso_weekday
 from flightlake.functions.clock import clock_hour
 from flightlake.functions.delays import LONG_DELAY_MINUTES, total_delay
 from flightlake.models.additive import AdditiveModel, Cells, fit_logistic, fit_ridge
 from flightlake.operators.selection import dated_delays
 
 _EN_ROUTE_FACTORS = ("op_unique_carrier", "origin", "dest")
-_RISK_FACTORS = ("op_unique_carrier", "origin", "month", "weekday", "hour")
+_RISK_FACTORS = ("op_unique_carrier", "origin", "month", "hour")
 
 # A flight that gains or loses more minutes than this en route counts as that many when learning,
 # so that diversions and misrecorded days don't drag the typical value.
@@ -58,24 +56,29 @@ def with_long_delay(flights: DataFrame) -> DataFrame:
 
 
 def fit_risk_model(flights: DataFrame, prior_flights: float = 60) -> AdditiveModel:
-    """Learn the odds of a long delay from carrier, origin, month, weekday and scheduled hour."""
-    outcomes = with_long_delay(_with_timetable(flights))
+    """Learn the odds of a long delay from carrier, origin, month and scheduled hour."""
+    outcomes = with_long_delay(_with_hour(flights))
     return fit_logistic(Cells.of(outcomes, _RISK_FACTORS, F.expr("int(is_long)")), prior_flights)
 
 
 def predict_risk(model: AdditiveModel, flights: DataFrame) -> DataFrame:
     """Add ``risk``, the probability of a long delay, using the timetable alone."""
-    scored = model.with_sum(_with_timetable(flights), "log_odds")
+    scored = model.with_sum(_with_hour(flights), "log_odds")
     return scored.select(*flights.columns, F.expr("1 / (1 + exp(-log_odds)) AS risk"))
 
 
-def area_under_roc(predictions: DataFrame) -> float:
-    """How well ``risk`` ranks the flights by ``is_long``: 0.5 is chance and 1 is perfect."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label")
-    return evaluator.evaluate(predictions.selectExpr("risk", "double(is_long) AS label"))
+def area_under_roc(predictions: DataFrame) -> float | None:
+    """The chance that a long-delayed flight got a higher ``risk`` than another flight.
 
-
-def _with_timetable(flights: DataFrame) -> DataFrame:
-    return flights.withColumn("flight_date", date_from_parts()).withColumns(
-        {"weekday": iso_weekday("flight_date"), "hour": clock_hour("crs_dep_time")}
+    Risks that agree to five decimals count as tied, which bounds the table that is ranked.
+    """
+    steps = predictions.groupBy(F.expr("floor(risk * 100000) AS step")).agg(
+        F.expr("double(count_if(is_long)) AS long"), F.expr("count_if(NOT is_long) AS other")
     )
+    ranked = steps.selectExpr("*", "sum(other) OVER (ORDER BY step) - other / 2 AS beaten")
+    area = ranked.selectExpr("try_divide(sum(long * beaten), sum(long) * sum(other))")
+    return area.collect()[0][0]
+
+
+def _with_hour(flights: DataFrame) -> DataFrame:
+    return flights.withColumn("hour", clock_hour("crs_dep_time"))

@@ -28,7 +28,7 @@ _FEW_ROUTES = 100_000
 def hub_scores(
     flights: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-11,
+    tolerance: float = 1e-8,
     few_routes: int = _FEW_ROUTES,
 ) -> DataFrame:
     """Each airport's ``departures`` and its PageRank ``score``, with routes weighted by flights.
