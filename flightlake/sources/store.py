@@ -51,8 +51,7 @@ class _Manifest:
         return StructType.fromJson(self.schemas[table])
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        schema = self.schema(table)
-        return read_folders(spark, self.folders[table], schema)
+        return read_folders(spark, self.folders.get(table, []), self.schema(table))
 
 
 class Commit:
@@ -83,9 +82,9 @@ class Commit:
         missing = [column for column in columns if column.name not in schema.names]
         self._define(table, StructType(schema.fields + missing), self._manifest.folders[table])
 
-    def replace(self, table: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, table: str, frame: DataFrame) -> None:
         """Make ``frame`` the table's whole content."""
-        self._define(table, frame.schema, [self._write(table, frame, partition_by)])
+        self._define(table, frame.schema, [self._write(table, frame)])
 
     def replace_all(self, frames: Mapping[str, DataFrame]) -> None:
         """Replace several tables that don't depend on each other, writing them side by side."""
@@ -110,6 +109,7 @@ class Commit:
         """Replace, or append to, several tables in one pass and return the rows each received.
 
         ``destination`` names the table of each row, and ``tables`` the columns of each table.
+        Tables that are appended to cannot be partitioned.
         """
         folder = self._new_folder("routed")
         rows = write_parquet(
@@ -139,9 +139,9 @@ class Commit:
     def _new_folder(self, name: str) -> str:
         return f"{self._root}/data/{name}-{uuid4().hex}"
 
-    def _write(self, table: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, table: str, frame: DataFrame) -> str:
         folder = self._new_folder(table)
-        written = write_parquet(frame, folder, partition_by, rows=F.count("*"))
+        written = write_parquet(frame, folder, rows=F.count("*"))
         self.rows[table] = self.rows.get(table, 0) + written["rows"]
         return folder
 
@@ -174,7 +174,7 @@ class TableStore:
         return self._latest().folders[table]
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced tables and stopped jobs. The store never deletes them itself."""
+        """Folders of replaced tables and unfinished jobs. The store never deletes them itself."""
         used = [folder for folders in self._latest().folders.values() for folder in folders]
         data = f"{self.root}/data"
         present = (f"{data}/{name}" for name in SharedPath(self.spark, data).names())
@@ -208,10 +208,10 @@ class TableStore:
         self._manifest_file(manifest.version).create_text(json.dumps(asdict(manifest)))
         log.info("%s is at version %d; rows written: %s", self.root, manifest.version, commit.rows)
 
-    def publish(self, table: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(self, table: str, frame: DataFrame) -> DataFrame:
         """Replace a single table and return it as written."""
         with self.commit() as commit:
-            commit.replace(table, frame, partition_by)
+            commit.replace(table, frame)
         return commit.read(table)
 
     def _latest(self) -> _Manifest:

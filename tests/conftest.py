@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         # A zone with clock changes exposes any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # Tasks get a second attempt, as they would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -104,7 +104,27 @@ def test_an_effect_that_only_a_pair_has_is_credited_to_the_pair(spark):
     assert all(report[name].explained_share <= 0 for name in ("carrier", "origin", "dest"))
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
+def test_explained_shares_match_leaving_out_each_flight_in_turn(spark, awkward_dir):
+    flights = read_flights(spark, awkward_dir)
+    table = as_pandas(dated_delays(flights))
+    clock, is_long = table.crs_dep_time, table.total_delay > 60
+    table["carrier"] = table.op_unique_carrier
+    table["weekday"] = table.flight_date.map(date.isoweekday)
+    table["hour"] = (clock // 100 % 24).where(clock.between(0, 2459) & (clock % 100 < 60))
+
+    def log_loss(rates):
+        return -np.log(np.where(is_long, rates, 1 - rates)).sum()
+
+    report = informative_attributes(flights).collect()
+    assert len(report) == 21
+    for row in report:
+        peers = is_long.groupby([table[name] for name in row.factor.split("&")])
+        long_peers, all_peers = peers.transform("sum") - is_long, peers.transform("size") - 1
+        rates = ((long_peers + 50 * is_long.mean()) / (all_peers + 50)).fillna(is_long.mean())
+        assert row.explained_share == pytest.approx(1 - log_loss(rates) / log_loss(is_long.mean()))
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_clusters_are_converged_and_tight(spark, request, folder):
     table = as_pandas(queries.airport_delay_clusters(spark, request.getfixturevalue(folder)))
     points = table.loc[:, "a_tiempo":"critico"]

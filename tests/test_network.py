@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from random import Random
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from flightlake.operators.selection import operated
 from flightlake.session import session_settings
 from flightlake.sources.tables import read_flights
 from tests.builders import flight, flights_frame, hhmm
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.plan_inspection import NO_BROADCASTS
 
 # The last day of one of the week-long blocks into which timelines are split.
@@ -39,8 +40,9 @@ def assert_stationary(scores, routes):
     assert [row[2] for row in found] == pytest.approx(expected, abs=1e-10)
 
 
-def test_hub_scores_solve_the_travellers_walk(spark, small_dir):
-    flights = read_flights(spark, small_dir)
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+def test_hub_scores_solve_the_travellers_walk(spark, request, folder):
+    flights = read_flights(spark, request.getfixturevalue(folder))
     assert_stationary(network.hub_scores(flights), rows_of(operated(flights), "origin", "dest"))
 
 
@@ -132,3 +134,35 @@ def test_only_a_plausible_inbound_flight_is_linked(spark):
         ("too late", None, "untraced"),
         ("without clock", None, "untraced"),
     ]
+
+
+def test_chains_match_a_search_through_all_flights(spark):
+    random = Random(3)
+    causes = ["late_aircraft_delay"] * 4 + ["weather_delay", "carrier_delay"]
+    legs = [
+        (minute, *random.choices("ABa", k=2), random.choice(["K1", "k1"]), random.choice(causes))
+        for minute in random.sample(range(2880), 300)
+    ]
+
+    def chain(leg):
+        """The leg and those before it. Every leg is an hour long and equally late."""
+        minute, origin, _, carrier, cause = leg
+        inbound = [
+            other
+            for other in legs
+            if other[2:4] == (origin, carrier) and 15 <= minute - (other[0] + 60) <= 240
+        ]
+        is_held = cause == "late_aircraft_delay"
+        return [leg, *(chain(max(inbound)) if is_held and inbound else [])]
+
+    expected = []
+    for leg in (leg for leg in legs if leg[4] == "late_aircraft_delay"):
+        *later, root = chain(leg)
+        cause = "untraced" if root[4] == "late_aircraft_delay" else root[4]
+        expected.append((hhmm(leg[0]), len(later), hhmm(root[0]) if later else None, cause))
+
+    rows = [late_leg(o, d, minute, cause, op_unique_carrier=c) for minute, o, d, c, cause in legs]
+    ignored = [row | fault for row in rows[:40] for fault in ({"cancelled": 1}, {"month": 13}, {})]
+    traced = trace_knock_on_delays(flights_frame(spark, rows + ignored))
+    found = rows_of(traced, "crs_dep_time", "links", "root_crs_dep_time", "root_cause")
+    assert_same_rows(found, expected)

@@ -17,29 +17,34 @@ from flightlake.sources.tables import read_flights
 from tests.comparison import rows_of
 
 
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def eligible(spark, medium_dir):
-    return operated(read_flights(spark, medium_dir)).select(*ANALYSIS_COLUMNS).collect()
+def eligible(spark, data_dir):
+    return operated(read_flights(spark, data_dir)).select(*ANALYSIS_COLUMNS).collect()
 
 
-def test_yearly_sample_draws_the_size_from_each_chosen_year(spark, medium_dir, eligible):
-    years = [2010, 2015, 2020]
-    sample = yearly_sample(spark, medium_dir, years, size=1000).collect()
+def test_yearly_sample_draws_the_size_from_each_chosen_year(spark, data_dir, eligible):
+    years = [2010, 2019, 2020]
+    sample = yearly_sample(spark, data_dir, years, size=300).collect()
     available = Counter(row.year for row in eligible)
-    assert Counter(row.year for row in sample) == {y: min(available[y], 1000) for y in years}
+    assert Counter(row.year for row in sample) == {y: min(available[y], 300) for y in years}
     assert Counter(sample) <= Counter(eligible)
 
 
-def test_years_smaller_than_the_size_are_taken_whole(spark, medium_dir, eligible):
+def test_years_smaller_than_the_size_are_taken_whole(spark, data_dir, eligible):
     expected = Counter(row for row in eligible if 2011 <= row.year <= 2021)
-    assert Counter(yearly_sample(spark, medium_dir).collect()) == expected
+    assert Counter(yearly_sample(spark, data_dir).collect()) == expected
 
 
-def test_carrier_year_sample_is_exact_and_even_over_the_months(spark, medium_dir, eligible):
+def test_carrier_year_sample_is_exact_and_even_over_the_months(spark, data_dir, eligible):
     def stratum(row):
         return row.year, row.op_unique_carrier
 
-    sample = carrier_year_sample(spark, medium_dir).collect()
+    sample = carrier_year_sample(spark, data_dir).collect()
     sizes = Counter(map(stratum, eligible))
     assert Counter(map(stratum, sample)) == {key: min(n, 50) for key, n in sizes.items()}
     assert Counter(sample) <= Counter(eligible)
@@ -68,10 +73,10 @@ def test_each_copy_of_a_much_repeated_row_is_drawn_on_its_own(spark):
     assert drawn.count(-1) == pytest.approx(3000, abs=180)
 
 
-def test_sampled_means_lie_within_their_error(spark, medium_dir):
-    flights = operated_delays(read_flights(spark, medium_dir))
+def test_sampled_means_lie_within_their_error(spark, data_dir):
+    flights = operated_delays(read_flights(spark, data_dir))
     delays = flights.select("year", "total_delay").collect()
-    estimates = sampled_delay_means(spark, medium_dir).collect()
+    estimates = sampled_delay_means(spark, data_dir).collect()
     assert sorted(row.year for row in estimates) == sorted({row.year for row in delays})
     for year, flights, size, mean, _ in estimates:
         values = np.array([row.total_delay for row in delays if row.year == year])

@@ -30,6 +30,14 @@ def pearson_statistic(observed):
     return ((observed - expected) ** 2 / expected).sum()
 
 
+def chi_square_tail(statistic, freedom):
+    """The closed form for whole degrees of freedom."""
+    x = statistic / 2
+    powers = np.arange(freedom / 2 - 1, -0.5, -1)
+    terms = (math.exp(k * math.log(x) - x - math.lgamma(k + 1)) for k in powers)
+    return sum(terms) + freedom % 2 * math.erfc(math.sqrt(x))
+
+
 def chi_square_of(spark, table):
     cells = [(a, b) for a, row in enumerate(table) for b, n in enumerate(row) for _ in range(n)]
     return association.chi_square(literal_table(spark, cells, "a int, b int"), "a", "b").first()
@@ -143,6 +151,8 @@ def test_carrier_tests_match_a_full_table(spark, small_dir, query, graded_flight
     assert result.flights == table.sum()
     assert result.degrees_of_freedom == (table.shape[0] - 1) * (table.shape[1] - 1)
     assert result.statistic == pytest.approx(pearson_statistic(table))
+    tail = chi_square_tail(result.statistic, result.degrees_of_freedom)
+    assert result.p_value == pytest.approx(tail, rel=1e-6, abs=0)
 
 
 def test_variance_analysis_does_not_divide_by_rounding_errors(spark):
@@ -152,12 +162,14 @@ def test_variance_analysis_does_not_divide_by_rounding_errors(spark):
     assert rows_of(flat) == [("side", 2, None, None)]
 
 
-def test_service_estimates_are_close_in_every_period(spark, medium_dir):
+@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
+def test_service_estimates_are_close_in_every_period(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     flown = defaultdict(list)
-    for row in dated(read_flights(spark, medium_dir)).where("crs_dep_time IS NOT NULL").collect():
+    for row in dated(read_flights(spark, data_dir)).where("crs_dep_time IS NOT NULL").collect():
         for period in (f"{row.year}-Q{(row.month + 2) // 3}", str(row.year), "all"):
             flown[period].append((row.op_unique_carrier, row.origin, row.dest, row.crs_dep_time))
-    estimates = rows_of(queries.approx_distinct_services(spark, medium_dir))
+    estimates = rows_of(queries.approx_distinct_services(spark, data_dir))
     assert [row[0] for row in estimates] == sorted(flown)
     for period, flights, services in estimates:
         assert flights == len(flown[period])

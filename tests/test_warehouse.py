@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from flightlake import schemas
@@ -112,6 +113,20 @@ def test_a_stopped_load_resumes_to_the_same_warehouse(spark, store, awkward_dir,
         load_in_batches(*inputs, at_once)
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_repeat_facts(spark, store, awkward_dir, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    flights, airlines = read_flights(spark, awkward_dir), read_table(spark, awkward_dir, "airlines")
+    unreliable = flights.mapInArrow(die_on_first_attempt, flights.schema)
+    undisturbed = TableStore(spark, tmp_path / "undisturbed")
+    report = load_typed_flights(flights, airlines, undisturbed)
+    assert load_typed_flights(unreliable, airlines, store) == report
+    assert contents(store) == contents(undisturbed)
+
+
 def test_an_extract_is_appended_once_and_keeps_the_stored_keys(spark, stored):
     before = contents(stored)
     rows = [flight(date(2030, 1, 1), op_unique_carrier="NEW", origin_airport_id=None), flight()]
