@@ -41,7 +41,9 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("list", _list)
-    for command in add("query", _query, "name", "data_dir"), add("sql", _sql, "store", "statement"):
+    query = add("query", _query, "name", "data_dir")
+    query.add_argument("--target", help="where a query that writes tables keeps them between runs")
+    for command in query, add("sql", _sql, "store", "statement"):
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
         command.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     add("land-csv", _land_csv, "flights", "store")
@@ -73,7 +75,10 @@ def _query(arguments: Arguments) -> None:
     query = named_queries().get(arguments.name)
     if query is None:
         raise SystemExit(f"no query is named {arguments.name!r}; see 'flightlake list'")
-    _deliver(query(build_session(), arguments.data_dir), arguments)
+    options = {"target": arguments.target} if arguments.target else {}
+    if options and "target" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{arguments.name} takes no target; use --output to save its result")
+    _deliver(query(build_session(), arguments.data_dir, **options), arguments)
 
 
 def _sql(arguments: Arguments) -> None:

@@ -22,9 +22,10 @@ def chi_square(rows: DataFrame, first: str, second: str, significance: float = 0
     and those counts are whatever the occupied cells leave of the total.
     """
     cells = (
-        rows.groupBy(F.col(first).alias("a"), F.col(second).alias("b"))
-        .agg(F.expr("count(*) AS observed"))
-        .where("a IS NOT NULL AND b IS NOT NULL")
+        rows.select(F.col(first).alias("a"), F.col(second).alias("b"))
+        .groupBy("a", "b")
+        .agg(F.expr("count(a, b) AS observed"))
+        .where("observed > 0")
         .selectExpr(
             "*",
             """sum(observed) OVER (PARTITION BY a) / sum(observed) OVER ()

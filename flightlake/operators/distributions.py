@@ -24,9 +24,10 @@ FENCE_DISTANCE = 1.5
 def value_counts(rows: DataFrame, measure: str, *keys: str) -> DataFrame:
     """The ``weight``, or number of rows, of each non-null ``value`` of the measure per group."""
     return (
-        rows.where(F.col(measure).isNotNull())
-        .groupBy(*keys, F.col(measure).alias("value"))
-        .agg(F.expr("count(*) AS weight"))
+        rows.select(*keys, F.col(measure).alias("value"))
+        .groupBy(*keys, "value")
+        .agg(F.expr("count(value) AS weight"))
+        .where("weight > 0")
     )
 
 

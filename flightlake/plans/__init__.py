@@ -3,6 +3,6 @@
 Every area is a folder with its queries in ``queries.py``. A ``.sql`` file beside them states the
 same result independently, in DuckDB's dialect, and the tests compare the two.
 
-Queries never change the data folder. Those that run a writing job give it a new folder under
-``spark.checkpoint.dir``; call the job itself to choose a lasting target.
+Queries never change the data folder. Those that write take a ``target`` folder, where a rerun
+replaces or resumes their output. Without one, they use a new folder under ``spark.checkpoint.dir``.
 """

@@ -9,10 +9,10 @@ from flightlake.sources.store import TableStore
 from flightlake.sources.tables import read_stored_star
 
 
-def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the star schema as one wide, readable data set and return it as written."""
     extract = dashboard.wide_extract(read_stored_star(spark, data_dir))
-    return TableStore.scratch(spark, "dashboard_extract").publish("extract", extract)
+    return TableStore.for_job(spark, "dashboard_extract", target).publish("extract", extract)
 
 
 def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,10 +21,10 @@ def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.drill_down(star)
 
 
-def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_measures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Refresh the table behind the dashboard's tiles: volume, punctuality and delay causes."""
     tiles = dashboard.tile_measures(read_stored_star(spark, data_dir))
-    return TableStore.scratch(spark, "dashboard_measures").publish("tiles", tiles)
+    return TableStore.for_job(spark, "dashboard_measures", target).publish("tiles", tiles)
 
 
 def recurring_holiday_delays(spark: SparkSession, data_dir: str) -> DataFrame:

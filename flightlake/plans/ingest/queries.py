@@ -18,9 +18,9 @@ from flightlake.sources.store import TableStore
 from flightlake.sources.tables import read_table
 
 
-def archive_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_landing(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Convert the zipped flight files into one Parquet data set and return its rows."""
-    store = TableStore.scratch(spark, "archive_landing")
+    store = TableStore.for_job(spark, "archive_landing", target)
     land_archives(read_table(spark, data_dir, "flight_archives"), store)
     return store.read(FLIGHTS)
 
@@ -48,17 +48,19 @@ def staging_append(spark: SparkSession, data_dir: str, appends: int = 2) -> Data
         drop_table(spark, table)
 
 
-def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_reject_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Count each delivery's lines as skipped, malformed or accepted, and keep the rejects."""
-    store = TableStore.scratch(spark, "csv_reject_report")
+    store = TableStore.for_job(spark, "csv_reject_report", target)
     return account_for_lines(read_table(spark, data_dir, "flight_lines"), store)
 
 
-def redelivered_file_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def redelivered_file_merge(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load each file's first delivery, merge in its corrections, and summarise each file."""
     lines = read_table(spark, data_dir, "flight_lines")
     first = materialize(lines.groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at")))
-    store = TableStore.scratch(spark, "redelivered_file_merge")
+    store = TableStore.for_job(spark, "redelivered_file_merge", target)
     apply_deliveries(lines.join(first, DELIVERY_KEY, "left_semi"), store)
     apply_deliveries(lines.join(first, DELIVERY_KEY, "left_anti"), store)
     return file_summary(store)

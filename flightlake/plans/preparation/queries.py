@@ -39,9 +39,9 @@ def carrier_year_sample(
     return stratified_sample(eligible, ["year", "op_unique_carrier"], size, seed)
 
 
-def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def analysis_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the cleaned flights with their derived features, and return the main columns."""
-    store = TableStore.scratch(spark, "analysis_table")
+    store = TableStore.for_job(spark, "analysis_table", target)
     zones = AirportZones(read_zones(spark, data_dir))
     write_analysis_table(read_flights(spark, data_dir), zones, store)
     return store.read(ANALYSIS).drop(*FURTHER_FEATURES)

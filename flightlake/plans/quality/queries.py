@@ -40,9 +40,9 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_metrics(read_flights(spark, data_dir))
 
 
-def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_flights(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine flights with a clock out of range, and return the rest with null causes as 0."""
-    store = TableStore.scratch(spark, "clean_flights")
+    store = TableStore.for_job(spark, "clean_flights", target)
     write_clean_flights(read_flights(spark, data_dir), store)
     return store.read(CLEAN_FLIGHTS)
 

@@ -106,10 +106,12 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.observed_quantiles(delays, "total_delay", ["origin", "year"], quantiles)
 
 
-def approx_distinct_services(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_services(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Estimate the distinct scheduled services per quarter, year and overall from kept sketches."""
     sketches = services.quarterly_service_sketches(read_flights(spark, data_dir))
-    store = TableStore.scratch(spark, "approx_distinct_services")
+    store = TableStore.for_job(spark, "approx_distinct_services", target)
     return services.services_per_period(store.publish("service_sketches", sketches))
 
 

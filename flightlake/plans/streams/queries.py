@@ -1,6 +1,6 @@
 """Queries that run a streaming job until it has caught up with a table, and return its output.
 
-Pass the ``folder`` of an earlier run to resume it: only the files added since then are read.
+Pass the ``target`` of an earlier run to resume it: only the files added since then are read.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from flightlake.streaming import episodes, ingest, scoreboards, staging
 from flightlake.streaming.sinks import read_merged
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Ingest delivered CSV lines exactly once, and summarise the typed table by month."""
-    folder = folder or scratch_folder(spark, "stream_csv_ingest")
+    target = target or scratch_folder(spark, "stream_csv_ingest")
     lines = stream_table(spark, data_dir, "flight_lines")
-    ingest.start_csv_ingest(lines, folder).awaitTermination()
+    ingest.start_csv_ingest(lines, target).awaitTermination()
     return (
-        ingest.ingested_flights(spark, folder)
+        ingest.ingested_flights(spark, target)
         .groupBy("year", "month")
         .agg(
             F.expr("count(*) AS flights"),
@@ -33,39 +33,39 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = N
 
 
 def stream_distinct_staging(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Feed the staging table from a stream of flights, dropping duplicates however far apart."""
-    folder = folder or scratch_folder(spark, "stream_distinct_staging")
+    target = target or scratch_folder(spark, "stream_distinct_staging")
     flights = stream_table(spark, data_dir, "flights")
-    staging.start_distinct_staging(flights, folder).awaitTermination()
-    return staging.staged_flights(spark, folder)
+    staging.start_distinct_staging(flights, target).awaitTermination()
+    return staging.staged_flights(spark, target)
 
 
-def stream_daily_volume(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_daily_volume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the daily counts of operated, cancelled and diverted flights current."""
-    folder = folder or scratch_folder(spark, "stream_daily_volume")
+    target = target or scratch_folder(spark, "stream_daily_volume")
     flights = stream_table(spark, data_dir, "flights")
-    scoreboards.start_daily_volume(flights, folder).awaitTermination()
-    return read_merged(spark, folder)
+    scoreboards.start_daily_volume(flights, target).awaitTermination()
+    return read_merged(spark, target)
 
 
 def stream_carrier_scoreboard(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Maintain each airline's monthly punctuality from a stream of facts."""
-    folder = folder or scratch_folder(spark, "stream_carrier_scoreboard")
+    target = target or scratch_folder(spark, "stream_carrier_scoreboard")
     facts = stream_table(spark, data_dir, "stored_facts")
     star = read_stored_star(spark, data_dir, "dim_date", "dim_airline") | {"fact_flights": facts}
-    scoreboards.start_carrier_scoreboard(star, folder).awaitTermination()
-    return read_merged(spark, folder)
+    scoreboards.start_carrier_scoreboard(star, target).awaitTermination()
+    return read_merged(spark, target)
 
 
 def stream_disruption_episodes(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Group each airport's cancellations and long delays into episodes as they stream in."""
-    folder = folder or scratch_folder(spark, "stream_disruption_episodes")
+    target = target or scratch_folder(spark, "stream_disruption_episodes")
     flights = stream_table(spark, data_dir, "flights")
-    episodes.start_disruption_episodes(flights, folder).awaitTermination()
-    return read_merged(spark, folder)
+    episodes.start_disruption_episodes(flights, target).awaitTermination()
+    return read_merged(spark, target)

@@ -31,47 +31,51 @@ from flightlake.sources.tables import (
 )
 
 
-def dim_airline_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_airline_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the airline dimension from the raw lookup and return its real members."""
     members = dimensions.airline_members(read_table(spark, data_dir, "airlines"))
-    store = TableStore.scratch(spark, "dim_airline_build")
+    store = TableStore.for_job(spark, "dim_airline_build", target)
     written = store.publish(AIRLINE.table, dimensions.build_dimension(AIRLINE, members))
     return written.where(F.col(AIRLINE.key) != UNKNOWN_ID)
 
 
-def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_date_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write and return the date dimension, and list the impossible dates left out of it."""
     flights = read_flights(spark, data_dir)
     tables = {
         DATE.table: dimensions.build_dimension(DATE, dimensions.date_members(flights)),
         "impossible_dates": count_by(undated(flights), *schemas.DATE_COLUMNS),
     }
-    with TableStore.scratch(spark, "dim_date_build").commit() as commit:
+    with TableStore.for_job(spark, "dim_date_build", target).commit() as commit:
         commit.replace_all(tables)
     return commit.read(DATE.table)
 
 
-def dim_airport_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_airport_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the airport dimension from origins and destinations and return its real members."""
     members = dimensions.airport_members(read_flights(spark, data_dir))
-    store = TableStore.scratch(spark, "dim_airport_build")
+    store = TableStore.for_job(spark, "dim_airport_build", target)
     written = store.publish(AIRPORT.table, dimensions.build_dimension(AIRPORT, members))
     return written.where(F.col(AIRPORT.key) != UNKNOWN_ID)
 
 
-def fact_flights_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_flights_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the typed flights into a new star schema and return its fact table."""
-    store = TableStore.scratch(spark, "fact_flights_build")
+    store = TableStore.for_job(spark, "fact_flights_build", target)
     airlines = read_table(spark, data_dir, "airlines")
     load_typed_flights(read_flights(spark, data_dir), airlines, store)
     return store.read("fact_flights")
 
 
 def resumable_fact_load(
-    spark: SparkSession, data_dir: str, batches: int = 3, stop_in_batch: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    batches: int = 3,
+    stop_in_batch: int = 2,
 ) -> DataFrame:
     """Rehearse recovery: stop a batched load midway, restart it, and total the facts by month."""
-    store = TableStore.scratch(spark, "resumable_fact_load")
+    store = TableStore.for_job(spark, "resumable_fact_load", target)
     flights, airlines = read_flights(spark, data_dir), read_table(spark, data_dir, "airlines")
     with suppress(LoadStopped):
         load_in_batches(flights, airlines, store, batches, lambda batch: batch == stop_in_batch)
@@ -79,25 +83,29 @@ def resumable_fact_load(
     return monthly_control_totals(store.read("fact_flights"), store.read(DATE.table))
 
 
-def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the flights to the stored warehouse and return all facts, the new ones marked."""
-    store = _copy_of_stored(spark, data_dir, *schemas.STAR_TABLES)
+def incremental_warehouse_load(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Append the flights to the stored warehouse and return all facts, marking those added."""
+    store = _copy_of_stored(spark, data_dir, target, *schemas.STAR_TABLES)
     new_ids = append_flights(read_flights(spark, data_dir), store)
     is_new = (F.col("flight_id") >= new_ids.start).alias("is_new")
     facts = store.read("fact_flights")
     return facts.select("flight_id", *FACT_KEYS, "dep_delay", "arr_delay", is_new)
 
 
-def fact_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_enrichment(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add total delay, category, week, quarter and recurring holiday to the stored facts."""
-    store = _copy_of_stored(spark, data_dir, "fact_flights", DATE.table)
+    store = _copy_of_stored(spark, data_dir, target, "fact_flights", DATE.table)
     maintenance.enrich_warehouse(store)
     return store.read("fact_flights")
 
 
-def airport_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_dimension_merge(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Upsert the airports' latest names into the stored dimension, saying what each row did."""
-    store = _copy_of_stored(spark, data_dir, AIRPORT.table)
+    store = _copy_of_stored(spark, data_dir, target, AIRPORT.table)
     return maintenance.refresh_airport_names(read_flights(spark, data_dir), store)
 
 
@@ -106,9 +114,11 @@ def airport_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.airport_name_versions(read_flights(spark, data_dir))
 
 
-def dimension_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_key_repair(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Collapse dimension rows that were loaded twice and return the facts' repaired keys."""
-    store = _copy_of_stored(spark, data_dir, *schemas.STAR_TABLES)
+    store = _copy_of_stored(spark, data_dir, target, *schemas.STAR_TABLES)
     facts = maintenance.collapse_duplicate_members(store)
     return facts.select("flight_id", *FACT_KEYS, "repointed")
 
@@ -136,11 +146,13 @@ def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_orphans(read_stored_star(spark, data_dir))
 
 
-def _copy_of_stored(spark: SparkSession, data_dir: str, *tables: str) -> TableStore:
-    """A new store that starts with the given tables of the stored warehouse."""
-    store = TableStore.scratch(spark, "warehouse_copy")
+def _copy_of_stored(
+    spark: SparkSession, data_dir: str, target: str | None, *tables: str
+) -> TableStore:
+    """A store with those of the stored tables that an earlier run hasn't already copied there."""
+    store = TableStore.for_job(spark, "warehouse_copy", target)
     with store.commit() as commit:
-        for table in tables:
+        for table in set(tables) - set(store.tables()):
             paths = table_paths(spark, data_dir, STORED_STAR[table])
             commit.clone(table, paths, schemas.STAR_TABLES[table])
     return store

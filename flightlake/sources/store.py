@@ -157,9 +157,9 @@ class TableStore:
         self._version = max(versions, default=0)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> TableStore:
-        """A new, empty store in the cluster's shared working folder."""
-        return cls(spark, scratch_folder(spark, purpose))
+    def for_job(cls, spark: SparkSession, job: str, target: str | None = None) -> TableStore:
+        """The store at ``target``; without one, a new store in the shared working folder."""
+        return cls(spark, target or scratch_folder(spark, job))
 
     def tables(self) -> list[str]:
         """The names of the published tables."""

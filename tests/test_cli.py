@@ -7,8 +7,9 @@ from datetime import date
 import pytest
 
 from flightlake.cli import main
+from flightlake.plans.registry import equivalent_sql
 from tests.builders import csv_text, flight, write_tables
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 
 
 def test_from_csv_files_to_reports(spark, tmp_path, capsys):
@@ -39,6 +40,18 @@ def test_from_csv_files_to_reports(spark, tmp_path, capsys):
     assert "(unused)" in capsys.readouterr().out
 
 
+def test_a_rerun_on_the_same_target_replaces_the_export(store, awkward_dir, small_dir):
+    for data_dir in (small_dir, awkward_dir):
+        main(["query", "dashboard_extract", data_dir, "--target", store.root])
+    assert_matches_sql(store.read("extract"), equivalent_sql()["dashboard_extract"], awkward_dir)
+
+
+def test_a_rerun_on_the_same_target_continues_from_its_copy(store, awkward_dir, capsys):
+    for expect_inserts in (True, False):
+        main(["query", "airport_dimension_merge", awkward_dir, "--target", store.root])
+        assert ("inserted" in capsys.readouterr().out) == expect_inserts
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["list"])
     assert "carrier_delay_ranking          Rank the airlines" in capsys.readouterr().out
@@ -47,5 +60,7 @@ def test_queries_are_listed_with_their_purpose(capsys):
 def test_mistakes_are_named(spark, tmp_path):
     with pytest.raises(SystemExit, match="no query is named"):
         main(["query", "nonsense", str(tmp_path)])
+    with pytest.raises(SystemExit, match="takes no target"):
+        main(["query", "delay_by_year", str(tmp_path), "--target", str(tmp_path)])
     with pytest.raises(FileNotFoundError, match="no table flights"):
         main(["query", "delay_by_year", str(tmp_path)])
