@@ -142,8 +142,12 @@ def earliest_arrivals(flights: DataFrame, hub: str | None, min_connection: int =
         )
 
 
+def _flown(flights: DataFrame) -> DataFrame:
+    return operated(flights).where("origin IS NOT NULL AND dest IS NOT NULL")
+
+
 def _completed(flights: DataFrame) -> DataFrame:
-    return operated(flights).where("diverted = 0")
+    return _flown(flights).where("diverted = 0")
 
 
 def _links(flights: DataFrame) -> DataFrame:
@@ -153,7 +157,7 @@ def _links(flights: DataFrame) -> DataFrame:
     steps through the joins.
     """
     return (
-        count_by(operated(flights), "origin", "dest")
+        count_by(_flown(flights), "origin", "dest")
         .selectExpr(
             """stack(3, origin, dest, false, flights,
                         origin, origin, true, 0L,

@@ -10,7 +10,7 @@ from flightlake.operators.ordering import head_and_tail
 from flightlake.operators.profiling import column_profile, quality_metrics
 from flightlake.schemas import ANALYSIS_COLUMNS
 from flightlake.sources.store import TableStore
-from flightlake.sources.tables import read_flights, read_table, read_zones, table_paths
+from flightlake.sources.tables import read_as_stored, read_flights, read_table, read_zones
 
 # Date and departure first; the remaining analysis columns only break ties.
 _TIME_ORDER = (
@@ -31,8 +31,8 @@ _TIME_ORDER = (
 
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the flights under the schema their files carry: types, rows and nulls per column."""
-    return column_profile(spark.read.parquet(*table_paths(spark, data_dir, "flights")))
+    """Profile the flights under their stored schema: types, rows and nulls per column."""
+    return column_profile(read_as_stored(spark, data_dir, "flights"))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

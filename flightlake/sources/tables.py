@@ -42,15 +42,20 @@ _NAME_IN_STORE = {stored: name for name, stored in STORED_STAR.items()}
 
 def table_paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
     """The Parquet files or folders that make up an input table."""
-    path = f"{str(data_dir).rstrip('/')}/{table}.parquet"
-    if SharedPath(spark, path).exists():
+    if path := _plain_path(spark, data_dir, table):
         return [path]
-    store, name = TableStore(spark, data_dir), _NAME_IN_STORE.get(table, table)
-    if name not in store.tables():
-        raise FileNotFoundError(f"{data_dir} has no table {table}")
+    store, name = _in_store(spark, data_dir, table)
     return store.folders(name)
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Open an input table under the schema it was written with, whatever is declared here."""
+    if path := _plain_path(spark, data_dir, table):
+        return spark.read.parquet(path)
+    store, name = _in_store(spark, data_dir, table)
+    return store.read(name)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Open an input table under its declared schema."""
     return read_folders(spark, table_paths(spark, data_dir, table), INPUT_TABLES[table])
@@ -89,3 +94,15 @@ def stream_table(
         path = f"{folder}/{{{name}}}"
     reader = spark.readStream.schema(INPUT_TABLES[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def _plain_path(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    path = f"{str(data_dir).rstrip('/')}/{table}.parquet"
+    return path if SharedPath(spark, path).exists() else None
+
+
+def _in_store(spark: SparkSession, data_dir: str, table: str) -> tuple[TableStore, str]:
+    store, name = TableStore(spark, data_dir), _NAME_IN_STORE.get(table, table)
+    if name not in store.tables():
+        raise FileNotFoundError(f"{data_dir} has no table {table}")
+    return store, name

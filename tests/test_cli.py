@@ -33,6 +33,7 @@ def test_from_csv_files_to_reports(spark, tmp_path, capsys):
 
     facts = result_of("sql", store, "SELECT delay_category, holiday_id FROM fact_flights")
     assert rows_of(facts) == [("A tiempo", 8), ("Moderado", None)]
+    assert result_of("query", "raw_profile", store).count() == 31
     assert result_of("query", "flight_utc_times", store).first().elapsed_minutes == 180
     assert result_of("query", "dashboard_rollup", store).where("depth = 0").first().facts == 2
 

@@ -48,7 +48,8 @@ def test_hub_scores_solve_the_travellers_walk(spark, request, folder):
 
 @pytest.mark.parametrize("routes", [["AA"], ["AB"], ["AB", "BA"]])
 def test_hub_scores_of_the_smallest_networks(spark, routes):
-    assert_stationary(network.hub_scores(routes_frame(spark, routes)), routes)
+    nameless = [("A", None), (None, "C")]
+    assert_stationary(network.hub_scores(routes_frame(spark, routes + nameless)), routes)
 
 
 def test_hub_scores_by_shuffle_with_loops_islands_and_dead_ends(spark):
