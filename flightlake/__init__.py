@@ -8,5 +8,3 @@ The packages build on each other in this order:
 * ``jobs`` and ``streaming``: batch and streaming work that writes tables.
 * ``plans``: named queries that run over a folder of input tables.
 """
-
-__version__ = "0.1.0"

@@ -35,12 +35,11 @@ def hub_scores(
 
     The scores are proportional to the solution of visits = 1 + damping * inflow(visits), a form in
     which airports without departures need no special care. Cut-off parts of a network make plain
-    iteration slow, so each pass starts from an extrapolation of the steps of the one before (Sidi,
-    "Vector extrapolation methods with applications to ... PageRank computations", 2008). It ends
-    when the errors of all scores add up to less than ``tolerance``.
+    iteration slow, so each pass starts from a reduced rank extrapolation (Sidi, 2008) of the steps
+    of the one before. It ends when the errors of all scores add up to less than ``tolerance``.
     """
-    if not 0 < damping < 1:
-        raise ValueError("damping must lie between 0 and 1")
+    if not (0 < damping < 1 and tolerance > 0):
+        raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
     links, measured = materialize_and_measure(_links(flights), routes=F.count("*"))
     visits = links.where("stays").selectExpr("origin AS airport", "departures", "1D AS v0")
     is_small = measured["routes"] <= few_routes

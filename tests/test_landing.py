@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 import re
 import zipfile
 from collections import Counter
-from datetime import datetime
+from datetime import UTC, datetime
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -21,7 +22,7 @@ from flightlake.jobs import landing, redelivery
 from flightlake.jobs.staging import stage_archives
 from flightlake.plans.ingest import queries
 from flightlake.sources.archives import archive_lines, list_archives
-from flightlake.sources.delimited import VERDICTS, parse_flight_lines, scan_csv
+from flightlake.sources.delimited import VERDICTS, parse_flight_lines, read_lines, scan_csv
 from flightlake.sources.literals import literal_table
 from tests.awkward_data import awkward_lines
 from tests.builders import HEADER, csv_line, csv_text, flight, zip_bytes
@@ -196,3 +197,13 @@ def test_deliveries_may_be_applied_in_any_order_and_twice(spark, store, order):
     redelivery.drop_replaced_rows(store)
     assert rows_of(store.read("delivered_flights"), "file_name", "arr_delay") == current
     assert rows_of(redelivery.file_summary(store)) == summary
+
+
+def test_a_file_overwritten_on_disk_is_a_new_delivery(spark, store, tmp_path):
+    file = tmp_path / "march.csv"
+    for day, delay in ((1, 5), (2, 7)):
+        file.write_text(csv_text([flight(arr_delay=delay)]))
+        os.utime(file, (0, datetime(2021, 4, day, tzinfo=UTC).timestamp()))
+        redelivery.apply_deliveries(read_lines(spark, file), store)
+    current = rows_of(redelivery.current_flights(store), "delivered_at", "arr_delay")
+    assert current == [(datetime(2021, 4, 2), 7)]

@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from flightlake.plans.registry import equivalent_sql
 from flightlake.plans.streams import queries
+from flightlake.sources.delimited import read_lines
 from flightlake.sources.files import SharedPath
 from flightlake.sources.tables import stream_table
 from flightlake.streaming import episodes, ingest
 from flightlake.streaming.sinks import read_merged
 from tests.awkward_data import awkward_tables
-from tests.builders import flight, write_rows, write_tables
+from tests.builders import csv_text, flight, write_rows, write_tables
 from tests.comparison import assert_matches_sql, rows_of
 
 SQL = equivalent_sql()
@@ -96,3 +97,13 @@ def test_ingest_quarantines_what_it_rejects(spark, awkward_dir, tmp_path):
                   FROM ({SQL["csv_reject_report"]})"""
     kept = ingest.quarantined_lines(spark, str(tmp_path)).dropna().groupBy().count()
     assert_matches_sql(kept, rejects, awkward_dir)
+
+
+def test_csv_files_are_ingested_once_as_they_appear(spark, tmp_path):
+    incoming, folder = tmp_path / "incoming", str(tmp_path / "stream")
+    incoming.mkdir()
+    for delay in (1, 2):
+        (incoming / f"{delay}.csv").write_text(csv_text([flight(arr_delay=delay)]))
+        lines = read_lines(spark, incoming, as_stream=True)
+        ingest.start_csv_ingest(lines, folder).awaitTermination()
+    assert rows_of(ingest.ingested_flights(spark, folder), "arr_delay") == [(1,), (2,)]
