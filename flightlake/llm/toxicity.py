@@ -43,6 +43,12 @@ class ToxicityModel:
     bias: float
     transition: float
 
+    @classmethod
+    def of(cls, crf: ChainCrf) -> ToxicityModel:
+        """The model without its zero weights."""
+        used = np.flatnonzero(crf.weights).astype(np.int32)
+        return cls(used, crf.weights[used], crf.bias, crf.transition)
+
     def expand(self) -> ChainCrf:
         """The model with a weight for every feature."""
         dense = ChainCrf.untrained().weights
@@ -119,7 +125,10 @@ def fit_tagger(marked: DataFrame, max_documents: int = 3000) -> ToxicityModel:
     trained = sample.sortWithinPartitions("text", "spans").mapInArrow(
         _train, "features array<int>, weights array<float>, bias double, transition double"
     )
-    return ToxicityModel(*(column.to_numpy()[0] for column in trained.toArrow().columns))
+    fields = trained.toArrow()
+    if not fields.num_rows:
+        return ToxicityModel.of(ChainCrf.untrained())
+    return ToxicityModel(*(column.to_numpy()[0] for column in fields.columns))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -227,6 +236,4 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts.append((words.features(), words.continues(), tags))
     if parts:
         crf.fit(*(np.hstack(arrays) for arrays in zip(*parts, strict=True)))
-    used = np.flatnonzero(crf.weights).astype(np.int32)
-    model = ToxicityModel(used, crf.weights[used], crf.bias, crf.transition)
-    yield pa.RecordBatch.from_pylist([vars(model)])
+        yield pa.RecordBatch.from_pylist([vars(ToxicityModel.of(crf))])
