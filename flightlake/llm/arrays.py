@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
@@ -19,20 +19,24 @@ def utf8_bytes(text: Column | str) -> Column:
 
 
 def map_slices(
-    start_task: Callable[[], Callable[..., pa.Array]],
+    prepare: Callable[[], Callable[..., pa.Array]],
     result_type: str,
     *columns: Column,
     max_bytes: int = SLICE_BYTES,
     max_rows: int = SLICE_ROWS,
 ) -> Column:
-    """A column computed from Arrow arrays by the function that ``start_task`` returns.
+    """A column computed from Arrow arrays by the function that ``prepare`` returns.
 
-    ``start_task`` runs once per task, so it is the place to build tables and caches. The first
-    column must be binary and not null; it decides where the slices are cut.
+    ``prepare`` runs once per Python worker, so it is the place to build tables and caches. The
+    first column must be binary and not null; it decides where the slices are cut.
     """
+    # A worker keeps its copy of a broadcast value from task to task, until one doesn't use it.
+    prepared = SparkSession.active().sparkContext.broadcast([])
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = start_task()
+        if not prepared.value:
+            prepared.value.append(prepare())
+        (compute,) = prepared.value
         for batch in batches:
             arrays = batch.flatten()
             for rows in byte_slices(arrays[0], max_bytes, max_rows):

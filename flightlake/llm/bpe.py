@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from flightlake.llm.arrays import binary_array, flat_bytes, map_slices, utf8_bytes
 from flightlake.llm.prefix_table import PrefixTable, Vocabulary
-from flightlake.llm.tokens import ID_BYTES, ID_TYPE, TEXT_SLICE_BYTES, WordwiseEncoder, pack_ids
+from flightlake.llm.tokens import ID_BYTES, ID_TYPE, pack_ids
+from flightlake.llm.wordwise import TEXT_SLICE_BYTES, WordwiseEncoder
 
 # The usual byte-level split pattern. Each match is encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -55,7 +56,7 @@ def splice(
     """
     tokens = _tokens_by_id(vocabulary)
 
-    def start_task() -> Callable[..., pa.Array]:
+    def prepare() -> Callable[..., pa.Array]:
         encode_texts = _text_encoder(vocabulary)
 
         def splice_slice(*columns: pa.Array) -> pa.Array:
@@ -68,7 +69,7 @@ def splice(
 
     packed = F.coalesce(ids, F.lit(b""))
     offsets = start.cast("bigint"), end.cast("bigint")
-    return map_slices(start_task, "binary", packed, *offsets, utf8_bytes(insert))
+    return map_slices(prepare, "binary", packed, *offsets, utf8_bytes(insert))
 
 
 def append(ids: Column | str, more: Column | str, vocabulary: Vocabulary) -> Column:
@@ -79,14 +80,14 @@ def append(ids: Column | str, more: Column | str, vocabulary: Vocabulary) -> Col
 def _text_encoder(vocabulary: Vocabulary) -> WordwiseEncoder:
     table, split = PrefixTable(vocabulary), regex.compile(SPLIT_PATTERN).findall
 
-    def encode_words(words: list[bytes]) -> list[bytes]:
-        pieces_of = [split(word.decode()) for word in words]
+    def encode_words(words: pa.Array) -> pa.Array:
+        pieces_of = list(map(split, words.cast(pa.string()).to_numpy(zero_copy_only=False)))
         packed = {}
         # In sorted order, most of a piece's prefixes are in the table from the piece before.
         for piece in sorted({piece for pieces in pieces_of for piece in pieces}):
             table.replace(piece.encode())
             packed[piece] = pack_ids(table.ids())
-        return [b"".join(map(packed.get, pieces)) for pieces in pieces_of]
+        return pa.array([b"".join(map(packed.get, pieces)) for pieces in pieces_of], pa.binary())
 
     return WordwiseEncoder(encode_words)
 

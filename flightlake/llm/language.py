@@ -139,7 +139,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     independently; columns of those two names are replaced.
     """
 
-    def start_task() -> Callable[[pa.Array], pa.Array]:
+    def prepare() -> Callable[[pa.Array], pa.Array]:
         kernel = SpectrumKernel(model.longest_gram)
         names = pa.array([UNDETERMINED, *model.languages])
 
@@ -155,7 +155,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
         return predict
 
-    predicted = map_slices(start_task, "lang_pred string, score double", utf8_bytes(text), **_SLICE)
+    predicted = map_slices(prepare, "lang_pred string, score double", utf8_bytes(text), **_SLICE)
     return with_fields(docs, predicted)
 
 

@@ -1,4 +1,4 @@
-"""Turning texts into token ids.
+"""Turning texts into token ids with the ``tokenizers`` library.
 
 Ids travel through Spark as *packed ids*: one binary value of little-endian unsigned 32-bit
 integers. That is what training loaders read, and Spark can measure, cut, join and hash it natively.
@@ -8,33 +8,32 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import batched, pairwise
 from pathlib import Path
-from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from flightlake.llm.arrays import binary_array, flat_bytes, map_slices, utf8_bytes
+from flightlake.llm.wordwise import TEXT_SLICE_BYTES, WordwiseEncoder
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
-# Larger slices repeat more of their words.
-TEXT_SLICE_BYTES = 4 << 20
+# One whole match of the byte-level split pattern, in any version of Unicode.
+_PLAIN_WORD = r"\A ?[^\PL\x{800}-\x{10FFFF}]+\z"
 
-_CACHED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 120
-
-# Everything that some regular-expression engine counts as white space, in UTF-8.
-_SPACES = [
-    character.encode()
-    for character in (*filter(str.isspace, map(chr, range(0x3001))), *"\u180e\u200b\ufeff")
-]
+# A byte that UTF-8 never uses.
+_SEPARATOR = 0xC0
+_WORDS_PER_CALL = 40
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,26 +51,20 @@ def token_ids(text: Column | str, tokenizer_path: str, end_id: int | None = None
     text. The file is read where the job is submitted and travels with the tasks.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    by_words = _is_plain_byte_level(Tokenizer.from_str(definition))
 
-    def start_task() -> Callable[[pa.Array], pa.Array]:
+    def prepare() -> Callable[[pa.Array], pa.Array]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if by_words:
+            return WordwiseEncoder(partial(_encode_words, tokenizer))
+        return partial(_encode_texts, tokenizer)
 
-        def encode(texts: list[bytes]) -> Iterable[bytes]:
-            for start in range(0, len(texts), 1000):
-                strings = [content.decode() for content in texts[start : start + 1000]]
-                for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False):
-                    yield pack_ids(encoding.ids)
-
-        if _splits_at_words(tokenizer):
-            return WordwiseEncoder(encode)
-        return lambda texts: pa.array(encode(texts.to_pylist()), pa.binary())
-
-    ids = map_slices(start_task, "binary", utf8_bytes(text), max_bytes=TEXT_SLICE_BYTES)
+    ids = map_slices(prepare, "binary", utf8_bytes(text), max_bytes=TEXT_SLICE_BYTES)
     return ids if end_id is None else F.concat(ids, F.lit(pack_ids([end_id])))
 
 
@@ -90,61 +83,59 @@ def id_slice(ids: Column | str, start: Column, count: Column) -> Column:
     return F.substring(ids, (start * ID_BYTES + 1).cast("int"), (count * ID_BYTES).cast("int"))
 
 
-class WordwiseEncoder:
-    """Encodes texts by encoding each distinct word once, which spares most of the work.
-
-    This is exact for the usual byte-level split pattern. None of its matches runs from a visible
-    character on into white space, or from a letter on into punctuation, so texts are cut there.
-    """
-
-    def __init__(self, encode_words: Callable[[list[bytes]], Iterable[bytes]]) -> None:
-        self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-        cuts = np.zeros((256, 256), bool)
-        cuts[:, list(b" \t\r\n")] = True
-        cuts[[space[0] for space in _SPACES if len(space) == 1]] = False
-        cuts[np.ix_(list(ascii_letters.encode()), list(punctuation.encode()))] = True
-        self._cuts_between = cuts.ravel()
-        self._ends_space = np.zeros(1 << 16, bool)
-        self._ends_space[[int.from_bytes(space[-2:]) for space in _SPACES if len(space) > 1]] = True
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        data, bounds = flat_bytes(texts)
-        cuts = self._word_bounds(data, bounds)
-        words = binary_array(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, id_bounds = flat_bytes(pa.array(self._ids_of(distinct), pa.binary()).take(words.indices))
-        return binary_array(ids, id_bounds[np.searchsorted(cuts, bounds)])
-
-    def _word_bounds(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._cuts_between[pairs]
-        is_cut[2:-1] &= ~self._ends_space[pairs[:-1]]
-        is_cut[bounds] = True
-        return np.flatnonzero(is_cut)
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        new = [word for word, ids in zip(words, found, strict=True) if ids is None]
-        encoded = list(self._encode_words(new))
-        self._known.update(zip(new, encoded, strict=True))
-        self._known_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new + encoded))
-        fresh = iter(encoded)
-        return [next(fresh) if ids is None else ids for ids in found]
-
-
-def _splits_at_words(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer does nothing to a text but split it by the byte-level pattern."""
-    splitter = tokenizer.pre_tokenizer
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether all it does is split by the byte-level pattern and merge, but never a separator."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
         isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.dropout or model.ignore_merges)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
         and tokenizer.normalizer is None
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        and [token for token in tokenizer.get_vocab() if chr(_SEPARATOR) in token] == [chr(_SEPARATOR)]
     )
+
+
+def _encode_strings(tokenizer: Tokenizer, strings: list[str]) -> Iterator[bytes]:
+    for batch in batched(strings, 100):
+        for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False):
+            yield pack_ids(encoding.ids)
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    return pa.array(_encode_strings(tokenizer, texts.cast(pa.string()).to_pylist()), pa.binary())
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    is_plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD)
+    plain, others = pc.indices_nonzero(is_plain), pc.indices_nonzero(pc.invert(is_plain))
+    ids = [_merge_pieces(tokenizer, words.take(plain)), _encode_texts(tokenizer, words.take(others))]
+    return pa.concat_arrays(ids).take(pc.sort_indices(pa.concat_arrays([plain, others])))
+
+
+def _merge_pieces(tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
+    """Encode pieces that need no splitting, many to a call, with a separator after each.
+
+    The library spends three times as long on splitting and on each call as it does on merging.
+    """
+    data, bounds = flat_bytes(pieces)
+    spelled = _byte_alphabet().take(np.insert(data, bounds[1:], _SEPARATOR))
+    text = spelled.tobytes().decode("utf-16-le")
+    cuts = [*(bounds + np.arange(len(bounds)))[::_WORDS_PER_CALL].tolist(), len(text)]
+
+    splitter, tokenizer.pre_tokenizer = tokenizer.pre_tokenizer, None
+    packed = b"".join(_encode_strings(tokenizer, [text[start:end] for start, end in pairwise(cuts)]))
+    tokenizer.pre_tokenizer = splitter
+
+    ids = np.frombuffer(packed, ID_TYPE)
+    ends = np.flatnonzero(ids == tokenizer.token_to_id(chr(_SEPARATOR)))
+    return binary_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+
+def _byte_alphabet() -> np.ndarray:
+    """A byte's character in the vocabulary: itself if visible, or else the next free one from 256."""
+    visible = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+    return np.where(visible, np.arange(256), 255 + np.cumsum(~visible)).astype("<u2")

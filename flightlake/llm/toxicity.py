@@ -140,7 +140,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     spans. Rows are scored independently; columns of those two names are replaced.
     """
 
-    def start_task() -> Callable[[pa.Array], pa.Array]:
+    def prepare() -> Callable[[pa.Array], pa.Array]:
         read, crf = _word_reader(), model.expand()
 
         def score(texts: pa.Array) -> pa.Array:
@@ -152,7 +152,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
         return score
 
-    scored = map_slices(start_task, f"score double, spans {_SPANS}", utf8_bytes(text))
+    scored = map_slices(prepare, f"score double, spans {_SPANS}", utf8_bytes(text))
     return with_fields(docs, scored)
 
 
@@ -208,11 +208,11 @@ def _read_words(is_letter: np.ndarray, hasher: SubstringHasher, texts: pa.Array)
 
 
 def _map_words(compute: Callable[[_Words], pa.Array], result_type: str, text: Column | str) -> Column:
-    def start_task() -> Callable[[pa.Array], pa.Array]:
+    def prepare() -> Callable[[pa.Array], pa.Array]:
         read = _word_reader()
         return lambda texts: compute(read(texts))
 
-    return map_slices(start_task, result_type, utf8_bytes(text))
+    return map_slices(prepare, result_type, utf8_bytes(text))
 
 
 def _clues_and_family(words: _Words) -> pa.Array:
