@@ -1,29 +1,47 @@
-"""The staging table: the analysis columns of every zipped flight file, in Spark's catalog."""
+"""The staging table: the analysis columns of every zipped flight file, kept for sampling."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake import schemas
+from flightlake.session import run_together
 from flightlake.sources.archives import FLIGHTS_MEMBER, archive_lines
-from flightlake.sources.catalog import append_table, ensure_table
 from flightlake.sources.delimited import is_accepted, parse_flight_lines
+from flightlake.sources.store import TableStore
+from flightlake.sources.tables import STAGED_FLIGHTS
+
+STAGED_ARCHIVES = "staged_archives"
+
+_ARCHIVE_KEY = ["archive_id", "archive_name"]
 
 
 def stage_archives(
-    archives: DataFrame, table: str, location: str, appends: int = 1, member: str = FLIGHTS_MEMBER
+    archives: DataFrame, store: TableStore, appends: int = 1, member: str = FLIGHTS_MEMBER
 ) -> None:
-    """Append the archives' flights to a catalog table, which is created only if it is absent.
+    """Append the flights of the archives that the table, created if absent, has not had yet.
 
-    The archives are divided by id among ``appends`` separate writes. Only the analysis columns are
+    The archives are divided by id among ``appends`` commits. Each records its archives by id and
+    name, so neither a rerun nor a stop in between stages one twice. Only the analysis columns are
     checked, so junk in another field doesn't cost a flight.
     """
-    ensure_table(archives.sparkSession, table, schemas.STAGING, location)
-    for share in _divide_by_id(archives, appends):
+    if STAGED_FLIGHTS not in store.tables():
+        with store.commit() as commit:
+            commit.create(STAGED_FLIGHTS, schemas.STAGING)
+            commit.create(STAGED_ARCHIVES, schemas.project(schemas.FLIGHT_ARCHIVES, _ARCHIVE_KEY))
+    unseen = archives.join(store.read(STAGED_ARCHIVES), _ARCHIVE_KEY, "left_anti")
+    for share in _divide_by_id(unseen, appends):
         lines = archive_lines(share, member).where("problem IS NULL").select("line_text")
         flights = parse_flight_lines(lines, schemas.ANALYSIS_COLUMNS).where(is_accepted())
-        append_table(flights.select(*schemas.ANALYSIS_COLUMNS), table)
+        with store.commit() as commit:
+            run_together(
+                store.spark,
+                partial(commit.append, STAGED_FLIGHTS, flights),
+                partial(commit.append, STAGED_ARCHIVES, share),
+            )
 
 
 def _divide_by_id(archives: DataFrame, shares: int) -> list[DataFrame]:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.operators import dashboard
-from flightlake.sources.store import TableStore
+from flightlake.sources.exports import ExportFolder
 from flightlake.sources.tables import read_stored_star
 
 
 def dashboard_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Export the star schema as one wide, readable data set and return it as written."""
+    """Export the star schema as the wide, readable data set extract.parquet and return it."""
     extract = dashboard.wide_extract(read_stored_star(spark, data_dir))
-    return TableStore.for_job(spark, "dashboard_extract", target).publish("extract", extract)
+    return ExportFolder.for_job(spark, "dashboard_extract", target).publish("extract", extract)
 
 
 def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +22,9 @@ def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_measures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Refresh the table behind the dashboard's tiles: volume, punctuality and delay causes."""
+    """Refresh tiles.parquet, behind the dashboard's tiles: volume, punctuality and delay causes."""
     tiles = dashboard.tile_measures(read_stored_star(spark, data_dir))
-    return TableStore.for_job(spark, "dashboard_measures", target).publish("tiles", tiles)
+    return ExportFolder.for_job(spark, "dashboard_measures", target).publish("tiles", tiles)
 
 
 def recurring_holiday_delays(spark: SparkSession, data_dir: str) -> DataFrame:

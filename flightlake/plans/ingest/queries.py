@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake import schemas
 from flightlake.jobs.landing import FLIGHTS, account_for_lines, land_archives
 from flightlake.jobs.redelivery import DELIVERY_KEY, apply_deliveries, file_summary
 from flightlake.jobs.staging import stage_archives
 from flightlake.sources.archives import archive_lines
-from flightlake.sources.catalog import drop_table
 from flightlake.sources.delimited import count_verdicts, parse_flight_lines
-from flightlake.sources.scratch import materialize, scratch_folder
+from flightlake.sources.exports import ExportFolder
+from flightlake.sources.scratch import materialize
 from flightlake.sources.store import TableStore
-from flightlake.sources.tables import read_table
+from flightlake.sources.tables import STAGED_FLIGHTS, read_table
 
 
 def archive_landing(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Convert the zipped flight files into one Parquet data set and return its rows."""
-    store = TableStore.for_job(spark, "archive_landing", target)
-    land_archives(read_table(spark, data_dir, "flight_archives"), store)
-    return store.read(FLIGHTS)
+    """Convert the zipped flight files into the data set flights.parquet and return its rows."""
+    exports = ExportFolder.for_job(spark, "archive_landing", target)
+    land_archives(read_table(spark, data_dir, "flight_archives"), exports)
+    return exports.read(FLIGHTS, schemas.FLIGHTS)
 
 
 def archive_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,16 +35,13 @@ def archive_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.fillna(0)
 
 
-def staging_append(spark: SparkSession, data_dir: str, appends: int = 2) -> DataFrame:
-    """Append the analysis columns of the zipped files to a new staging table and return it."""
-    table = f"staging_flights_{uuid4().hex}"
-    archives = read_table(spark, data_dir, "flight_archives")
-    try:
-        stage_archives(archives, table, scratch_folder(spark, "staging_append"), appends)
-        return spark.table(table)
-    finally:
-        # The files stay and the returned frame has resolved them; only the name is given up.
-        drop_table(spark, table)
+def staging_append(
+    spark: SparkSession, data_dir: str, target: str | None = None, appends: int = 2
+) -> DataFrame:
+    """Append the analysis columns of the new zipped files to the staging table and return it."""
+    store = TableStore.for_job(spark, "staging_append", target)
+    stage_archives(read_table(spark, data_dir, "flight_archives"), store, appends)
+    return store.read(STAGED_FLIGHTS)
 
 
 def csv_reject_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -96,6 +96,21 @@ FLIGHT_LINES = _schema(
 
 FLIGHT_ARCHIVES = _schema(archive_id=_LONG, archive_name=_TEXT, zip_bytes=T.BinaryType())
 
+AIRCRAFT_LEGS = _schema(
+    leg_id=_LONG,
+    aircraft_id=_LONG,
+    op_unique_carrier=_TEXT,
+    origin=_TEXT,
+    dest=_TEXT,
+    crs_dep_utc=T.TimestampNTZType(),
+    crs_arr_utc=T.TimestampNTZType(),
+    dep_delay=_INT,
+    arr_delay=_INT,
+    cancelled=_INT,
+    diverted=_INT,
+    **dict.fromkeys(CAUSE_COLUMNS, _INT),
+)
+
 AIRLINES = _schema(code=_TEXT, description=_TEXT)
 
 AIRPORT_ZONES = _schema(iata=_TEXT, zone_name=_TEXT)

@@ -6,13 +6,24 @@ from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes in every new file, however long ago it was last changed.
+
+    By default Spark ignores a file that is a week older than the newest, such as a backfill that
+    was copied with its times kept.
+    """
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 class SharedPath:
     """A file or folder on the file system that its URI names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -33,6 +44,13 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def move_to(self, path: str) -> None:
+        """Rename the file or folder to a path on the same file system that is still free."""
+        target = self._path_class(path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise FileExistsError(f"{self.uri()} could not be moved to {path}")
+
     def remove_on_exit(self) -> None:
         """Delete the path when the application ends. Only for folders that it made itself."""
         self._fs.deleteOnExit(self._path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -23,6 +23,7 @@ from flightlake.schemas import project
 from flightlake.session import run_together
 from flightlake.sources.files import SharedPath
 from flightlake.sources.literals import literal_table
+from flightlake.sources.routing import write_routed
 from flightlake.sources.scratch import scratch_folder, write_parquet
 
 log = logging.getLogger(__name__)
@@ -82,9 +83,9 @@ class Commit:
         missing = [column for column in columns if column.name not in schema.names]
         self._define(table, StructType(schema.fields + missing), self._manifest.folders[table])
 
-    def replace(self, table: str, frame: DataFrame) -> None:
+    def replace(self, table: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``frame`` the table's whole content."""
-        self._define(table, frame.schema, [self._write(table, frame)])
+        self._define(table, frame.schema, [self._write(table, frame, partition_by)])
 
     def replace_all(self, frames: Mapping[str, DataFrame]) -> None:
         """Replace several tables that don't depend on each other, writing them side by side."""
@@ -103,31 +104,38 @@ class Commit:
         frame: DataFrame,
         destination: Column,
         tables: Mapping[str, Sequence[str]],
-        partition_by: Sequence[str] = (),
         append: bool = False,
     ) -> dict[str, DataFrame]:
         """Replace, or append to, several tables in one pass and return the rows each received.
 
-        ``destination`` names the table of each row, and ``tables`` the columns of each table.
-        Tables that are appended to cannot be partitioned.
+        ``destination`` and ``tables`` are those of ``write_routed``.
         """
-        folder = self._new_folder("routed")
-        rows = write_parquet(
-            frame.withColumn("destination", destination),
-            folder,
-            ["destination", *partition_by],
-            **{table: F.count_if(F.col("destination") == table) for table in tables},
-        )
+        written = write_routed(frame, destination, tables, self._new_folder("routed"))
         received = {}
-        for table, columns in tables.items():
-            schema = project(frame.schema, columns).toNullable()
-            written = [f"{folder}/destination={table}"] if rows[table] else []
+        for table, (folder, rows) in written.items():
+            schema = project(frame.schema, tables[table]).toNullable()
+            folders = [folder] if rows else []
             earlier = self._manifest.folders.get(table, []) if append else []
-            self._define(table, schema, earlier + written)
-            self.rows[table] = self.rows.get(table, 0) + rows[table]
-            received[table] = read_folders(self._spark, written, schema)
+            self._define(table, schema, earlier + folders)
+            self.rows[table] = self.rows.get(table, 0) + rows
+            received[table] = read_folders(self._spark, folders, schema)
         return received
 
+    def rewrite_parts(
+        self, table: str, part: Column, names: Sequence[int], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite some parts of a table that has a folder for each whole number that ``part`` gives.
+
+        ``change`` gets the rows of the named parts, and must return rows for each and no other.
+        """
+        schema, endings = self._manifest.schema(table), tuple(f"/part={name}" for name in names)
+        touched = [folder for folder in self._manifest.folders[table] if folder.endswith(endings)]
+        others = [folder for folder in self._manifest.folders[table] if folder not in touched]
+        folder = self._new_folder(table)
+        changed = change(read_folders(self._spark, touched, schema)).withColumn("part", part)
+        write_parquet(changed.hint("rebalance", "part"), folder, ["part"])
+        self._define(table, schema, others + [folder + ending for ending in endings])
+
     def forget_batches(self) -> None:
         """Clear the record of named commits, once the rows they added have been replaced."""
         self._manifest.batches.clear()
@@ -139,9 +147,9 @@ class Commit:
     def _new_folder(self, name: str) -> str:
         return f"{self._root}/data/{name}-{uuid4().hex}"
 
-    def _write(self, table: str, frame: DataFrame) -> str:
+    def _write(self, table: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = self._new_folder(table)
-        written = write_parquet(frame, folder, rows=F.count("*"))
+        written = write_parquet(frame, folder, partition_by, rows=F.count("*"))
         self.rows[table] = self.rows.get(table, 0) + written["rows"]
         return folder
 
@@ -181,7 +189,7 @@ class TableStore:
         return [path for path in present if not any(folder.startswith(path) for folder in used)]
 
     def batches(self) -> dict[str, dict[str, int]]:
-        """The named commits so far, each with the rows it wrote per table."""
+        """The named commits so far, each with the rows it wrote per table and its notes."""
         return self._latest().batches
 
     def stream_position(self) -> int:
@@ -190,19 +198,19 @@ class TableStore:
 
     @contextmanager
     def commit(
-        self, batch: str | None = None, stream_position: int | None = None
+        self, batch: str | None = None, stream_position: int | None = None, **notes: int
     ) -> Iterator[Commit]:
         """Publish the changes made in a ``with`` block, unless the block raises.
 
-        ``batch`` and ``stream_position`` are recorded with the data, so that a restarted job can
-        tell what is already done.
+        ``batch``, its ``notes`` and ``stream_position`` are recorded with the data, so that a
+        restarted job can tell what is already done.
         """
         manifest = self._latest()
         commit = Commit(self.spark, self.root, manifest)
         yield commit
         manifest.version += 1
         if batch is not None:
-            manifest.batches[batch] = commit.rows
+            manifest.batches[batch] = commit.rows | notes
         if stream_position is not None:
             manifest.stream_position = stream_position
         self._manifest_file(manifest.version).create_text(json.dumps(asdict(manifest)))

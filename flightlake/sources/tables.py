@@ -9,10 +9,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlake import schemas
-from flightlake.sources.files import SharedPath
-from flightlake.sources.lookups import major_airport_zones
+from flightlake.sources.files import SharedPath, file_stream
+from flightlake.sources.lookups import MAJOR_AIRPORT_ZONES, major_airport_zones
 from flightlake.sources.store import TableStore, read_folders
 
 log = logging.getLogger(__name__)
@@ -21,6 +22,7 @@ INPUT_TABLES = {
     "flights": schemas.FLIGHTS,
     "flight_lines": schemas.FLIGHT_LINES,
     "flight_archives": schemas.FLIGHT_ARCHIVES,
+    "aircraft_legs": schemas.AIRCRAFT_LEGS,
     "airlines": schemas.AIRLINES,
     "airport_zones": schemas.AIRPORT_ZONES,
     "stored_facts": schemas.FACT_FLIGHTS,
@@ -37,9 +39,20 @@ STORED_STAR = {
     "fact_flights": "stored_facts",
 }
 
+# The tables in which a store keeps the staged flights and their derived features.
+STAGED_FLIGHTS = "staged_flights"
+ANALYSIS = "analysis"
+
 _NAME_IN_STORE = {stored: name for name, stored in STORED_STAR.items()}
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether the folder or store holds the table."""
+    if _plain_path(spark, data_dir, table):
+        return True
+    return _NAME_IN_STORE.get(table, table) in TableStore(spark, data_dir).tables()
+
+
 def table_paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
     """The Parquet files or folders that make up an input table."""
     if path := _plain_path(spark, data_dir, table):
@@ -66,13 +79,34 @@ def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flights")
 
 
+def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open the analysis columns of the flights or, where there are none, of the staging table."""
+    if has_table(spark, data_dir, "flights") or not has_table(spark, data_dir, STAGED_FLIGHTS):
+        return read_flights(spark, data_dir).select(*schemas.ANALYSIS_COLUMNS)
+    return read_as_stored(spark, data_dir, STAGED_FLIGHTS)
+
+
+def read_kept_analysis(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """Open the analysis table, unless there is none or there are flights, which may be newer."""
+    if has_table(spark, data_dir, "flights") or not has_table(spark, data_dir, ANALYSIS):
+        return None
+    return read_as_stored(spark, data_dir, ANALYSIS)
+
+
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open the airports' time zones, or the built-in ones if there is no such table."""
-    try:
+    """Open the airports' time zones.
+
+    Without such a table the built-in ones are used, and a warning counts the flights they miss.
+    """
+    if has_table(spark, data_dir, "airport_zones"):
         return read_table(spark, data_dir, "airport_zones")
-    except FileNotFoundError:
-        log.warning("%s has no airport_zones; only major airports will have a time zone", data_dir)
-        return major_airport_zones(spark)
+    log.warning("%s has no airport_zones; only major airports will have a time zone", data_dir)
+    if has_table(spark, data_dir, "flights"):
+        known = [iata for airports in MAJOR_AIRPORT_ZONES.values() for iata in airports]
+        covered = F.count_if(F.col("origin").isin(known) & F.col("dest").isin(known))
+        counts = read_flights(spark, data_dir).agg(F.count("*") - covered, F.count("*")).first()
+        log.warning("%d of %d flights lack a zone, and so have no UTC times or duration", *counts)
+    return major_airport_zones(spark)
 
 
 def read_stored_star(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
@@ -92,7 +126,7 @@ def stream_table(
         # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(INPUT_TABLES[table])
+    reader = file_stream(spark).schema(INPUT_TABLES[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 

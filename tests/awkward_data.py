@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from random import Random
 
 from flightlake import schemas
-from tests.builders import HEADER, csv_line, csv_text, flight, hhmm, zip_bytes
+from tests.builders import HEADER, aircraft_leg, csv_line, csv_text, flight, hhmm, zip_bytes
 
 # Clock changes, holidays and their observed days, year ends, a leap day and a 54-week year.
 _DAYS = [
@@ -55,6 +55,7 @@ def awkward_tables() -> dict[str, list]:
         ],
         "airport_zones": [(iata, zone) for iata, (*_, zone) in _AIRPORTS.items() if zone],
         **_stored_star(random),
+        "aircraft_legs": [_random_leg(random, leg_id) for leg_id in range(600)],
     }
 
 
@@ -107,6 +108,22 @@ def _random_flight(random: Random) -> dict:
     return row
 
 
+def _random_leg(random: Random, leg_id: int) -> dict:
+    leg = aircraft_leg(
+        leg_id,
+        random.randrange(0, 2000) * 7.5,
+        *random.choices(["AAA", "aaa"], [3, 1], k=2),
+        aircraft_id=random.choice([None, 1, 2, 3, 4]),
+        op_unique_carrier=random.choice(_CARRIERS[:5]),
+        dep_delay=random.choice(_DELAYS),
+        arr_delay=random.choice(_DELAYS),
+        cancelled=random.choices([0, 1], [9, 1])[0],
+        diverted=random.choices([0, 1], [9, 1])[0],
+        late_aircraft_delay=random.choice([None, 0, 20]),
+    )
+    return leg | {time: None for time in ("crs_dep_utc", "crs_arr_utc") if random.random() < 0.05}
+
+
 def _deliveries(lines: list[str]) -> list[tuple]:
     """Files that come once, three times, and again with nothing but a header."""
     first = datetime(2021, 3, 14, 2, 30)
@@ -154,6 +171,17 @@ def _stored_star(random: Random) -> dict[str, list]:
         )
         for flight_id in random.sample(range(-200, 900), 500)
     ]
+    # Batches loaded again: twice whole, too short, with a gap, and as a long run of one fact.
+    batch = [fact[1:] for fact in facts[:7]]
+    for first_id, rows in {
+        -4099: batch,
+        4093: batch * 2,
+        5000: batch[:4],
+        5005: batch[4:],
+        8190: batch[:1] * 12,
+        9000: batch[1:2] * 9,
+    }.items():
+        facts += [(flight_id, *row) for flight_id, row in enumerate(rows, start=first_id)]
     return {
         "stored_facts": facts,
         "stored_airlines": [

@@ -6,7 +6,7 @@ import csv
 import io
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -54,6 +54,14 @@ def flight(on: date | None = None, **changes: object) -> dict:
     return _PUNCTUAL_FLIGHT | day | changes
 
 
+def aircraft_leg(leg_id: int, minute: float, origin: str, dest: str, **changes: object) -> dict:
+    """A punctual one-hour leg of aircraft 1, scheduled that many minutes into a night of March."""
+    leaves = datetime(2021, 3, 14) + timedelta(minutes=minute)
+    values = (leg_id, 1, "K1", origin, dest, leaves, leaves + timedelta(hours=1), 0, 0, 0, 0)
+    names = schemas.AIRCRAFT_LEGS.names
+    return dict.fromkeys(names) | dict(zip(names, values, strict=False)) | changes
+
+
 def flights_frame(spark: SparkSession, flights: Iterable[Mapping]) -> DataFrame:
     return literal_table(spark, (tuple(row.values()) for row in flights), schemas.FLIGHTS)
 

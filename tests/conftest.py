@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from flightlake.session import build_session
+from flightlake.sources.exports import ExportFolder
 from flightlake.sources.store import TableStore
 from flightlake.sources.tables import INPUT_TABLES
 from tests.awkward_data import awkward_tables
@@ -29,14 +30,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def data_folder(name):
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(root, name))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +59,8 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, tmp_path / "store")
+
+
+@pytest.fixture
+def exports(spark, tmp_path):
+    return ExportFolder(spark, tmp_path / "exports")

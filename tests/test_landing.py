@@ -89,30 +89,73 @@ def test_any_text_survives_a_csv_round_trip(spark, texts):
 
 
 def test_a_line_with_endless_fields_is_rejected_not_fatal(spark):
-    lines = ["," * 50_000, csv_line(flight(origin_city_name="x" * 50_000))]
-    verdicts = rows_of(parse_flight_lines(lines_frame(spark, lines)), "line_no", "verdict")
-    assert verdicts == [(0, "wrong_field_count"), (1, "accepted")]
+    cases = {
+        "," * 50_000: "wrong_field_count",
+        'a"b' + "," * 50_000 + '"': "wrong_field_count",
+        '"a"b' + "," * 50_000: "wrong_field_count",
+        "YEAR" + "," * 50_000: "skipped",
+        csv_line(flight(origin_city_name="x" * 50_000)): "accepted",
+        csv_line(flight(origin_city_name=',"' * 30_000)): "accepted",
+    }
+    parsed = parse_flight_lines(lines_frame(spark, cases), keep_skipped=True)
+    assert rows_of(parsed, "line_no", "verdict") == list(enumerate(cases.values()))
 
 
-def test_csv_files_land_once_and_rejects_keep_their_reason(store, tmp_path):
+def test_csv_files_land_once_and_rejects_keep_their_reason(spark, exports, tmp_path):
     source = tmp_path / "incoming"
     (source / "later").mkdir(parents=True)
     lines = awkward_lines([flight(year=2020), flight(op_unique_carrier="NA")])
     (source / "a.csv").write_bytes(csv_text([], *lines).encode("utf-8-sig"))
     (source / "later" / "b.csv").write_bytes(csv_text([], *lines, newline="\r\n").encode())
 
-    for _ in range(2):
-        written = landing.land_csv_files(source, store)
-
     flights = accepted_rows(lines * 2)
-    verdicts = [(line, judge_line(line)[0]) for line in lines * 2]
-    rejects = [pair for pair in verdicts if pair[1] not in ("accepted", "skipped")]
-    assert store.read("flights").schema == schemas.FLIGHTS
-    assert_same_rows(store.read("flights").collect(), flights)
-    assert_same_rows(rows_of(store.read("rejected_lines"), "line_text", "reason"), rejects)
+    verdicts = [(line, judge_line(line)[0]) for line in lines]
+    rejects = [
+        (f"file:{source / name}", *pair)
+        for name in ("a.csv", "later/b.csv")
+        for pair in verdicts
+        if pair[1] not in ("accepted", "skipped")
+    ]
+    for _ in range(2):
+        written = landing.land_csv_files(source, exports)
+
+    assert exports.read("flights", schemas.FLIGHTS).schema == schemas.FLIGHTS
+    plain = spark.read.parquet(f"{exports.root}/flights.parquet")
+    assert set(plain.schema) == set(schemas.FLIGHTS)
+    assert_same_rows(rows_of(plain, *schemas.FLIGHTS.names), flights)
+    quarantine = exports.read("rejected_lines")
+    assert_same_rows(rows_of(quarantine, "file_name", "line_text", "reason"), rejects)
     assert written == {"flights": len(flights), "rejected_lines": len(rejects)}
 
 
+def test_each_file_is_read_by_its_own_header(exports, tmp_path):
+    source, columns = tmp_path / "incoming", ["year", "origin", "dep_delay", "arr_delay"]
+    source.mkdir()
+    files = {
+        "a b+é.csv": '\ufeffYEAR,ORIGIN,DEP_DELAY,ARR_DELAY\r\n2019,"A,""",20,5\r\n2019,A,20\r\n',
+        "b.csv": '"x,y",Arr_Delay,"dep_delay",origin,year\n?,5.00,20,NA,2020\n,,,,\n?,5,20,B,2020,\n'
+        '"x,y",Arr_Delay,"dep_delay",origin,year\n?,late,20,B,2020\n',
+        "c.csv": "YEAR,ORIGIN,DEP_DELAY\n2021,C,20\n",
+        "empty.csv": "",
+    }
+    for name, text in files.items():
+        (source / name).write_bytes(text.encode())
+
+    written = landing.land_by_header(source, exports, columns)
+    assert written == {"flights": 3, "rejected_lines": 3, "refused_files": 1}
+    landed = [("a b+é.csv", 2019, 'A,"', 20, 5), ("b.csv", *[None] * 4), ("b.csv", 2020, "NA", 20, 5)]
+    assert rows_of(exports.read("flights"), "file_name", *columns) == landed
+    assert rows_of(exports.read("refused_files")) == [("c.csv", ["arr_delay"])]
+    assert rows_of(exports.read("rejected_lines"), "file_name", "reason") == [
+        ("a b+é.csv", "wrong_field_count"),
+        ("b.csv", "bad_number"),
+        ("b.csv", "wrong_field_count"),
+    ]
+
+    assert landing.land_by_header(source / "c.csv", exports, columns)["flights"] == 0
+    assert rows_of(exports.read("flights"), "file_name", *columns) == landed
+
+
 def test_headed_files_are_read_by_column_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text('Seats,Unused,Code\n558.00,x,NA\nmany,y,"a,""b"""\n,z,\n')
     table = scan_csv(spark, tmp_path, StructType.fromDDL("code string, seats int"))
@@ -136,14 +179,15 @@ def test_archive_queries_match_plain_unzipping(spark, request, folder):
     assert_same_rows(queries.archive_intake_report(spark, data_dir).collect(), report)
 
 
-def test_an_archive_with_a_bad_checksum_gives_no_rows_at_all(spark, store):
+def test_an_archive_with_a_bad_checksum_gives_no_rows_at_all(spark, exports):
     intact = zip_bytes({"flights.csv": csv_text([flight()], "cut,off")}, zipfile.ZIP_STORED)
     archives = archives_frame(spark, intact, intact.replace(b"cut,off", b"cut,of!"), zip_bytes({}))
-    landing.land_archives(archives, store)
-    assert store.read("flights").count() == 1
-    [reject] = rows_of(store.read("rejected_lines"))
+    for _ in range(2):
+        landing.land_archives(archives, exports)
+    assert [row.asDict() for row in exports.read("flights").collect()] == [flight()]
+    [reject] = rows_of(exports.read("rejected_lines"))
     assert reject == (0, "0.zip", 3, "cut,off", "wrong_field_count")
-    assert rows_of(store.read("unusable_archives"), "archive_id", "reason") == [
+    assert rows_of(exports.read("unusable_archives"), "archive_id", "reason") == [
         (1, "damaged_archive"),
         (2, "missing_member"),
     ]
@@ -156,21 +200,29 @@ def test_a_large_member_is_spread_over_tasks_with_its_lines_whole(spark):
     assert rows_of(found, "line_no", "line_text") == list(enumerate([*lines, "�"], start=1))
 
 
-def test_archives_are_streamed_from_files(spark, store, tmp_path):
+def test_archives_are_streamed_from_files(spark, exports, tmp_path):
     source = tmp_path / "up loads"
     source.mkdir()
     (source / "a b%.ZIP").write_bytes(zip_bytes({"own.csv": csv_text([flight()] * 3)}))
     (source / "broken.zip").write_bytes(b"PK")
     (source / "notes.txt").write_text("not an archive")
-    written = landing.land_archives(list_archives(spark, source), store, member="own.csv")
+    written = landing.land_archives(list_archives(spark, source), exports, member="own.csv")
     assert written == {"flights": 3, "rejected_lines": 0, "unusable_archives": 1}
 
 
-def test_staging_again_keeps_the_earlier_rows(spark, tmp_path):
-    archives = archives_frame(spark, zip_bytes({"flights.csv": csv_text([flight(nas_delay="?")])}))
-    for expected in (1, 2):
-        stage_archives(archives, "staged_twice", tmp_path, appends=3)
-        assert spark.table("staged_twice").count() == expected
+def test_staging_again_keeps_the_earlier_rows_and_adds_only_new_archives(spark, store):
+    archive = zip_bytes({"flights.csv": csv_text([flight(nas_delay="?")])})
+    for uploads in (1, 3, 3):
+        stage_archives(archives_frame(spark, *[archive] * uploads), store, appends=3)
+        assert store.read("staged_flights").count() == uploads
+
+
+def test_the_reject_report_writes_each_rejected_line(spark, store, awkward_dir):
+    queries.csv_reject_report(spark, awkward_dir, store.root)
+    lines = pq.read_table(f"{awkward_dir}/flight_lines.parquet").drop(["line_id"]).to_pylist()
+    judged = [(*line.values(), judge_line(line["line_text"])[0]) for line in lines]
+    rejects = [row for row in judged if row[-1] not in ("accepted", "skipped")]
+    assert_same_rows(store.read("rejected_lines").collect(), rejects)
 
 
 @pytest.mark.parametrize("order", [["old", "new"], ["new", "old", "new"]])

@@ -51,15 +51,29 @@ def test_tables_are_created_once_and_can_be_widened(spark, store):
     assert store.batches() == {"first": {"t": 1}, "second": {"t": 1}}
 
 
-def test_routing_keeps_column_order_null_partitions_and_empty_tables(spark, store):
+def test_routing_keeps_column_order_null_partitions_and_empty_tables(spark, store, exports):
     rows = spark.sql("VALUES (2020, 'a'), (NULL, 'b'), (-1, 'c') AS t(year, name)")
     tables = {"most": ["year", "name"], "last": ["name"], "none": ["year"]}
+    destination = F.expr("if(name = 'c', 'last', 'most')")
+    expected = [[(None, "b"), (2020, "a")], [("c",)], []]
     with store.commit() as commit:
-        commit.route(rows, F.expr("if(name = 'c', 'last', 'most')"), tables, ["year"])
+        commit.route(rows, destination, tables)
     assert commit.rows == {"most": 2, "last": 1, "none": 0}
-    assert [rows_of(store.read(t)) for t in tables] == [[(None, "b"), (2020, "a")], [("c",)], []]
+    assert [rows_of(store.read(table)) for table in tables] == expected
     assert store.unused_folders() == []
 
+    assert exports.route(rows, destination, tables, ["year"]) == commit.rows
+    assert [rows_of(exports.read(table), *tables[table]) for table in tables] == expected
+    assert all(sorted(exports.read(table).columns) == sorted(tables[table]) for table in tables)
+
+
+def test_a_failed_export_changes_nothing_and_a_replaced_one_is_kept(spark, exports):
+    exports.publish("t", spark.range(2))
+    with pytest.raises(Exception, match="made-up failure"):
+        exports.publish("t", spark.range(1).selectExpr("int(raise_error('made-up failure'))"))
+    assert rows_of(exports.publish("t", exports.read("t").where("id = 1"))) == [(1,)]
+    assert spark.read.parquet(f"{exports.root}/_replaced/t-*").count() == 2
+
 
 def test_an_unknown_table_is_named_in_the_error(store):
     with pytest.raises(KeyError, match="absent"):
