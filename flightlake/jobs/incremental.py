@@ -4,62 +4,87 @@ from __future__ import annotations
 
 import logging
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from flightlake import schemas
 from flightlake.functions.calendar import is_real_date
+from flightlake.jobs.landing import FLIGHTS
 from flightlake.jobs.warehouse import UNDATED_FLIGHTS
 from flightlake.operators.dimensions import (
     AIRLINE,
     AIRPORT,
     DATE,
     DIMENSIONS,
+    HOLIDAY,
     Dimension,
     airport_members,
     date_members,
     new_rows,
     smallest_ids,
+    take_census,
     unknown_member,
 )
-from flightlake.operators.facts import build_facts
-from flightlake.operators.keys import greatest_id
+from flightlake.operators.facts import build_facts, enrich_facts
+from flightlake.operators.keys import fingerprint, greatest_id
 from flightlake.operators.selection import undated
-from flightlake.schemas import FLIGHTS
 from flightlake.session import run_together
 from flightlake.sources.store import Commit, TableStore
 
 log = logging.getLogger(__name__)
 
 
-def append_flights(flights: DataFrame, store: TableStore) -> range:
-    """Add one fact per flight with a real date, and return the flight ids that were given out.
+class Appended(NamedTuple):
+    """The flight ids of an extract's facts, and whether they were added now rather than earlier."""
 
-    Stored keys never change: unseen carriers, airports and dates get the next free ids. An extract
-    is recognised by its content, so loading it again adds nothing.
+    ids: range
+    added: bool
+
+
+def append_flights(flights: DataFrame, store: TableStore) -> Appended:
+    """Add one fact per flight with a real date.
+
+    Stored keys never change: unseen carriers, airports and dates get the next free ids. In an
+    enriched warehouse the new facts are enriched too, and a store that keeps its flights gets
+    these as well. An extract is recognised by its content, so loading it again adds nothing.
     """
-    spark = store.spark
-    batch, last_id = run_together(
+    spark, stored_facts = store.spark, store.read("fact_flights")
+    content, last_id = run_together(
         spark,
-        partial(_fingerprint, flights),
-        partial(greatest_id, store.read("fact_flights"), "flight_id"),
+        partial(fingerprint, flights.to(schemas.FLIGHTS)),
+        partial(greatest_id, stored_facts, "flight_id"),
     )
+    batch = f"extract of {content}"
     if batch in store.batches():
         log.info("%s is already loaded", batch)
-        return range(last_id + 1, last_id + 1)
+        return Appended(_ids_of(store, batch), added=False)
 
     usable = flights.where(is_real_date())
+    census = take_census(usable)
     carriers = usable.selectExpr("op_unique_carrier AS code").dropna().distinct()
-    with store.commit(batch=batch) as commit:
+    copies = {UNDATED_FLIGHTS: undated(flights)}
+    if FLIGHTS in store.tables():
+        copies[FLIGHTS] = usable
+    with store.commit(batch=batch, first_id=last_id + 1) as commit:
         run_together(
             spark,
             partial(_extend, commit, AIRLINE, carriers),
-            partial(_extend, commit, AIRPORT, airport_members(usable)),
-            partial(_extend, commit, DATE, date_members(usable)),
-            partial(commit.append, UNDATED_FLIGHTS, undated(flights)),
+            partial(_extend, commit, AIRPORT, airport_members(census)),
+            partial(_extend, commit, DATE, date_members(census)),
+            *(partial(commit.append, *copy) for copy in copies.items()),
         )
         lookups = {d.table: smallest_ids(d, commit.read(d.table)) for d in DIMENSIONS}
-        commit.append("fact_flights", build_facts(usable, lookups, after=last_id))
-    return range(last_id + 1, last_id + 1 + commit.rows["fact_flights"])
+        facts = build_facts(usable, lookups, census, after=last_id)
+        if HOLIDAY.key in stored_facts.columns:
+            facts = enrich_facts(facts, commit.read(DATE.table), commit.read(HOLIDAY.table))
+        commit.append("fact_flights", facts)
+    return Appended(_ids_of(store, batch), added=True)
+
+
+def _ids_of(store: TableStore, batch: str) -> range:
+    record = store.batches()[batch]
+    return range(record["first_id"], record["first_id"] + record["fact_flights"])
 
 
 def _extend(commit: Commit, dimension: Dimension, members: DataFrame) -> None:
@@ -69,11 +94,3 @@ def _extend(commit: Commit, dimension: Dimension, members: DataFrame) -> None:
         unknown = unknown_member(stored.sparkSession, dimension)
         additions = additions.unionByName(unknown.join(stored, dimension.key, "left_anti"))
     commit.append(dimension.table, additions)
-
-
-def _fingerprint(flights: DataFrame) -> str:
-    """A name for the extract's rows that doesn't depend on their order or their files."""
-    values = ", ".join(f"{name} IS NULL, {name}" for name in FLIGHTS.names)
-    checksum = f"sum(CAST(xxhash64({values}) AS decimal(28)))"
-    rows, total = flights.selectExpr("count(*)", checksum).collect()[0]
-    return f"extract of {rows} rows with checksum {total}"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +19,14 @@ from flightlake.operators.dimensions import (
     merge_airport_names,
 )
 from flightlake.operators.facts import enrich_facts, repoint_facts
+from flightlake.operators.replays import replayed_ids
+from flightlake.session import run_together
 from flightlake.sources.lookups import RECURRING_HOLIDAYS, recurring_holidays
 from flightlake.sources.scratch import materialize
 from flightlake.sources.store import TableStore
 
 ID_MAP = "removed_ids"
+REPLAYED_FACTS = "replayed_facts"
 
 
 def enrich_warehouse(
@@ -68,3 +71,16 @@ def collapse_duplicate_members(store: TableStore) -> DataFrame:
         }
         commit.replace_all({**survivors, "fact_flights": facts.drop("repointed")})
     return facts
+
+
+def remove_replayed_facts(store: TableStore, length: int = 5) -> dict[str, int]:
+    """Move to a quarantine every run of ``length`` or more facts that repeats an earlier run."""
+    facts = store.read("fact_flights")
+    replayed = materialize(replayed_ids(facts, length=length))
+    with store.commit() as commit:
+        run_together(
+            store.spark,
+            partial(commit.replace, "fact_flights", facts.join(replayed, "flight_id", "left_anti")),
+            partial(commit.append, REPLAYED_FACTS, facts.join(replayed, "flight_id", "left_semi")),
+        )
+    return commit.rows

@@ -4,27 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from flightlake.operators.cleaning import remedied_flights, removed_flights
+from flightlake.operators.cleaning import with_remedies
 from flightlake.operators.exploration import analysis_features
 from flightlake.operators.features import AirportZones
 from flightlake.operators.profiling import column_profile
 from flightlake.operators.selection import STUDY_YEARS
 from flightlake.schemas import ANALYSIS_COLUMNS
+from flightlake.sources.literals import literal_table
 from flightlake.sources.store import TableStore
+from flightlake.sources.tables import ANALYSIS
 
 CLEAN_FLIGHTS = "clean_flights"
 REMOVED_FLIGHTS = "removed_flights"
-ANALYSIS = "analysis"
 CLEANING_REPORT = "cleaning_report"
 
 
 def write_clean_flights(flights: DataFrame, store: TableStore) -> dict[str, int]:
-    """Split the flights into clean and removed ones, and return both counts."""
-    tables = {CLEAN_FLIGHTS: remedied_flights(flights), REMOVED_FLIGHTS: removed_flights(flights)}
+    """Split the flights into clean and removed ones in one scan, and return both counts."""
+    destination = F.when(F.isnull("offending_columns"), CLEAN_FLIGHTS).otherwise(REMOVED_FLIGHTS)
+    judged = with_remedies(flights)
+    tables = {CLEAN_FLIGHTS: flights.columns, REMOVED_FLIGHTS: judged.columns}
     with store.commit() as commit:
-        commit.replace_all(tables)
+        commit.route(judged, destination, tables)
     return commit.rows
 
 
@@ -34,14 +38,20 @@ def write_analysis_table(
     store: TableStore,
     years: Iterable[int] = STUDY_YEARS,
 ) -> dict[str, int]:
-    """Keep the analysis table for later reports, with row and null counts before and after."""
-
-    def profile(stage: str, rows: DataFrame) -> DataFrame:
-        counts = column_profile(rows.select(*ANALYSIS_COLUMNS))
-        return counts.selectExpr(f"'{stage}' AS stage", "column_name", "row_count", "null_count")
-
+    """Keep the analysis table, by year, for later reports.
+
+    ``cleaning_report`` has the row and null counts before and after. Those after include the two
+    zones and the duration, which shows how many flights the reports on duration leave out.
+    """
+    counted = (*ANALYSIS_COLUMNS, "origin_tz", "dest_tz", "elapsed_minutes")
+    nulls = (F.count_if(F.isnull(name)).alias(name) for name in counted)
+    written = Observation()
+    analysis = analysis_features(flights, zones, years).observe(written, *nulls)
+    before = column_profile(flights.select(*ANALYSIS_COLUMNS)).selectExpr(
+        "'before' AS stage", "column_name", "row_count", "null_count"
+    )
     with store.commit() as commit:
-        commit.replace(ANALYSIS, analysis_features(flights, zones, years))
-        report = profile("before", flights).union(profile("after", commit.read(ANALYSIS)))
-        commit.replace(CLEANING_REPORT, report)
+        commit.replace(ANALYSIS, analysis, partition_by=["year"])
+        after = [("after", name, commit.rows[ANALYSIS], count) for name, count in written.get.items()]
+        commit.replace(CLEANING_REPORT, before.union(literal_table(store.spark, after, before.schema)))
     return commit.rows

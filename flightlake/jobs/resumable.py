@@ -5,24 +5,24 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake import schemas
-from flightlake.functions.calendar import date_from_parts
 from flightlake.jobs.warehouse import UNDATED_FLIGHTS, read_dimensions
-from flightlake.operators.dimensions import build_dimensions, date_members
+from flightlake.operators.dimensions import build_dimensions, take_census
 from flightlake.operators.facts import build_facts
-from flightlake.operators.selection import undated
+from flightlake.operators.keys import fingerprint
+from flightlake.operators.selection import dated, undated
+from flightlake.session import run_together
 from flightlake.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
 LOAD_PLAN = "load_plan"
 
-_DIMENSIONS_BATCH = "dimensions"
-
 
 class LoadStopped(Exception):
     """The load was asked to stop. Its finished batches stay, and a restart does the rest."""
@@ -40,43 +40,51 @@ def load_in_batches(
     A batch's facts and its record, with the row count, are one commit. The date ranges are fixed
     by the first run, and ids continue from the recorded counts, so the result is the same wherever
     the load stops. ``should_stop`` is asked with the batch number, from 1, once a batch is written
-    and before it is committed; if it agrees, that batch is abandoned.
+    and before it is committed; if it agrees, that batch is abandoned. A load can only be finished
+    with the rows that it began with.
     """
-    if _DIMENSIONS_BATCH not in store.batches():
-        _begin(flights, airlines, store, batches)
-    dimensions = read_dimensions(store)
-    finished = store.batches()
+    contents = run_together(store.spark, partial(fingerprint, flights), partial(fingerprint, airlines))
+    beginning = "dimensions of flights of {} and airlines of {}".format(*contents)
+    if beginning not in store.batches():
+        _begin(flights, airlines, store, batches, beginning)
+    dimensions, plan, finished = read_dimensions(store), store.read(LOAD_PLAN), store.batches()
+    ranges = plan.groupBy("batch").agg(F.min("flight_date"), F.max("flight_date"))
     loaded = 0
-    for number, first, last in sorted(store.read(LOAD_PLAN).collect()):
+    for number, first, last in sorted(ranges.collect()):
         name = f"facts {first} to {last}"
         if name in finished:
             log.info("skipping %s, which is already loaded", name)
             loaded += finished[name]["fact_flights"]
             continue
         with store.commit(batch=name) as commit:
-            facts = build_facts(_between(flights, first, last), dimensions, after=loaded)
-            commit.append("fact_flights", facts)
+            share, census = _between(flights, first, last), _between(plan, first, last)
+            commit.append("fact_flights", build_facts(share, dimensions, census, after=loaded))
             if should_stop and should_stop(number):
                 raise LoadStopped(f"stopped inside batch {number} ({name})")
         loaded += commit.rows["fact_flights"]
 
 
-def _begin(flights: DataFrame, airlines: DataFrame, store: TableStore, batches: int) -> None:
+def _begin(
+    flights: DataFrame, airlines: DataFrame, store: TableStore, batches: int, name: str
+) -> None:
+    if LOAD_PLAN in store.tables():
+        raise ValueError(f"the load in {store.root} began with other flights or airlines")
     if store.tables():
         raise ValueError(f"{store.root} holds tables that a batched load did not start")
-    plan = (
-        date_members(flights)
-        .withColumn("batch", F.ntile(batches).over(Window.orderBy("full_date")))
-        .groupBy("batch")
-        .agg(F.expr("min(full_date) AS first_date"), F.expr("max(full_date) AS last_date"))
-    )
-    tables = {**build_dimensions(flights, airlines), UNDATED_FLIGHTS: undated(flights)}
-    with store.commit(batch=_DIMENSIONS_BATCH) as commit:
+    census = take_census(flights)
+    batch = F.ntile(batches).over(Window.orderBy("flight_date")).alias("batch")
+    plan = dated(census).select(*schemas.DATE_COLUMNS, "flight_date", "count", batch)
+    tables = {**build_dimensions(census, airlines), UNDATED_FLIGHTS: undated(flights)}
+    with store.commit(batch=name) as commit:
         commit.replace_all({**tables, LOAD_PLAN: plan})
         commit.create("fact_flights", schemas.FACT_FLIGHTS)
 
 
-def _between(flights: DataFrame, first: date, last: date) -> DataFrame:
-    # The condition on the year alone is what lets the scan skip partitions and row groups.
-    in_years = F.col("year").between(first.year, last.year)
-    return flights.where(in_years & date_from_parts().between(first.isoformat(), last.isoformat()))
+def _between(rows: DataFrame, first: date, last: date) -> DataFrame:
+    """Plain comparisons of the stated date's parts, which let a scan skip files and row groups."""
+    for day, beyond in ((first, ">"), (last, "<")):
+        rows = rows.where(
+            f"""year {beyond} {day.year} OR year = {day.year} AND (month {beyond} {day.month}
+                OR month = {day.month} AND day_of_month {beyond}= {day.day})"""
+        )
+    return rows

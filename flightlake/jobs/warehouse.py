@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,12 +13,25 @@ from pyspark.sql import functions as F
 from flightlake import schemas
 from flightlake.functions.calendar import is_real_date
 from flightlake.jobs.checks import IntegrityError, require_no_orphans, require_sound_keys
-from flightlake.jobs.landing import write_parsed_lines
-from flightlake.operators.dimensions import DIMENSIONS, FACT_KEYS, UNKNOWN_ID, build_dimensions
+from flightlake.jobs.landing import FLIGHTS, flights_and_rejects
+from flightlake.operators.dimensions import (
+    DIMENSIONS,
+    FACT_KEYS,
+    UNKNOWN_ID,
+    build_dimensions,
+    take_census,
+)
 from flightlake.operators.facts import build_facts
 from flightlake.operators.selection import undated
 from flightlake.session import run_together
-from flightlake.sources.delimited import is_accepted, parse_flight_lines, read_lines, scan_csv
+from flightlake.sources.delimited import (
+    is_accepted,
+    parse_flight_lines,
+    read_headers,
+    read_lines,
+    scan_csv,
+)
+from flightlake.sources.layouts import FileLayouts
 from flightlake.sources.store import Commit, TableStore
 
 log = logging.getLogger(__name__)
@@ -35,37 +49,53 @@ class LoadReport:
 
 
 def load_csv_files(
-    flights_path: str, airlines_path: str, store: TableStore, allow_unknown: bool = True
+    flights_path: str,
+    airlines_path: str,
+    store: TableStore,
+    allow_unknown: bool = True,
+    by_header: bool = True,
 ) -> LoadReport:
     """Load headed flight and airline CSV files into the star schema, parsing the flights once.
 
+    Columns are found by the names in each file's header, and a file that lacks one fails the load.
+    Without ``by_header``, every line is taken to have the 31 standard fields in the standard order.
     Malformed lines and lines without a real date are quarantined. Keys and foreign keys are checked
     before anything is published; without ``allow_unknown``, an unmatched key also fails the load.
     """
     spark = store.spark
-    parsed = parse_flight_lines(read_lines(spark, flights_path))
+    lines = read_lines(spark, flights_path)
+    if by_header:
+        layouts = FileLayouts(read_headers(spark, flights_path))
+        if refused := layouts.refused().first():
+            raise ValueError(f"{refused.file_name} lacks {', '.join(refused.missing_columns)}")
+        parsed = layouts.parse(lines)
+    else:
+        parsed = parse_flight_lines(lines)
     lacks_date = is_accepted() & ~is_real_date().eqNullSafe(True)
     verdict = F.when(lacks_date, IMPOSSIBLE_DATE).otherwise(F.col("verdict"))
 
     create_warehouse(store)
     with store.commit() as commit:
-        flights = write_parsed_lines(commit, parsed.withColumn("verdict", verdict))
+        flights = commit.route(*flights_and_rejects(parsed.withColumn("verdict", verdict)))[FLIGHTS]
         airlines = scan_csv(spark, airlines_path, schemas.AIRLINES, multi_line=True)
-        commit.replace_all({"airlines": airlines, **build_dimensions(flights, airlines)})
-        unknown_keys = _replace_facts(commit, flights, allow_unknown)
+        unknown_keys = _replace_star(commit, flights, airlines, {"airlines": airlines}, allow_unknown)
         star = read_star(commit)
         run_together(spark, partial(require_sound_keys, star), partial(require_no_orphans, star))
+        _require_some_facts(commit, store)
     return LoadReport(commit.rows, unknown_keys)
 
 
 def load_typed_flights(
     flights: DataFrame, airlines: DataFrame, store: TableStore, allow_unknown: bool = True
 ) -> LoadReport:
-    """Load flights that are already typed, quarantining those without a real date."""
+    """Load flights that are already typed, quarantining those without a real date.
+
+    The flights are read for their census, for the quarantine and for the facts.
+    """
     with store.commit() as commit:
-        dimensions = build_dimensions(flights, airlines)
-        commit.replace_all({**dimensions, UNDATED_FLIGHTS: undated(flights)})
-        unknown_keys = _replace_facts(commit, flights, allow_unknown)
+        quarantine = {UNDATED_FLIGHTS: undated(flights)}
+        unknown_keys = _replace_star(commit, flights, airlines, quarantine, allow_unknown)
+        _require_some_facts(commit, store)
     return LoadReport(commit.rows, unknown_keys)
 
 
@@ -87,10 +117,27 @@ def read_dimensions(source: TableStore | Commit) -> dict[str, DataFrame]:
     return {dimension.table: source.read(dimension.table) for dimension in DIMENSIONS}
 
 
-def _replace_facts(commit: Commit, flights: DataFrame, allow_unknown: bool) -> dict[str, int]:
+def _require_some_facts(commit: Commit, store: TableStore) -> None:
+    if commit.rows["fact_flights"] or "fact_flights" not in store.tables():
+        return
+    if not store.read("fact_flights").isEmpty():
+        raise IntegrityError(f"no flight could be loaded, so the earlier facts stay: {commit.rows}")
+
+
+def _replace_star(
+    commit: Commit,
+    flights: DataFrame,
+    airlines: DataFrame,
+    side_tables: Mapping[str, DataFrame],
+    allow_unknown: bool,
+) -> dict[str, int]:
+    census, _ = run_together(
+        flights.sparkSession, partial(take_census, flights), partial(commit.replace_all, side_tables)
+    )
+    commit.replace_all(build_dimensions(census, airlines))
     unknown = Observation()
     counts = (F.expr(f"count_if({key} = {UNKNOWN_ID}) AS {key}") for key in FACT_KEYS)
-    facts = build_facts(flights, read_dimensions(commit))
+    facts = build_facts(flights, read_dimensions(commit), census)
     commit.replace("fact_flights", facts.observe(unknown, *counts))
     commit.forget_batches()
     log.info("facts that point at an Unknown row: %s", unknown.get)

@@ -20,15 +20,16 @@ def has_clock_out_of_range(clocks: Sequence[str] = CLOCK_COLUMNS) -> Column:
     return reduce(or_, map(is_out_of_range, clocks))
 
 
-def remedied_flights(flights: DataFrame) -> DataFrame:
-    """The flights whose clocks are all in range, with missing delay causes read as 0."""
-    return flights.where(~has_clock_out_of_range()).fillna(0, list(CAUSE_COLUMNS))
+def with_remedies(flights: DataFrame) -> DataFrame:
+    """Name each flight's ``offending_columns``, the clocks that are out of range.
 
-
-def removed_flights(flights: DataFrame) -> DataFrame:
-    """The flights that ``remedied_flights`` drops, unchanged, naming the ``offending_columns``."""
+    A flight with any is to be removed, and is left unchanged. In the others, the column is null
+    and missing delay causes become 0.
+    """
+    offends = has_clock_out_of_range()
     names = F.concat_ws(",", *(F.when(is_out_of_range(clock), clock) for clock in CLOCK_COLUMNS))
-    return flights.where(has_clock_out_of_range()).withColumn("offending_columns", names)
+    filled = {cause: F.coalesce(cause, F.when(~offends, 0)) for cause in CAUSE_COLUMNS}
+    return flights.withColumns({**filled, "offending_columns": F.when(offends, names)})
 
 
 def study_flights(flights: DataFrame, years: Iterable[int] = STUDY_YEARS) -> DataFrame:

@@ -12,6 +12,7 @@ from flightlake.functions.calendar import iso_weekday
 from flightlake.functions.text import city_name, trim_truncate
 from flightlake.operators.keys import greatest_id, number_members
 from flightlake.operators.selection import dated
+from flightlake.sources.scratch import materialize
 
 # The id of the row that facts point at when their own member is not known.
 UNKNOWN_ID = 0
@@ -61,6 +62,21 @@ def airline_members(airlines: DataFrame) -> DataFrame:
     return tidy_airlines(airlines).groupBy("code").agg(F.expr("min(description) AS description"))
 
 
+def take_census(flights: DataFrame) -> DataFrame:
+    """The ``count`` of flights per stated date, and per name of each airport, from one scan.
+
+    The small, saved result has the flights' own column names, and null where a column doesn't
+    apply. So it can stand in for them in ``date_members`` and ``airport_members``.
+    """
+    groups = [
+        list(schemas.DATE_COLUMNS),
+        ["origin_airport_id", "origin_city_name", "origin_state_nm"],
+        ["dest_airport_id", "dest_city_name", "dest_state_nm"],
+    ]
+    columns = (column for group in groups for column in group)
+    return materialize(flights.groupingSets(groups, *columns).count())
+
+
 def date_members(flights: DataFrame) -> DataFrame:
     """One row per real date with flights. The weekday is the calendar's, not the stated one."""
     return (
@@ -111,7 +127,7 @@ def build_dimension(dimension: Dimension, members: DataFrame) -> DataFrame:
 
 
 def build_dimensions(flights: DataFrame, airlines: DataFrame) -> dict[str, DataFrame]:
-    """The three dimensions of a full load, by table name."""
+    """The three dimensions of a full load, by table name, from the flights or their census."""
     return {
         AIRLINE.table: build_dimension(AIRLINE, airline_members(airlines)),
         AIRPORT.table: build_dimension(AIRPORT, airport_members(flights)),

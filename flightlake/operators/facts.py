@@ -16,12 +16,13 @@ from flightlake.operators.selection import dated
 
 
 def build_facts(
-    flights: DataFrame, dimensions: Mapping[str, DataFrame], after: int = 0
+    flights: DataFrame, dimensions: Mapping[str, DataFrame], census: DataFrame, after: int = 0
 ) -> DataFrame:
     """One fact per flight with a real date, with the ids that follow ``after``, in date order.
 
     Unmatched keys point at the Unknown row and missing measures become 0. No natural key may repeat
     in ``dimensions``. Pass them as written tables, so that Spark knows if it can broadcast them.
+    ``census`` is ``dimensions.take_census`` of the same flights.
     """
     airlines = dimensions[AIRLINE.table].selectExpr("code AS op_unique_carrier", "airline_id")
     dates = dimensions[DATE.table].selectExpr("full_date AS flight_date", "date_id")
@@ -45,7 +46,8 @@ def build_facts(
         .fillna(UNKNOWN_ID, list(FACT_KEYS))
         .fillna(0)
     )
-    return number_rows(facts, "flight_id", ["date_id"], after)
+    sizes = dated(census).join(dates, "flight_date").select("date_id", "count")
+    return number_rows(facts, "flight_id", sizes, after)
 
 
 def with_delay_grade(rows: DataFrame) -> DataFrame:

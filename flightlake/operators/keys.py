@@ -6,12 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from flightlake.functions.sql_text import identifier
-from flightlake.sources.scratch import materialize
+from flightlake.sources.scratch import materialize_and_measure
 
-# The low bits of monotonically_increasing_id count the rows of a partition.
-_ROW_IN_PARTITION = (1 << 33) - 1
+
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of the columns. Null flags keep (null, 5) apart from (5, null)."""
+    values = ", ".join(f"{column} IS NULL, {column}" for column in map(identifier, columns))
+    return F.expr(f"xxhash64({int(seed)}L, {values})")
+
+
+def fingerprint(table: DataFrame) -> str:
+    """A name for a table's rows that doesn't depend on their order or their files."""
+    checksum = F.sum(row_hash(table.columns).cast("decimal(28)"))
+    return "{} rows with checksum {}".format(*table.agg(F.count("*"), checksum).collect()[0])
 
 
 def greatest_id(table: DataFrame, key: str) -> int:
@@ -38,32 +48,57 @@ def number_members(members: DataFrame, key: str, order: str, after: int = 0) ->
     return members.select((place + after).alias(key), "*")
 
 
-def number_rows(rows: DataFrame, key: str, order: Sequence[str] = (), after: int = 0) -> DataFrame:
-    """Give a table of any size the ids that follow ``after``, without gaps.
+def number_rows(
+    rows: DataFrame, key: str, sizes: DataFrame, after: int = 0, cell_rows: int = 1_000_000
+) -> DataFrame:
+    """Give a table of any size the ids that follow ``after``, without gaps, in one shuffle.
 
-    Rows are ranked by ``order`` and then by every other column, so only identical rows tie and the
-    same rows always get the same ids. The sort is range-partitioned, with the source partition as
-    a last key so that even a huge run of identical rows is split. Each sorted partition then
-    starts where the ones before it end.
+    ``sizes`` has a column of ``rows`` that groups them, such as their date, and the exact ``count``
+    of each of its values. Ids rise with the group. A group of over ``cell_rows`` is divided into
+    cells by a hash of its rows, which takes one more scan to count. A cell starts where those before
+    it end and is numbered in the order of its values, so the same rows always get the same ids.
     """
-    ranking = [*order, *(column for column in rows.columns if column not in order)]
-    # Written out, so that counting and numbering see the same partitions even after a failure.
-    placed = materialize(
-        rows.withColumn("_source", F.spark_partition_id())
-        .orderBy(*ranking, "_source")
-        .drop("_source")
-        .selectExpr(
-            "*",
-            "spark_partition_id() AS _part",
-            f"monotonically_increasing_id() & {_ROW_IN_PARTITION} AS _row",
-        )
+    group, columns = sizes.columns[0], rows.columns
+    cell = [group, "_cell"]
+    groups, measured = materialize_and_measure(
+        sizes.select(
+            group,
+            F.ceil(F.col("count") / cell_rows).alias("_cells"),
+            (_sum_before(Window.orderBy(group)) + after).alias("_before"),
+        ),
+        divided=F.count_if(F.col("_cells") > 1),
     )
-    starts = (
-        placed.groupBy("_part")
+    placed = rows.join(groups, group).withColumn("_cell", F.pmod(row_hash(columns), "_cells"))
+    in_cell = Window.partitionBy(cell).orderBy(columns)
+    numbered = [(F.col("_before") + F.row_number().over(in_cell)).alias(key), *columns]
+    if not measured["divided"]:
+        return placed.select(numbered)
+
+    cells, measured = materialize_and_measure(
+        placed.groupBy(*cell, "_before")
         .count()
-        .selectExpr("_part", f"sum(count) OVER (ORDER BY _part) - count + {after + 1} AS _start")
-    )
-    # One row per shuffle partition, whatever the size of the table.
-    return placed.join(F.broadcast(starts), "_part").select(
-        F.expr("_start + _row").alias(key), *rows.columns
+        .select(
+            *cell,
+            (F.col("_before") + _sum_before(Window.partitionBy(group).orderBy("_cell"))),
+            F.col("count") > 2 * cell_rows,
+        )
+        .toDF(*cell, "_before", "_crowded"),
+        crowded=F.count_if("_crowded"),
     )
+    placed = placed.drop("_before").join(cells, cell)
+    even = placed.where("NOT _crowded").select(numbered)
+    if not measured["crowded"]:
+        return even
+
+    # Only copies of one row can crowd a cell. They are counted, and dealt out again in blocks.
+    runs = placed.where("_crowded").groupBy(*columns, "_cell", "_before").count()
+    runs = runs.withColumn("_before", F.col("_before") + _sum_before(in_cell))
+    blocks = runs.selectExpr(
+        "*", f"explode(sequence(_before + 1, _before + count, {cell_rows})) AS _first"
+    ).repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first")
+    ids = F.expr(f"explode(sequence(_first, least(_first + {cell_rows} - 1, _before + count)))")
+    return even.unionByName(blocks.select(ids.alias(key), *columns))
+
+
+def _sum_before(window: WindowSpec) -> Column:
+    return F.sum("count").over(window) - F.col("count")

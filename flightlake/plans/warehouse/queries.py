@@ -86,10 +86,10 @@ def resumable_fact_load(
 def incremental_warehouse_load(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Append the flights to the stored warehouse and return all facts, marking those added."""
+    """Append the flights to the stored warehouse and return all facts, marking theirs."""
     store = _copy_of_stored(spark, data_dir, target, *schemas.STAR_TABLES)
-    new_ids = append_flights(read_flights(spark, data_dir), store)
-    is_new = (F.col("flight_id") >= new_ids.start).alias("is_new")
+    new_ids = append_flights(read_flights(spark, data_dir), store).ids
+    is_new = F.col("flight_id").between(new_ids.start, new_ids.stop - 1).alias("is_new")
     facts = store.read("fact_flights")
     return facts.select("flight_id", *FACT_KEYS, "dep_delay", "arr_delay", is_new)
 
@@ -123,6 +123,15 @@ def dimension_key_repair(
     return facts.select("flight_id", *FACT_KEYS, "repointed")
 
 
+def replayed_fact_repair(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Quarantine the batches that a restarted load inserted again, and return the other facts."""
+    store = _copy_of_stored(spark, data_dir, target, "fact_flights")
+    maintenance.remove_replayed_facts(store)
+    return store.read("fact_flights")
+
+
 def database_publish(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Copy the stored star schema to a database and have it total the facts per airline.
 

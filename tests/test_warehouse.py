@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -18,6 +21,8 @@ from flightlake.jobs.warehouse import load_csv_files, load_typed_flights, read_s
 from flightlake.operators.facts import with_natural_keys
 from flightlake.operators.features import AirportZones
 from flightlake.operators.keys import number_rows
+from flightlake.plans.reports.queries import carrier_delay_ranking
+from flightlake.plans.warehouse import queries
 from flightlake.session import session_settings
 from flightlake.sources.jdbc import Database
 from flightlake.sources.store import TableStore
@@ -29,8 +34,9 @@ from flightlake.sources.tables import (
     read_zones,
     table_paths,
 )
-from tests.builders import csv_text, flight, flights_frame
-from tests.comparison import rows_of
+from tests.builders import csv_line, csv_text, flight, flights_frame, write_tables
+from tests.comparison import assert_same_rows, rows_of
+from tests.plan_inspection import explain
 
 
 def contents(store):
@@ -86,6 +92,41 @@ def test_a_load_can_be_repeated_and_a_failed_one_changes_nothing(store, csv_file
     assert contents(store) == first
 
 
+def test_a_load_finds_columns_by_name_and_never_empties_the_warehouse(store, csv_files):
+    flights_path, row = Path(csv_files[0]), flight(dep_delay=20, arr_delay=5)
+    reordered = {"note": "x", **dict(reversed(row.items()))}
+    flights_path.write_text(f"{','.join(reordered).upper()}\n{csv_line(reordered)}\n")
+    load_csv_files(*csv_files, store)
+    assert rows_of(store.read("flights")) == [tuple(row.values())]
+
+    flights_path.write_text(csv_text([row]).replace(",ARR_DELAY,", ",DELAY,"))
+    with pytest.raises(ValueError, match="flights.csv lacks arr_delay"):
+        load_csv_files(*csv_files, store)
+    flights_path.write_text(csv_text([], "cut,off"))
+    with pytest.raises(IntegrityError, match="no flight could be loaded"):
+        load_csv_files(*csv_files, store)
+    assert rows_of(store.read("fact_flights"), "dep_delay", "arr_delay") == [(20, 5)]
+
+
+def test_a_full_load_reads_the_flights_three_times(spark, store, awkward_dir):
+    flights, rows_read = read_flights(spark, awkward_dir), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = flights.mapInArrow(count_rows, flights.schema)
+    load_typed_flights(counted, read_table(spark, awkward_dir, "airlines"), store)
+    assert rows_read.value == 3 * flights.count()
+
+
+def test_the_date_dimension_lists_the_impossible_dates(spark, store, tmp_path):
+    rows = [flight(), flight(month=13), flight(month=13), flight(month=2, day_of_month=29)]
+    queries.dim_date_build(spark, write_tables(tmp_path / "data", flights=rows), store.root)
+    assert rows_of(store.read("impossible_dates")) == [(2019, 2, 29, 1), (2019, 13, 6, 2)]
+
+
 def test_broken_keys_are_refused(spark, awkward_dir):
     star = read_stored_star(spark, awkward_dir)
     with pytest.raises(IntegrityError, match="key rules"):
@@ -101,6 +142,8 @@ def test_a_stopped_load_resumes_to_the_same_warehouse(spark, store, awkward_dir,
     _, finished = store.batches().values()
     assert finished == {"fact_flights": store.read("fact_flights").count()}
 
+    with pytest.raises(ValueError, match="began with other flights"):
+        load_in_batches(inputs[0].union(inputs[0].limit(1)), inputs[1], store)
     attempted = []
     load_in_batches(*inputs, store, batches=7, should_stop=attempted.append)
     assert attempted == [2, 3]
@@ -130,19 +173,44 @@ def test_tasks_that_die_halfway_neither_lose_nor_repeat_facts(spark, store, awkw
 def test_an_extract_is_appended_once_and_keeps_the_stored_keys(spark, stored):
     before = contents(stored)
     rows = [flight(date(2030, 1, 1), op_unique_carrier="NEW", origin_airport_id=None), flight()]
-    new_ids = append_flights(flights_frame(spark, [*rows, flight(month=0)]), stored)
+    new_ids, added = append_flights(flights_frame(spark, [*rows, flight(month=0)]), stored)
     after = contents(stored)
     last_id = before["fact_flights"][-1][0]
-    assert list(new_ids) == [last_id + 1, last_id + 2]
+    assert added and list(new_ids) == [last_id + 1, last_id + 2]
     assert all(set(before[table]) <= set(after[table]) for table in before)
     new_facts = stored.read("fact_flights").where(f"flight_id > {last_id}")
     require_no_orphans(read_star(stored) | {"fact_flights": new_facts})
 
-    assert not append_flights(flights_frame(spark, [flight(month=0), *reversed(rows)]), stored)
+    again = append_flights(flights_frame(spark, [flight(month=0), *reversed(rows)]), stored)
+    assert again == (new_ids, False)
     assert contents(stored) == after
     assert stored.read("undated_flights").count() == 1
 
 
+def test_appended_flights_are_enriched_and_seen_by_reports(spark, store, csv_files):
+    load_csv_files(*csv_files, store)
+    maintenance.enrich_warehouse(store)
+    extract = [flight(date(2020, 12, 25), op_unique_carrier="NEW", arr_delay=20)]
+    append_flights(flights_frame(spark, extract), store)
+    assert rows_of(store.read("fact_flights"))[-1][-5:] == (20, "Moderado", 52, 4, 8)
+    assert rows_of(carrier_delay_ranking(spark, store.root))[0] == (1, "NEW", 1, 20.0)
+
+
+def test_a_rerun_marks_the_same_facts_as_new(spark, store, awkward_dir):
+    first = rows_of(queries.incremental_warehouse_load(spark, awkward_dir, store.root))
+    assert {is_new for *_, is_new in first} == {False, True}
+    assert rows_of(queries.incremental_warehouse_load(spark, awkward_dir, store.root)) == first
+
+
+def test_replayed_batches_are_quarantined_once(stored):
+    before = rows_of(stored.read("fact_flights"))
+    for _ in range(2):
+        maintenance.remove_replayed_facts(stored)
+    removed = rows_of(stored.read("replayed_facts"))
+    assert [fact[0] for fact in removed] == [*range(4093, 4107), *range(8195, 8202)]
+    assert_same_rows(rows_of(stored.read("fact_flights")) + removed, before)
+
+
 def test_enriching_twice_changes_nothing(stored):
     maintenance.enrich_warehouse(stored)
     once = contents(stored)
@@ -195,28 +263,41 @@ def test_publishing_twice_gives_the_database_one_exact_copy(spark, awkward_dir):
         assert rows_of(database.query(f"SELECT * FROM {table}")) == rows_of(frame)
 
 
-def test_a_table_that_a_retried_task_doubled_is_copied_again(spark, awkward_dir, monkeypatch):
-    write, doubled = Database.write, []
+def test_only_the_batch_that_a_retried_task_doubled_is_copied_again(spark, monkeypatch):
+    write, sizes = Database.write, []
 
-    def double_the_first_copy(database, table, frame, replace):
-        write(database, table, frame if doubled else frame.union(frame), replace)
-        doubled.append(table)
+    def double_the_second_batch(database, table, frame, replace):
+        sizes.append(frame.count())
+        write(database, table, frame.union(frame) if len(sizes) == 2 else frame, replace)
 
-    monkeypatch.setattr(Database, "write", double_the_first_copy)
+    monkeypatch.setattr(Database, "write", double_the_second_batch)
     database = Database.embedded(spark, "retried")
-    rows = publish_star(read_stored_star(spark, awkward_dir, "fact_flights"), database)
-    assert (len(doubled), database.count("fact_flights")) == (2, rows["fact_flights"])
+    facts = spark.range(-100, 200).selectExpr("nullif(id, 0) AS flight_id")
+    assert publish_star({"fact_flights": facts}, database, batch_rows=100) == {"fact_flights": 300}
+    assert sum(sizes[:3]) == 300 and sizes[3:] == [sizes[1]]
+    assert rows_of(database.query("SELECT * FROM fact_flights")) == rows_of(facts)
 
 
-def test_numbering_splits_a_run_of_identical_rows(spark):
-    rows = spark.range(0, 30_000, 1, 16).selectExpr("if(id % 3 > 0, 7, id % 1000) AS value")
+def test_numbering_splits_a_large_group_and_a_run_of_identical_rows(spark):
+    rows = spark.range(0, 30_000, 1, 16).selectExpr(
+        "if(id % 3 > 0, 7, id % 1000) AS day", "if(id % 3 = 1, id, NULL) AS value"
+    )
+    sizes = rows.groupBy("day").count()
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = number_rows(rows, "key", after=100)
-    expected = list(enumerate(sorted(row.value for row in rows.collect()), start=101))
-    assert rows_of(numbered) == expected
-    assert rows_of(number_rows(rows.repartition(3), "key", after=100)) == expected
-    sorted_parts = spark.read.parquet(*numbered.inputFiles()).groupBy("_part").count()
-    assert max(row["count"] for row in sorted_parts.collect()) < 8_000
+        numbered = number_rows(rows, "key", sizes, after=100, cell_rows=500)
+        found = rows_of(numbered.withColumn("task", F.spark_partition_id()))
+    days = sorted(row.day for row in rows.collect())
+    assert [row[:2] for row in found] == list(enumerate(days, start=101))
+    assert_same_rows([row[1:3] for row in found], rows.collect())
+    assert max(Counter(row[3] for row in found).values()) < 8_000
+    again = number_rows(rows.repartition(3), "key", sizes, after=100, cell_rows=500)
+    assert rows_of(again) == [row[:3] for row in found]
+
+
+def test_numbering_shuffles_the_rows_once_and_saves_no_copy(spark):
+    rows = spark.range(1000).selectExpr("id % 2 AS day", "id")
+    plan = explain(number_rows(rows, "key", rows.groupBy("day").count(), cell_rows=100))
+    assert plan.count("Range (") == 1 and len(re.findall(r"\bExchange", plan)) == 1
 
 
 def test_cleaning_accounts_for_every_row_and_is_idempotent(spark, store):
