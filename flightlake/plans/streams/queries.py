@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from flightlake.sources.scratch import scratch_folder
 from flightlake.sources.tables import read_stored_star, stream_table
 from flightlake.streaming import episodes, ingest, scoreboards, staging
-from flightlake.streaming.sinks import read_merged
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -47,7 +46,7 @@ def stream_daily_volume(spark: SparkSession, data_dir: str, target: str | None =
     target = target or scratch_folder(spark, "stream_daily_volume")
     flights = stream_table(spark, data_dir, "flights")
     scoreboards.start_daily_volume(flights, target).awaitTermination()
-    return read_merged(spark, target)
+    return scoreboards.daily_volume(spark, target)
 
 
 def stream_carrier_scoreboard(
@@ -58,7 +57,7 @@ def stream_carrier_scoreboard(
     facts = stream_table(spark, data_dir, "stored_facts")
     star = read_stored_star(spark, data_dir, "dim_date", "dim_airline") | {"fact_flights": facts}
     scoreboards.start_carrier_scoreboard(star, target).awaitTermination()
-    return read_merged(spark, target)
+    return scoreboards.carrier_scoreboard(spark, target)
 
 
 def stream_disruption_episodes(
@@ -68,4 +67,4 @@ def stream_disruption_episodes(
     target = target or scratch_folder(spark, "stream_disruption_episodes")
     flights = stream_table(spark, data_dir, "flights")
     episodes.start_disruption_episodes(flights, target).awaitTermination()
-    return read_merged(spark, target)
+    return episodes.read_episodes(spark, target)

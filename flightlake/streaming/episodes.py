@@ -1,29 +1,44 @@
 """Episodes of disruption: runs of cancellations and long delays at one airport.
 
 A late row can bridge two episodes reported long ago, which a watermarked session window cannot
-undo. The stored episodes are therefore the state, and each batch is merged into them.
+undo. The stored episodes are therefore the state. They are kept by month, and a batch rewrites only
+the months that it touches. Episodes that run on into the next month are joined when they are read.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlake.functions.clock import is_valid_clock, local_timestamp, minutes_between, parse_hhmm
 from flightlake.functions.delays import LONG_DELAY_MINUTES
 from flightlake.operators.selection import dated
-from flightlake.streaming.sinks import start_merging
+from flightlake.streaming.sinks import read_merged, start_merging
+
+GAP_MINUTES = 180
 
 
 def start_disruption_episodes(
-    flights: DataFrame, folder: str, every: str | None = None, gap_minutes: int = 180
+    flights: DataFrame, folder: str, every: str | None = None, gap_minutes: int = GAP_MINUTES
 ) -> StreamingQuery:
-    """Keep one row per episode; disruptions at most ``gap_minutes`` apart share an episode."""
-    merge = partial(merge_episodes, gap_minutes=gap_minutes)
-    return start_merging(disruptions(flights), merge, folder, every)
+    """Keep each month's episodes; disruptions at most ``gap_minutes`` apart share an episode."""
+    return start_merging(
+        disruptions(flights),
+        lambda episodes: merge_episodes(episodes, gap_minutes, "origin", "period"),
+        folder,
+        every,
+        part=F.col("period"),
+    )
+
+
+def read_episodes(spark: SparkSession, folder: str, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """One row per episode so far. Only those near a month's end or start are merged again."""
+    gap = f"INTERVAL {gap_minutes} MINUTES"
+    inside = f"trunc(date(started_at - {gap}), 'month') = trunc(date(ended_at + {gap}), 'month')"
+    stored = read_merged(spark, folder).drop("period")
+    joined = merge_episodes(stored.where(f"NOT {inside}"), gap_minutes, "origin")
+    return stored.where(inside).unionByName(joined)
 
 
 def disruptions(flights: DataFrame) -> DataFrame:
@@ -36,6 +51,7 @@ def disruptions(flights: DataFrame) -> DataFrame:
         .withColumn("started_at", local_timestamp("flight_date", "minute"))
         .selectExpr(
             "origin",
+            "year * 100 + month AS period",
             "started_at",
             "started_at AS ended_at",
             "1L AS flights",
@@ -44,33 +60,29 @@ def disruptions(flights: DataFrame) -> DataFrame:
     )
 
 
-def merge_episodes(stored: DataFrame, new: DataFrame, gap_minutes: int) -> DataFrame:
-    """Combine two sets of episodes, joining those that lie within ``gap_minutes`` of each other.
+def merge_episodes(episodes: DataFrame, gap_minutes: int, *key: str) -> DataFrame:
+    """Join the episodes of each ``key`` that lie within ``gap_minutes`` of each other.
 
     Episodes that start in the same gap-long slot always join, so they are added up first. The
     window that chains the slots then sees a few rows per airport and day, however many flights.
     """
     since_year_1 = "started_at - TIMESTAMP_NTZ '0001-01-01 00:00:00'"
     slot = F.expr(f"({since_year_1}) DIV INTERVAL {gap_minutes} MINUTES")
-    slots = _combine(stored.unionByName(new).withColumn("slot", slot), "slot")
+    slots = _combine(episodes.withColumn("slot", slot), *key, "slot")
 
-    timeline = Window.partitionBy("origin").orderBy("started_at")
+    timeline = Window.partitionBy(*key).orderBy("started_at")
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     starts_anew = minutes_between("reached", "started_at") > gap_minutes
     chained = slots.withColumn("reached", F.max("ended_at").over(earlier)).withColumn(
         "episode", F.count_if(starts_anew).over(timeline)
     )
-    return _combine(chained, "episode")
+    return _combine(chained, *key, "episode").drop("episode")
 
 
-def _combine(episodes: DataFrame, group: str) -> DataFrame:
-    return (
-        episodes.groupBy("origin", group)
-        .agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(flights) AS flights"),
-            F.expr("sum(cancelled_flights) AS cancelled_flights"),
-        )
-        .drop(group)
+def _combine(episodes: DataFrame, *group: str) -> DataFrame:
+    return episodes.groupBy(*group).agg(
+        F.expr("min(started_at) AS started_at"),
+        F.expr("max(ended_at) AS ended_at"),
+        F.expr("sum(flights) AS flights"),
+        F.expr("sum(cancelled_flights) AS cancelled_flights"),
     )

@@ -1,11 +1,12 @@
-"""Running totals that late rows correct. Their state is one row per day, or per airline and month.
+"""Running totals that late rows correct: one row per day, or per airline and month.
 
-Read either table with ``sinks.read_merged``.
+The stored totals are the only state. Each batch is added to them, so the streams need no state
+store, and cost the same whatever number of shuffle partitions the session has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,38 +14,50 @@ from flightlake.functions.calendar import year_month
 from flightlake.functions.delays import total_delay
 from flightlake.operators.dashboard import Star, join_date_and_airline
 from flightlake.operators.selection import dated
-from flightlake.streaming.sinks import start_upserting
+from flightlake.streaming.sinks import read_merged, start_totalling
 
 
 def start_daily_volume(flights: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep each day's scheduled, operated, cancelled and diverted flights and its mean delay."""
-    daily = (
-        dated(flights)
-        .withColumn("total_delay", total_delay())
-        .groupBy("flight_date")
-        .agg(
-            F.expr("count(*) AS scheduled_flights"),
-            F.expr("count_if(cancelled = 0) AS operated_flights"),
-            F.expr("count_if(cancelled IS DISTINCT FROM 0) AS cancelled_flights"),
-            F.expr("count_if(cancelled = 0 AND diverted != 0) AS diverted_flights"),
-            F.expr("avg(total_delay) FILTER (WHERE cancelled = 0) AS mean_total_delay"),
-        )
+    """Keep the totals behind ``daily_volume``."""
+    terms = dated(flights).withColumn("total_delay", total_delay()).selectExpr(
+        "flight_date",
+        "1L AS scheduled_flights",
+        "if(cancelled = 0, 1L, 0L) AS operated_flights",
+        "if(cancelled = 0, 0L, 1L) AS cancelled_flights",
+        "if(cancelled = 0 AND diverted != 0, 1L, 0L) AS diverted_flights",
+        "if(cancelled = 0, total_delay, 0L) AS delay_minutes",
     )
-    return start_upserting(daily, ["flight_date"], folder, every)
+    return start_totalling(terms, ["flight_date"], folder, every)
+
+
+def daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's scheduled, operated, cancelled and diverted flights and its mean delay."""
+    mean = F.try_divide("delay_minutes", "operated_flights")
+    return read_merged(spark, folder).withColumn("mean_total_delay", mean).drop("delay_minutes")
 
 
 def start_carrier_scoreboard(star: Star, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep each airline's monthly punctuality. Only the facts of ``star`` are a stream."""
-    monthly = (
+    """Keep the totals behind ``carrier_scoreboard``. Only the facts of ``star`` are a stream."""
+    terms = (
         join_date_and_airline(star)
         .where("cancelled IS NOT TRUE AND full_date IS NOT NULL AND airline_code IS NOT NULL")
-        .withColumn("total_delay", total_delay())
-        .groupBy("airline_code", year_month("full_date").alias("year_month"))
-        .agg(
-            F.expr("count(*) AS flights"),
-            F.expr("count_if(total_delay <= 0) AS on_time_flights"),
-            F.expr("avg(total_delay) AS mean_total_delay"),
-            F.expr("min(struct(-total_delay, flight_id)).flight_id AS worst_flight_id"),
+        .withColumns({"total_delay": total_delay(), "year_month": year_month("full_date")})
+        .selectExpr(
+            "airline_code",
+            "year_month",
+            "1L AS flights",
+            "if(total_delay <= 0, 1L, 0L) AS on_time_flights",
+            "total_delay AS delay_minutes",
+            "struct(-total_delay AS earliness, flight_id) AS worst",
         )
     )
-    return start_upserting(monthly, ["airline_code", "year_month"], folder, every)
+    return start_totalling(terms, ["airline_code", "year_month"], folder, every, least=["worst"])
+
+
+def carrier_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Each airline's monthly punctuality, with its most delayed flight."""
+    return read_merged(spark, folder).selectExpr(
+        "* EXCEPT (delay_minutes, worst)",
+        "delay_minutes / flights AS mean_total_delay",
+        "worst.flight_id AS worst_flight_id",
+    )

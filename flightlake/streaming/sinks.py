@@ -3,23 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flightlake.session import session_settings
-from flightlake.sources.store import TableStore
+from flightlake.sources.store import Commit, TableStore
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+Merge = Callable[[DataFrame], DataFrame]
 
 _RESULT = "result"
 
-# A stream saves one state store per shuffle partition in every batch. The thousands of partitions
-# that suit batch jobs would cost far more than the few totals they hold.
-_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "8"}
-
 
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Run a batch at the interval ``every``; without one, catch up with the input and stop."""
@@ -32,10 +26,14 @@ def rows_path(folder: str) -> str:
     return f"{folder}/rows"
 
 
-def start_merging(rows: DataFrame, merge: Merge, folder: str, every: str | None) -> StreamingQuery:
-    """After each micro-batch, replace a stored table by ``merge(table, batch)``.
+def start_merging(
+    rows: DataFrame, merge: Merge, folder: str, every: str | None, part: Column | None = None
+) -> StreamingQuery:
+    """After each micro-batch, replace a stored table by the ``merge`` of its rows and the batch's.
 
-    The batch number is committed with the table, so a batch replayed after a stop counts once.
+    If ``merge`` never combines rows that differ in the whole number ``part``, give it, and only
+    the parts that a batch touches are read and rewritten. The batch number is committed with the
+    table, so a batch replayed after a stop counts once.
     """
     store = TableStore(rows.sparkSession, folder)
     if _RESULT not in store.tables():
@@ -44,34 +42,33 @@ def start_merging(rows: DataFrame, merge: Merge, folder: str, every: str | None)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         if number <= store.stream_position():
-            # Stateful operators only save their state once the batch has been read to its end.
-            batch.write.format("noop").mode("append").save()
             return
         with store.commit(stream_position=number) as commit:
-            commit.replace(_RESULT, merge(commit.read(_RESULT), batch))
+            if part is None:
+                commit.replace(_RESULT, merge(commit.read(_RESULT).unionByName(batch)))
+            else:
+                _merge_parts(commit, batch, merge, part)
 
-    return start(rows.writeStream.outputMode("update").foreachBatch(apply_batch), folder, every)
+    return start(rows.writeStream.foreachBatch(apply_batch), folder, every)
 
 
-def start_upserting(
-    totals: DataFrame, key: Sequence[str], folder: str, every: str | None
+def start_totalling(
+    terms: DataFrame, key: Sequence[str], folder: str, every: str | None, least: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Keep a small streaming aggregate in a stored table by upserting the rows that changed."""
-    with session_settings(totals.sparkSession, _FEW_STATE_STORES):
-        return start_merging(totals, partial(_upsert, key=key), folder, every)
+    """Keep, for a small number of keys, the minimum of the ``least`` columns and the others' sums."""
+    totals = [
+        (F.min if name in least else F.sum)(name).alias(name)
+        for name in terms.columns
+        if name not in key
+    ]
+    return start_merging(terms, lambda rows: rows.groupBy(*key).agg(*totals), folder, every)
 
 
 def read_merged(spark: SparkSession, folder: str) -> DataFrame:
-    """The table that a merging or upserting stream maintains, as of its last batch."""
+    """The table that a merging or totalling stream maintains, as of its last batch."""
     return TableStore(spark, folder).read(_RESULT)
 
 
-def _upsert(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
-    newest_first = Window.partitionBy(*key).orderBy("_age")
-    return (
-        stored.withColumn("_age", F.lit(1))
-        .unionByName(changed.withColumn("_age", F.lit(0)))
-        .withColumn("_place", F.row_number().over(newest_first))
-        .where("_place = 1")
-        .drop("_age", "_place")
-    )
+def _merge_parts(commit: Commit, batch: DataFrame, merge: Merge, part: Column) -> None:
+    if names := [name for (name,) in batch.select(part).distinct().collect()]:
+        commit.rewrite_parts(_RESULT, part, names, lambda stored: merge(stored.unionByName(batch)))

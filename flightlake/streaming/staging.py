@@ -7,6 +7,9 @@ merges a batch's copies before they are shuffled. A replayed batch finds its row
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Set
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,9 +20,6 @@ from flightlake.sources.files import SharedPath
 from flightlake.sources.literals import literal_table
 from flightlake.streaming.sinks import rows_path, start
 
-# A batch that touches more months than this is compared with the whole table.
-_MONTHS_WORTH_PRUNING = 60
-
 
 def start_distinct_staging(
     flights: DataFrame, folder: str, every: str | None = None
@@ -47,7 +47,18 @@ def staged_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def _in_months_of(batch: DataFrame) -> Column:
     """A filter that lets the scan skip the partitions and row groups of other months."""
-    months = batch.select("year", "month").distinct().take(_MONTHS_WORTH_PRUNING + 1)
-    if len(months) > _MONTHS_WORTH_PRUNING or any(None in tuple(month) for month in months):
-        return F.lit(True)
-    return F.expr(" OR ".join(f"(year = {y} AND month = {m})" for y, m in months) or "false")
+    months_of = defaultdict(set)
+    for year, month in batch.select("year", "month").distinct().collect():
+        months_of[year].add(month)
+    # Years with the same months share one term, so that a long backfill has a short filter.
+    years_with = defaultdict(set)
+    for year, months in months_of.items():
+        years_with[frozenset(months)].add(year)
+    terms = (f"{_is_in('year', y)} AND {_is_in('month', m)}" for m, y in years_with.items())
+    return F.expr(" OR ".join(terms) or "false")
+
+
+def _is_in(column: str, values: Set[int | None]) -> str:
+    listed = ", ".join(map(str, sorted(values - {None})))
+    tests = [f"{column} IN ({listed})"] * bool(listed) + [f"{column} IS NULL"] * (None in values)
+    return f"({' OR '.join(tests)})"

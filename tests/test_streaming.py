@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import time
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -13,7 +16,7 @@ from flightlake.sources.delimited import read_lines
 from flightlake.sources.files import SharedPath
 from flightlake.sources.tables import stream_table
 from flightlake.streaming import episodes, ingest
-from flightlake.streaming.sinks import read_merged
+from flightlake.streaming.episodes import read_episodes
 from tests.awkward_data import awkward_tables
 from tests.builders import csv_text, flight, write_rows, write_tables
 from tests.comparison import assert_matches_sql, rows_of
@@ -30,7 +33,14 @@ STREAMED_TABLES = {
 
 
 def deliver(data_dir, table, number, rows):
-    write_rows(Path(data_dir, f"{table}.parquet", f"{number}.parquet"), table, rows)
+    path = Path(data_dir, f"{table}.parquet", f"{number}.parquet")
+    write_rows(path, table, rows)
+    date_back(path, years=number)
+
+
+def date_back(path, years):
+    """Make a file look like a backfill that was copied with its times kept."""
+    os.utime(path, (0, time.time() - years * 365 * 86_400))
 
 
 @pytest.mark.parametrize("query", STREAMED_TABLES, ids=lambda query: query.__name__)
@@ -73,19 +83,33 @@ def test_a_late_row_joins_two_episodes_in_a_running_stream(spark, tmp_path):
     stream = episodes.start_disruption_episodes(flights, folder, every="100 milliseconds")
     try:
         stream.processAllAvailable()
-        assert [row[3] for row in rows_of(read_merged(spark, folder))] == [1, 1, 1]
+        assert [row[3] for row in rows_of(read_episodes(spark, folder))] == [1, 1, 1]
         # The file is written elsewhere first, so that the stream never sees half of it.
         write_rows(tmp_path / "late", "flights", [flight(dep_delay=61, crs_dep_time=900)])
         (tmp_path / "late").rename(Path(data_dir, "flights.parquet", "1.parquet"))
         stream.processAllAvailable()
-        assert [row[3:] for row in rows_of(read_merged(spark, folder))] == [(3, 2), (1, 1)]
+        assert [row[3:] for row in rows_of(read_episodes(spark, folder))] == [(3, 2), (1, 1)]
     finally:
         stream.stop()
 
 
+def test_a_late_row_rewrites_only_its_month_and_joins_episodes_across_months(spark, store, tmp_path):
+    times = [(date(2019, 1, 5), 800), (date(2019, 2, 28), 2100), (date(2019, 3, 1), 230)]
+    data_dir = str(tmp_path / "data")
+    deliver(data_dir, "flights", 0, [flight(on, crs_dep_time=at, cancelled=1) for on, at in times])
+    assert queries.stream_disruption_episodes(spark, data_dir, store.root).count() == 3
+    before = set(store.folders("result"))
+
+    deliver(data_dir, "flights", 1, [flight(date(2019, 2, 28), crs_dep_time=2330, dep_delay=61)])
+    found = rows_of(queries.stream_disruption_episodes(spark, data_dir, store.root))
+    assert [row[3:] for row in found] == [(1, 1), (3, 2)]
+    assert [folder[-6:] for folder in set(store.folders("result")) - before] == ["201902"]
+
+
 def test_replayed_input_adds_nothing_to_staging(spark, tmp_path):
     data_dir, folder = str(tmp_path / "data"), str(tmp_path / "stream")
-    rows = [flight(year=year, dep_time=None) for year in range(1950, 2020)]
+    rows = [flight(year=year, dep_time=None) for year in (None, *range(1950, 2020))]
+    rows.append(flight(month=None))
     for number in range(2):
         deliver(data_dir, "flights", number, rows)
         assert queries.stream_distinct_staging(spark, data_dir, folder).count() == len(rows)
@@ -104,6 +128,7 @@ def test_csv_files_are_ingested_once_as_they_appear(spark, tmp_path):
     incoming.mkdir()
     for delay in (1, 2):
         (incoming / f"{delay}.csv").write_text(csv_text([flight(arr_delay=delay)]))
+        date_back(incoming / f"{delay}.csv", years=delay)
         lines = read_lines(spark, incoming, as_stream=True)
         ingest.start_csv_ingest(lines, folder).awaitTermination()
     assert rows_of(ingest.ingested_flights(spark, folder), "arr_delay") == [(1,), (2,)]
