@@ -32,8 +32,9 @@ def trace_knock_on_delays(
     """One row per distinct flight with late-aircraft delay, with the first flight of its chain.
 
     ``links`` counts the earlier flights in the chain; with 0, no inbound flight was found and the
-    root columns are null. ``root_cause`` is the largest of the first flight's other four causes,
-    or "untraced" if there is none.
+    root columns are null. ``root_cause`` is the first flight's ``starting_cause``. One aircraft can
+    only leave once, so where several departures have the same latest arrival, at most one of those
+    links is real: ``inbound_shared`` marks every chain that has such a link.
     """
     if not 0 < min_turnaround <= max_turnaround:
         raise ValueError("turnaround bounds must be positive and in order")
@@ -51,8 +52,18 @@ def trace_knock_on_delays(
     )
     return (
         held.join(chains.join(roots, "earlier"), "flight", "left")
-        .select(*_FLIGHT, "late_aircraft_delay", "links", *roots.columns[1:])
-        .fillna({"links": 0, "root_cause": UNTRACED})
+        .select(*_FLIGHT, "late_aircraft_delay", "links", *roots.columns[1:], "inbound_shared")
+        .fillna({"links": 0, "root_cause": UNTRACED, "inbound_shared": False})
+    )
+
+
+def starting_cause() -> Column:
+    """A flight's largest cause of its own, or "untraced" if it inherited most of its delay."""
+    own = " + ".join(f"coalesce({cause}, 0L)" for cause in _OWN_CAUSES)
+    largest = f"greatest({', '.join(_OWN_CAUSES)}, 1)"
+    branches = " ".join(f"WHEN {cause} = {largest} THEN '{cause}'" for cause in _OWN_CAUSES)
+    return F.expr(
+        f"CASE WHEN late_aircraft_delay > {own} THEN '{UNTRACED}' {branches} ELSE '{UNTRACED}' END"
     )
 
 
@@ -74,18 +85,12 @@ def _late_flights(flights: DataFrame) -> DataFrame:
             "left_at",
             F.when(lands_late, landed_at).alias("landed_at"),
             F.expr("coalesce(late_aircraft_delay, 0) AS late_aircraft_delay"),
-            _own_cause().alias("own_cause"),
+            starting_cause().alias("own_cause"),
         )
         .distinct()
     )
 
 
-def _own_cause() -> Column:
-    largest = f"greatest({', '.join(_OWN_CAUSES)}, 1)"
-    branches = " ".join(f"WHEN {cause} THEN '{cause}'" for cause in _OWN_CAUSES)
-    return F.expr(f"CASE {largest} {branches} ELSE '{UNTRACED}' END")
-
-
 def _inbound_links(
     late: DataFrame, held: DataFrame, min_turnaround: int, max_turnaround: int
 ) -> DataFrame:
@@ -108,7 +113,7 @@ def _inbound_links(
     minutes = (
         arrivals.unionByName(departures.drop("flight"), allowMissingColumns=True)
         .groupBy(*place, "minute")
-        .agg(F.expr("min_by(ready, draw) AS ready"))
+        .agg(F.expr("min_by(ready, draw) AS ready"), F.expr("count_if(draw IS NULL) AS departures"))
     )
     so_far = Window.partitionBy(*place, "block").orderBy("minute")
     most_recent = {
@@ -120,7 +125,10 @@ def _inbound_links(
         .withColumns(most_recent)
         .where(f"at_home AND minute - ready_at <= {max_turnaround - min_turnaround}")
     )
-    return departures.join(latest, [*place, "minute"]).selectExpr("flight", "earlier", "1 AS links")
+    takers = F.sum("departures").over(Window.partitionBy("earlier"))
+    latest = latest.withColumn("inbound_shared", takers > 1)
+    linked = departures.join(latest, [*place, "minute"])
+    return linked.selectExpr("flight", "earlier", "1 AS links", "inbound_shared")
 
 
 def _follow_to_roots(links: DataFrame) -> DataFrame:
@@ -130,10 +138,11 @@ def _follow_to_roots(links: DataFrame) -> DataFrame:
         links, measured = materialize_and_measure(links, open=F.expr(f"count_if(links = {span})"))
         if not measured["open"]:
             return links
-        further = links.toDF("earlier", "earliest", "more_links")
+        further = links.toDF("earlier", "earliest", "more_links", "shared_earlier")
         links = links.join(further, "earlier", "left").selectExpr(
             "flight",
             "coalesce(earliest, earlier) AS earlier",
             "links + coalesce(more_links, 0) AS links",
+            "inbound_shared OR shared_earlier IS TRUE AS inbound_shared",
         )
         span *= 2

@@ -21,16 +21,8 @@ from flightlake.sources.scratch import materialize, materialize_and_measure
 _STEPS_PER_PASS = 12
 _HOPS_PER_PASS = 6
 
-# Up to this many routes, a pass is quicker as one stage with the routes broadcast than shuffled.
-_FEW_ROUTES = 100_000
 
-
-def hub_scores(
-    flights: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-8,
-    few_routes: int = _FEW_ROUTES,
-) -> DataFrame:
+def hub_scores(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Each airport's ``departures`` and its PageRank ``score``, with routes weighted by flights.
 
     The scores are proportional to the solution of visits = 1 + damping * inflow(visits), a form in
@@ -40,17 +32,12 @@ def hub_scores(
     """
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
-    links, measured = materialize_and_measure(_links(flights), routes=F.count("*"))
+    links = materialize(_links(flights))
     visits = links.where("stays").selectExpr("origin AS airport", "departures", "1D AS v0")
-    is_small = measured["routes"] <= few_routes
-    if is_small:
-        links = F.broadcast(links)
 
     last, before_last = f"v{_STEPS_PER_PASS}", f"v{_STEPS_PER_PASS - 1}"
     changes = []
     while True:
-        if is_small:
-            visits = visits.coalesce(1)
         for step in range(_STEPS_PER_PASS):
             visits = _travel(visits, links, step, damping)
         steps, measured = materialize_and_measure(

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlake.operators import congestion, network
+from flightlake.operators import congestion, connections, network, rotations
 from flightlake.operators.features import AirportZones
 from flightlake.operators.knock_on import trace_knock_on_delays
-from flightlake.sources.tables import read_flights, read_zones
+from flightlake.sources.tables import read_flights, read_table, read_zones
 
 
 def departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +40,18 @@ def same_day_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_knock_on_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace late-aircraft delay back to the flight and the cause that probably started it."""
     return trace_knock_on_delays(read_flights(spark, data_dir))
+
+
+def aircraft_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace late-aircraft delay back along each aircraft's own legs in the operations log."""
+    return rotations.aircraft_chains(read_table(spark, data_dir, "aircraft_legs"))
+
+
+def turnaround_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much planned ground time keeps a late arrival from delaying the next departure."""
+    return rotations.recovery_by_ground_time(read_table(spark, data_dir, "aircraft_legs"))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the timetable's connections, and those lost to delays, cancellations and diversions."""
+    return connections.lost_connections(read_flights(spark, data_dir))

@@ -55,7 +55,7 @@ def test_hub_scores_of_the_smallest_networks(spark, routes):
 def test_hub_scores_by_shuffle_with_loops_islands_and_dead_ends(spark):
     routes = ["AB", "AB", "AA", "AC", "BA", "BX", "XY", "YX", "PQ"]
     with session_settings(spark, NO_BROADCASTS):
-        assert_stationary(network.hub_scores(routes_frame(spark, routes), few_routes=0), routes)
+        assert_stationary(network.hub_scores(routes_frame(spark, routes)), routes)
 
 
 def test_chains_of_any_length_are_found(spark):
@@ -137,6 +137,24 @@ def test_only_a_plausible_inbound_flight_is_linked(spark):
     ]
 
 
+def test_inherited_roots_are_untraced_and_shared_aircraft_are_marked(spark):
+    rows = [
+        late_leg("A", "HUB", 500, late_aircraft_delay=39, nas_delay=1),
+        late_leg("HUB", "B", 600),
+        late_leg("HUB", "C", 600),
+        late_leg("C", "D", 700),
+        late_leg("X", "Y", 500, late_aircraft_delay=19, nas_delay=11, weather_delay=10),
+        late_leg("Y", "Z", 600),
+    ]
+    traced = trace_knock_on_delays(flights_frame(spark, rows)).where("links > 0")
+    assert rows_of(traced, "dest", "root_origin", "root_cause", "inbound_shared") == [
+        ("B", "A", "untraced", True),
+        ("C", "A", "untraced", True),
+        ("D", "A", "untraced", True),
+        ("Z", "X", "nas_delay", False),
+    ]
+
+
 def test_chains_match_a_search_through_all_flights(spark):
     random = Random(3)
     causes = ["late_aircraft_delay"] * 4 + ["weather_delay", "carrier_delay"]
