@@ -10,10 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from flightlake.jobs import database, incremental, landing, maintenance, resumable, warehouse
+from flightlake.jobs.staging import stage_archives
 from flightlake.plans.registry import named_queries
 from flightlake.session import build_session
 from flightlake.sources.archives import FLIGHTS_MEMBER, list_archives
-from flightlake.sources.catalog import query_store
+from flightlake.sources.catalog import append_table, ensure_table, query_store
+from flightlake.sources.exports import ExportFolder
 from flightlake.sources.jdbc import Database
 from flightlake.sources.store import TableStore
 from flightlake.sources.tables import read_flights, read_table
@@ -46,19 +48,28 @@ def _parser() -> argparse.ArgumentParser:
     for command in query, add("sql", _sql, "store", "statement"):
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
         command.add_argument("--rows", type=int, default=20, help="rows to show without --output")
-    add("land-csv", _land_csv, "flights", "store")
-    add("land-archives", _land_archives, "archives", "store").add_argument(
-        "--member", default=FLIGHTS_MEMBER, help="the flight file's name inside each archive"
-    )
-    add("load", _load, "flights", "airlines", "store").add_argument(
+    land_csv = add("land-csv", _land_csv, "flights", "target")
+    land_archives = add("land-archives", _land_archives, "archives", "target")
+    for command in land_archives, add("stage", _stage, "archives", "store"):
+        command.add_argument(
+            "--member", default=FLIGHTS_MEMBER, help="the flight file's name inside each archive"
+        )
+    load = add("load", _load, "flights", "airlines", "store")
+    load.add_argument(
         "--strict", action="store_true", help="fail if a carrier or airport cannot be matched"
     )
+    for command in land_csv, load:
+        command.add_argument(
+            "--by-position", action="store_true", help="expect the standard layout, whatever the header"
+        )
     add("load-batches", _load_batches, "data_dir", "store").add_argument(
         "--batches", type=int, default=12
     )
     add("append", _append, "data_dir", "store")
     add("enrich", _enrich, "store")
     add("repair", _repair, "store")
+    add("remove-replays", _remove_replays, "store")
+    add("to-catalog", _to_catalog, "store", "table", "catalog_table", "location")
     add("publish", _publish, "store", "jdbc_url")
     add("folders", _folders, "store")
     return parser
@@ -88,20 +99,28 @@ def _sql(arguments: Arguments) -> None:
 
 def _land_csv(arguments: Arguments) -> None:
     """Convert flight CSV files to typed Parquet."""
-    print(landing.land_csv_files(arguments.flights, _store(arguments)))
+    land = landing.land_csv_files if arguments.by_position else landing.land_by_header
+    print(land(arguments.flights, ExportFolder(build_session(), arguments.target)))
 
 
 def _land_archives(arguments: Arguments) -> None:
     """Convert zipped flight CSV files to typed Parquet."""
+    exports = ExportFolder(build_session(), arguments.target)
+    archives = list_archives(exports.spark, arguments.archives)
+    print(landing.land_archives(archives, exports, arguments.member))
+
+
+def _stage(arguments: Arguments) -> None:
+    """Append the analysis columns of new zipped flight files to a store's staging table."""
     store = _store(arguments)
-    archives = list_archives(store.spark, arguments.archives)
-    print(landing.land_archives(archives, store, arguments.member))
+    stage_archives(list_archives(store.spark, arguments.archives), store, member=arguments.member)
 
 
 def _load(arguments: Arguments) -> None:
     """Load flight and airline CSV files into a star schema."""
+    options = {"allow_unknown": not arguments.strict, "by_header": not arguments.by_position}
     paths = arguments.flights, arguments.airlines
-    print(warehouse.load_csv_files(*paths, _store(arguments), allow_unknown=not arguments.strict))
+    print(warehouse.load_csv_files(*paths, _store(arguments), **options))
 
 
 def _load_batches(arguments: Arguments) -> None:
@@ -116,8 +135,8 @@ def _load_batches(arguments: Arguments) -> None:
 def _append(arguments: Arguments) -> None:
     """Append typed flights to a loaded star schema."""
     store = _store(arguments)
-    new_ids = incremental.append_flights(read_flights(store.spark, arguments.data_dir), store)
-    print(f"{len(new_ids)} facts added")
+    ids, added = incremental.append_flights(read_flights(store.spark, arguments.data_dir), store)
+    print(f"{len(ids)} facts {'added' if added else 'were there already'}")
 
 
 def _enrich(arguments: Arguments) -> None:
@@ -130,6 +149,18 @@ def _repair(arguments: Arguments) -> None:
     maintenance.collapse_duplicate_members(_store(arguments))
 
 
+def _remove_replays(arguments: Arguments) -> None:
+    """Quarantine the batches of facts that a restarted load inserted again."""
+    print(maintenance.remove_replayed_facts(_store(arguments)))
+
+
+def _to_catalog(arguments: Arguments) -> None:
+    """Append a store's table to a table of Spark's catalog, which is created or widened to fit."""
+    rows = _store(arguments).read(arguments.table)
+    ensure_table(rows.sparkSession, arguments.catalog_table, rows.schema, arguments.location)
+    append_table(rows, arguments.catalog_table)
+
+
 def _publish(arguments: Arguments) -> None:
     """Copy the star schema to a relational database."""
     store = _store(arguments)

@@ -13,10 +13,6 @@ from flightlake.operators.selection import dated_delays
 _EN_ROUTE_FACTORS = ("op_unique_carrier", "origin", "dest")
 _RISK_FACTORS = ("op_unique_carrier", "origin", "month", "hour")
 
-# A flight that gains or loses more minutes than this en route counts as that many when learning,
-# so that diversions and misrecorded days don't drag the typical value.
-_EN_ROUTE_LIMIT = 45
-
 
 def adjusted_effects(flights: DataFrame, penalty: float = 100) -> DataFrame:
     """The minutes that each carrier, origin and month adds to total delay, other things equal."""
@@ -26,11 +22,17 @@ def adjusted_effects(flights: DataFrame, penalty: float = 100) -> DataFrame:
     return sizes.join(fit_ridge(cells, penalty).effects, ["factor", "label"])
 
 
-def fit_arrival_model(flights: DataFrame, penalty: float = 30) -> AdditiveModel:
-    """Learn the minutes gained or lost between departure and arrival, by carrier and airports."""
-    change = F.expr(
-        f"least(greatest(bigint(arr_delay) - dep_delay, -{_EN_ROUTE_LIMIT}), {_EN_ROUTE_LIMIT})"
-    )
+def fit_arrival_model(
+    flights: DataFrame, penalty: float = 30, en_route_limit: int | None = 45
+) -> AdditiveModel:
+    """Learn the minutes gained or lost between departure and arrival, by carrier and airports.
+
+    A flight that gains or loses over ``en_route_limit`` minutes counts as that many, so that
+    diversions and misrecorded days don't drag the typical value. With None, all count in full.
+    """
+    change = F.expr("bigint(arr_delay) - dep_delay")
+    if en_route_limit is not None:
+        change = F.least(F.greatest(change, F.lit(-en_route_limit)), F.lit(en_route_limit))
     timed = flights.dropna(subset=["dep_delay", "arr_delay"])
     return fit_ridge(Cells.of(timed, _EN_ROUTE_FACTORS, change), penalty)
 

@@ -87,22 +87,30 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _batch_moments(batch: pa.RecordBatch) -> _Moments:
+    """Sums and extremes are taken once per pattern of missing columns, not once per pair."""
     values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-    present = ~np.isnan(values)
-    ones = present.astype(float)
-    centre = np.nansum(values, axis=1, keepdims=True) / ones.sum(axis=1, keepdims=True).clip(1)
-    centred = np.where(present, values - centre, 0.0)
-    n = ones @ ones.T
-    shift = centred @ ones.T / n.clip(1)
-    low = [np.fmin.reduce(values, axis=1, where=rows, initial=np.inf) for rows in present]
-    high = [np.fmax.reduce(values, axis=1, where=rows, initial=-np.inf) for rows in present]
+    missing = np.isnan(values)
+    if (gappy := missing.any(axis=1)).any():
+        order = np.lexsort(missing[gappy])
+        values, missing = values.take(order, axis=1), missing.take(order, axis=1)
+    starts = np.flatnonzero(np.append(True, np.diff(missing[gappy]).any(axis=0)))
+    has, sizes = ~missing[:, starts], np.diff(starts, append=batch.num_rows).astype(float)
+
+    np.copyto(values, 0.0, where=missing)
+    lows = np.where(has, np.minimum.reduceat(values, starts, axis=1), np.inf)
+    highs = np.where(has, np.maximum.reduceat(values, starts, axis=1), -np.inf)
+    n = (has * sizes) @ has.T
+    centre = (values.sum(axis=1) / n.diagonal().clip(1))[:, None]
+    values -= centre
+    np.copyto(values, 0.0, where=missing)
+    shift = np.add.reduceat(values, starts, axis=1) @ has.T / n.clip(1)
     return _Moments(
         n=n,
-        products=centred @ centred.T - n * shift * shift.T,
+        products=values @ values.T - n * shift * shift.T,
         mean=centre + shift,
-        squares=centred**2 @ ones.T - n * shift**2,
-        low=np.column_stack(low),
-        high=np.column_stack(high),
+        squares=np.add.reduceat(values**2, starts, axis=1) @ has.T - n * shift**2,
+        low=np.column_stack([lows.min(axis=1, where=rows, initial=np.inf) for rows in has]),
+        high=np.column_stack([highs.max(axis=1, where=rows, initial=-np.inf) for rows in has]),
     )
 
 

@@ -119,6 +119,8 @@ def kernel_density(rows: DataFrame, measure: str, points: int = 200) -> DataFram
     terms = (
         centred.selectExpr("*", f"{deviation} * pow(total, -0.2D) AS bandwidth")
         .where("low < high")
+        # The windows leave the distinct values in one task; they are spread before they multiply.
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "value")
         .selectExpr("*", f"explode(sequence(1, {points})) AS point")
         .selectExpr("*", f"low + (point - 1) * (high - low) / {points - 1} AS x")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions.clock import (
@@ -58,9 +58,16 @@ class AirportZones:
         self._table = table.selectExpr(
             "iata", "zone_name", "try_reflect('java.time.ZoneId', 'of', zone_name) AS zone"
         )
-        sizes = self._table.where("zone IS NOT NULL").groupBy("zone").count()
-        commonest = sizes.orderBy(F.desc("count"), "zone").take(_EXPECTED_ZONES)
-        self._expected = [row["zone"] for row in commonest]
+        # There are only a few hundred real time zones.
+        sizes = self._table.where("zone IS NOT NULL").groupBy("zone_name", "zone").count().collect()
+        sizes.sort(key=lambda row: (-row["count"], row.zone_name))
+        self._zone_of = {row.zone_name: row.zone for row in sizes}
+        self.commonest = list(dict.fromkeys(self._zone_of.values()))[:_EXPECTED_ZONES]
+
+    def valid_names(self) -> Column:
+        """A constant map from each listed name that is a real time zone to its checked form."""
+        sides = (self._zone_of.keys(), self._zone_of.values())
+        return F.map_from_arrays(*(F.lit(list(side)).cast("array<string>") for side in sides))
 
     def attach(self, flights: DataFrame) -> DataFrame:
         """Add both zones: as listed in ``origin_tz`` and ``dest_tz``, and checked in ``*_zone``."""
@@ -92,8 +99,8 @@ class AirportZones:
             "_lands": clock_reading("flight_date", arrival),
         }
         converted = {
-            "dep_unix": local_to_utc("_leaves", "origin_zone", self._expected),
-            "arr_unix": local_to_utc("_lands", "dest_zone", self._expected),
+            "dep_unix": local_to_utc("_leaves", "origin_zone", self.commonest),
+            "arr_unix": local_to_utc("_lands", "dest_zone", self.commonest),
         }
         # The day is added before converting, since a clock change may fall in between.
         next_day = f"timestamp_seconds(unix_seconds(_lands) + {SECONDS_PER_DAY})"
@@ -116,6 +123,11 @@ class AirportZones:
         return timed.withColumns(results).drop(*clocks)
 
 
+def lacks_zone() -> Column:
+    """Whether a flight with its zones attached has no valid one at either end."""
+    return F.expr("origin_zone IS NULL OR dest_zone IS NULL")
+
+
 def join_yearly_days(frame: DataFrame, days: DataFrame, date: str = "flight_date") -> DataFrame:
     """Left-join a table of yearly recurring days, such as ``lookups.federal_holiday_days``."""
     day = identifier(date)

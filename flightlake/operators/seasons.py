@@ -91,7 +91,9 @@ def year_over_year(flights: DataFrame, key: str = "origin") -> DataFrame:
         F.expr(f"{span} AS months"),
     )
     return (
-        series.select(key, "by_month", F.posexplode("months").alias("month_no", "year_month"))
+        # The window leaves one row per key in a single task; they are spread before they multiply.
+        series.repartition(flights.sparkSession.sparkContext.defaultParallelism, key)
+        .select(key, "by_month", F.posexplode("months").alias("month_no", "year_month"))
         .selectExpr(
             key,
             "year_month",

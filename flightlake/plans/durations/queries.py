@@ -2,6 +2,7 @@
 
 They answer the same questions as their counterparts for total delay, about time under way. A
 flight without a duration is left out of means and distributions, and gets the worst category.
+Given the target of ``analysis_table`` or ``staged_exploration``, they read the table kept there.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from flightlake.operators import association, distributions, exploration
 from flightlake.operators.cleaning import study_flights
 from flightlake.operators.features import AirportZones
 from flightlake.operators.summaries import keep_most_frequent
-from flightlake.sources.tables import read_flights, read_zones
+from flightlake.sources.tables import read_kept_analysis, read_staged, read_zones
 
 _MEASURE = "elapsed_minutes"
 
@@ -49,5 +50,7 @@ def carrier_duration_chi_square(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    if (kept := read_kept_analysis(spark, data_dir)) is not None:
+        return kept
     zones = AirportZones(read_zones(spark, data_dir))
-    return exploration.with_clock_duration(study_flights(read_flights(spark, data_dir)), zones)
+    return exploration.with_clock_duration(study_flights(read_staged(spark, data_dir)), zones)

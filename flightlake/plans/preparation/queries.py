@@ -1,20 +1,27 @@
-"""Queries that sample the flights and derive their times and calendar attributes."""
+"""Queries that sample the flights and derive their times and calendar attributes.
+
+The samples and the analysis table can also be drawn from the target of ``staging_append``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlake.functions.calendar import calendar_columns, date_from_parts
-from flightlake.jobs.preparation import ANALYSIS, write_analysis_table
+from flightlake.jobs.exploration import explore_archives
+from flightlake.jobs.preparation import write_analysis_table
 from flightlake.operators.exploration import FURTHER_FEATURES
-from flightlake.operators.features import AirportZones, with_local_times
+from flightlake.operators.features import AirportZones, lacks_zone, with_local_times
 from flightlake.operators.sampling import stratified_sample
 from flightlake.operators.selection import STUDY_YEARS, dated, operated
-from flightlake.schemas import ANALYSIS_COLUMNS
+from flightlake.operators.zone_inference import completed_lookup, infer_zones
+from flightlake.sources.exports import ExportFolder
+from flightlake.sources.scratch import materialize
 from flightlake.sources.store import TableStore
-from flightlake.sources.tables import read_flights, read_zones
+from flightlake.sources.tables import ANALYSIS, read_flights, read_staged, read_table, read_zones
 
 _FLIGHT = ("flight_date", "op_unique_carrier", "origin", "dest")
 
@@ -27,15 +34,14 @@ def yearly_sample(
     seed: int = 0,
 ) -> DataFrame:
     """Draw the same number of random operated flights from each year, as one table."""
-    eligible = operated(read_flights(spark, data_dir), years).select(*ANALYSIS_COLUMNS)
-    return stratified_sample(eligible, ["year"], size, seed)
+    return stratified_sample(operated(read_staged(spark, data_dir), years), ["year"], size, seed)
 
 
 def carrier_year_sample(
     spark: SparkSession, data_dir: str, size: int = 50, seed: int = 0
 ) -> DataFrame:
     """Draw equally many flights from every carrier and year, so small carriers show up too."""
-    eligible = operated(read_flights(spark, data_dir)).select(*ANALYSIS_COLUMNS)
+    eligible = operated(read_staged(spark, data_dir))
     return stratified_sample(eligible, ["year", "op_unique_carrier"], size, seed)
 
 
@@ -43,10 +49,25 @@ def analysis_table(spark: SparkSession, data_dir: str, target: str | None = None
     """Write the cleaned flights with their derived features, and return the main columns."""
     store = TableStore.for_job(spark, "analysis_table", target)
     zones = AirportZones(read_zones(spark, data_dir))
-    write_analysis_table(read_flights(spark, data_dir), zones, store)
+    write_analysis_table(read_staged(spark, data_dir), zones, store)
     return store.read(ANALYSIS).drop(*FURTHER_FEATURES)
 
 
+def staged_exploration(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    years: Sequence[int] = STUDY_YEARS,
+    size: int = 250_000,
+    seed: int = 0,
+) -> DataFrame:
+    """Stage the zipped flights, sample and analyse each year, write the reports, and sum it up."""
+    store = TableStore.for_job(spark, "staged_exploration", target)
+    zones = AirportZones(read_zones(spark, data_dir))
+    archives = read_table(spark, data_dir, "flight_archives")
+    return explore_archives(archives, zones, store, years, size, seed)
+
+
 def flight_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each flight's hhmm clocks into local timestamps and a wall-clock duration."""
     flights = read_flights(spark, data_dir).withColumn("flight_date", date_from_parts())
@@ -60,6 +81,32 @@ def flight_utc_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed.select(*_FLIGHT, "origin_tz", "dest_tz", "dep_utc", "arr_utc", "elapsed_minutes")
 
 
+def zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each year's operated flights that reports in UTC leave out for lack of a time zone."""
+    zones = AirportZones(read_zones(spark, data_dir))
+    left_out = F.count_if(lacks_zone())
+    return (
+        zones.attach(dated(operated(read_staged(spark, data_dir))))
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("flights"),
+            left_out.alias("flights_without_zone"),
+            (left_out / F.count("*")).alias("share_without_zone"),
+        )
+    )
+
+
+def airport_zone_inference(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Infer each unlisted airport's time zone, and write a completed airport_zones.parquet."""
+    listed = read_zones(spark, data_dir)
+    inferred = materialize(infer_zones(read_flights(spark, data_dir), AirportZones(listed)))
+    exports = ExportFolder.for_job(spark, "airport_zone_inference", target)
+    exports.publish("airport_zones", completed_lookup(listed, inferred))
+    return inferred
+
+
 def calendar_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every flight date by both week numbers, quarter, day of year, names and month."""
     days = dated(read_flights(spark, data_dir)).select("flight_date").distinct()

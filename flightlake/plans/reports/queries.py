@@ -11,12 +11,14 @@ from flightlake.operators.features import AirportZones
 from flightlake.operators.ordering import in_label_order
 from flightlake.operators.selection import operated, operated_delays
 from flightlake.operators.summaries import count_by, most_frequent, rank_by_mean, with_share
-from flightlake.sources.tables import read_flights, read_zones
+from flightlake.sources.tables import read_flights, read_kept_analysis, read_staged, read_zones
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the flights once and give counts and mean delays for all eight standard reports."""
-    cleaned = study_flights(read_flights(spark, data_dir))
+    if (kept := read_kept_analysis(spark, data_dir)) is not None:
+        return exploration.standard_reports(kept)
+    cleaned = study_flights(read_staged(spark, data_dir))
     return exploration.standard_reports(operated_delays(cleaned))
 
 

@@ -37,14 +37,20 @@ def test_from_csv_files_to_reports(spark, tmp_path, capsys):
     assert result_of("query", "flight_utc_times", store).first().elapsed_minutes == 180
     assert result_of("query", "dashboard_rollup", store).where("depth = 0").first().facts == 2
 
+    run("to-catalog", store, "fact_flights", "from_cli.facts", tmp_path / "catalog")
+    assert spark.table("from_cli.facts").count() == 2
+    run("land-csv", flights, tmp_path / "landed")
+    assert rows_of(result_of("query", "delay_by_year", tmp_path / "landed")) == [(2019, 1, 20.0)]
+
     run("folders", store)
     assert "(unused)" in capsys.readouterr().out
 
 
-def test_a_rerun_on_the_same_target_replaces_the_export(store, awkward_dir, small_dir):
+def test_a_rerun_on_the_same_target_replaces_the_export(spark, tmp_path, awkward_dir, small_dir):
     for data_dir in (small_dir, awkward_dir):
-        main(["query", "dashboard_extract", data_dir, "--target", store.root])
-    assert_matches_sql(store.read("extract"), equivalent_sql()["dashboard_extract"], awkward_dir)
+        main(["query", "dashboard_extract", data_dir, "--target", str(tmp_path)])
+    export = spark.read.parquet(f"{tmp_path}/extract.parquet")
+    assert_matches_sql(export, equivalent_sql()["dashboard_extract"], awkward_dir)
 
 
 def test_a_rerun_on_the_same_target_continues_from_its_copy(store, awkward_dir, capsys):

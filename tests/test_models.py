@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 from itertools import product
 
@@ -44,13 +45,25 @@ def test_adjusted_effects_with_one_carrier_or_one_delay(spark, other_delay):
     assert_ridge_solution(flights_frame(spark, rows))
 
 
-def test_arrival_model_beats_carrying_the_delay_over(spark, medium_dir):
+def test_arrival_model_beats_carrying_the_delay_over(spark, medium_dir, caplog):
+    caplog.set_level(logging.INFO, queries.log.name)
     scored = as_pandas(queries.arrival_delay_model(spark, medium_dir))
     later = operated(read_flights(spark, medium_dir)).where("year >= 2021")
     assert len(scored) == later.dropna(subset=["dep_delay", "arr_delay"]).count()
     assert np.isfinite(scored.predicted_arr_delay).all()
     model_error = (scored.predicted_arr_delay - scored.arr_delay).abs().mean()
-    assert model_error < 0.92 * (scored.dep_delay - scored.arr_delay).abs().mean()
+    baseline_error = (scored.dep_delay - scored.arr_delay).abs().mean()
+    assert model_error < 0.92 * baseline_error
+    reported = caplog.records[-1].args
+    assert reported == pytest.approx({"model": model_error, "baseline": baseline_error})
+
+
+@pytest.mark.parametrize(("limit", "predicted"), [(45, 22.5), (None, 100)])
+def test_the_limit_on_minutes_lost_en_route_can_be_lifted(spark, limit, predicted):
+    flights = flights_frame(spark, [flight(), flight(arr_delay=200)])
+    model = delays.fit_arrival_model(flights, en_route_limit=limit)
+    prediction = delays.predict_arrival_delay(model, flights).first().predicted_arr_delay
+    assert prediction == pytest.approx(predicted)
 
 
 def test_risk_model_ranks_and_is_calibrated(spark, medium_dir):
@@ -144,7 +157,7 @@ def test_few_distinct_profiles_get_a_cluster_each(spark):
     assert rows_of(found, "origin", "cluster_no") == [("A", 1), ("B", 1), ("C", 2)]
 
 
-def test_forecast_beats_last_week_and_zero(spark, medium_dir):
+def test_forecast_beats_last_week_and_zero(spark, medium_dir, caplog):
     table = as_pandas(demand.backtest_departures(read_flights(spark, medium_dir)))
     actual = table.actual_flights
     error = ((table.forecast_flights - actual) ** 2).sum()
@@ -153,6 +166,10 @@ def test_forecast_beats_last_week_and_zero(spark, medium_dir):
     assert (table.forecast_flights >= 0).all()
     assert set(table.groupby("origin").size()) == {28}
 
+    caplog.set_level(logging.INFO, queries.log.name)
+    queries.daily_departures_forecast(spark, medium_dir)
+    assert caplog.records[-1].args["forecast"] == pytest.approx(error)
+
 
 def test_forecast_learns_the_week_and_never_sees_the_test_period(spark):
     days = [date(2019, 3, 1) + timedelta(n) for n in range(84)]

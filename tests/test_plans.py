@@ -66,3 +66,9 @@ def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, small_
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         code = explain(QUERIES[name](spark, small_dir), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+@pytest.mark.parametrize("name", ["traffic_year_over_year", "delay_density"])
+def test_rows_are_spread_over_tasks_before_they_multiply(spark, small_dir, name):
+    below_expansion = explain(QUERIES[name](spark, small_dir)).partition("Generate")[2]
+    assert below_expansion.partition("Exchange ")[2].startswith("hashpartitioning")
