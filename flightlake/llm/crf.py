@@ -22,7 +22,7 @@ _INITIAL_BIAS = -8.0
 
 @dataclass
 class ChainCrf:
-    """The weights of the hashed features, the weight of any inside tag, and that of two in a row."""
+    """The weights of the hashed features, of any inside tag, and of two of those in a row."""
 
     weights: np.ndarray
     bias: float = _INITIAL_BIAS

@@ -87,5 +87,5 @@ def range_of(key: Column, starts: list[int]) -> Column:
     return F.aggregate(
         F.array(*steps),
         F.lit(0),
-        lambda found, step: F.when(F.get(table, found + step) <= key, found + step).otherwise(found),
+        lambda at, step: F.when(F.get(table, at + step) <= key, at + step).otherwise(at),
     )

@@ -54,7 +54,8 @@ class SpectrumKernel:
     """Maps texts to vectors whose dot products are the normalised presence kernel."""
 
     def __init__(self, longest_gram: int) -> None:
-        self._longest, self._is_letter, self._hasher = longest_gram, letter_table(), SubstringHasher()
+        self._longest = longest_gram
+        self._is_letter, self._hasher = letter_table(), SubstringHasher()
 
     def gram_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The row and the hash of each text's distinct n-grams. Without a letter, it has none."""
@@ -103,7 +104,8 @@ def fit_languages(
     The ``landmarks`` are shared equally among the languages. Rows with a null language, or with no
     letter in their text, are ignored. If none is left, the model knows no language.
     """
-    labelled = docs.select(F.col(lang).cast("string"), text).toDF("lang", "text").dropna(subset="lang")
+    labelled = docs.select(F.col(lang).cast("string"), text).toDF("lang", "text")
+    labelled = labelled.dropna(subset="lang")
     counts = dict(labelled.groupBy("lang").count().limit(landmarks + 1).collect())
     if len(counts) > landmarks:
         raise ValueError(f"{landmarks} landmarks are too few to give every language one")
@@ -119,20 +121,19 @@ def fit_languages(
 
     texts = chosen["text"].combine_chunks()
     grams, basis = _landmark_basis(SpectrumKernel(longest_gram), texts)
-    sums = (
-        sample.repartitionById(_TRAINING_TASKS, F.pmod("ticket", F.lit(_TRAINING_TASKS)).cast("int"))
-        .sortWithinPartitions("ticket", "lang")
-        .mapInArrow(partial(_normal_equations, texts, languages, longest_gram), "sums array<double>")
+    dealt = sample.repartitionById(_TRAINING_TASKS, (F.col("ticket") % _TRAINING_TASKS).cast("int"))
+    sums = dealt.sortWithinPartitions("ticket", "lang").mapInArrow(
+        partial(_normal_equations, texts, languages, longest_gram), "sums array<double>"
     )
     total = sums.toArrow()["sums"].to_numpy().sum().reshape(len(texts), -1)
     gram_matrix, targets = np.hsplit(total, [len(texts)])
     dual, *_ = np.linalg.lstsq(gram_matrix + ridge * basis @ basis.T, targets, rcond=1e-9)
-    # Scores are (vectors @ basis.T) @ dual. Multiplying the last two first gives a far smaller model.
+    # Scores are (vectors @ basis.T) @ dual. Multiplying the last two first shrinks the model.
     return LanguageModel(languages, longest_gram, grams, basis.T @ dual.astype(np.float32))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add each whole text's ``lang_pred``, and its ``score``: its share of the positive regressions.
+    """Add each whole text's ``lang_pred`` and its ``score``, a share of the positive outputs.
 
     A null text, one without a letter, and any text under a model that knows no language get
     ``und`` with score 0. Ties go to the first language in alphabetical order. Rows are scored

@@ -4,8 +4,8 @@ Each superstep works on all waiting pieces and all gaps, the room left in open s
 
 1. Open as many sequences as a lower bound shows to be needed.
 2. Range-sort pieces and gaps together, from long to short.
-3. Sweep the ranges in parallel, counting gaps up and pieces down. A piece and the nearest gap before
-   it at the same count are a pair: the gap is the piece's successor, the tightest one that fits.
+3. Sweep the ranges in parallel, counting gaps up and pieces down. A piece pairs with the nearest
+   gap before it at the same count. That gap is its successor, the tightest one that fits.
    Pieces that want the same gap have different counts, so it goes to the first in rank, and the
    others get the next tightest.
 4. Shrink the gaps by what they took, and repeat with the pieces that found none.
@@ -124,7 +124,8 @@ def sequences_needed(pieces: np.ndarray, gaps: np.ndarray) -> int:
     pieces_from, gaps_from = from_size_up(pieces), from_size_up(gaps)
     for size in np.flatnonzero(pieces):
         pieces_over = pieces_from[size] - gaps_from[size::size].sum()
-        needed = max(needed, -(-tokens_over[size] // capacity), -(-pieces_over // (capacity // size)))
+        places = capacity // size
+        needed = max(needed, -(-tokens_over[size] // capacity), -(-pieces_over // places))
     return int(needed)
 
 

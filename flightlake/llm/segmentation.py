@@ -57,7 +57,7 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
 
 
 def likeliest_split(name: str, counts: Mapping[str, int], total: int) -> list[str]:
-    """The words with the highest product of probabilities, by Viterbi. Ties favour a longer last."""
+    """The words with the highest product of probabilities, by Viterbi. Ties cut earlier."""
     per_word, per_letter = math.log(total + 2), math.log(_UNKNOWN_LETTER_ODDS)
 
     def cost(word: str) -> float:

@@ -19,7 +19,7 @@ _WORD = 8
 
 
 def suffix_rows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A matrix with ``data[start:start + length]`` in each row, padded with zeros to whole words."""
+    """A matrix with ``data[start:start + length]`` in each row, zero-padded to whole words."""
     width = (int(lengths.max()) // _WORD + 1) * _WORD
     rows = sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)[starts]
     rows *= np.arange(width) < lengths[:, None]

@@ -85,7 +85,7 @@ def id_slice(ids: Column | str, start: Column, count: Column) -> Column:
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     """Whether all it does is split by the byte-level pattern and merge, but never a separator."""
-    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    splitter, model, separator = tokenizer.pre_tokenizer, tokenizer.model, chr(_SEPARATOR)
     return (
         isinstance(splitter, ByteLevel)
         and splitter.use_regex
@@ -95,7 +95,7 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and not (model.continuing_subword_prefix or model.end_of_word_suffix)
         and tokenizer.normalizer is None
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-        and [token for token in tokenizer.get_vocab() if chr(_SEPARATOR) in token] == [chr(_SEPARATOR)]
+        and [token for token in tokenizer.get_vocab() if separator in token] == [separator]
     )
 
 
@@ -112,7 +112,7 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     is_plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD)
     plain, others = pc.indices_nonzero(is_plain), pc.indices_nonzero(pc.invert(is_plain))
-    ids = [_merge_pieces(tokenizer, words.take(plain)), _encode_texts(tokenizer, words.take(others))]
+    ids = _merge_pieces(tokenizer, words.take(plain)), _encode_texts(tokenizer, words.take(others))
     return pa.concat_arrays(ids).take(pc.sort_indices(pa.concat_arrays([plain, others])))
 
 
@@ -125,9 +125,10 @@ def _merge_pieces(tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
     spelled = _byte_alphabet().take(np.insert(data, bounds[1:], _SEPARATOR))
     text = spelled.tobytes().decode("utf-16-le")
     cuts = [*(bounds + np.arange(len(bounds)))[::_WORDS_PER_CALL].tolist(), len(text)]
+    calls = [text[start:end] for start, end in pairwise(cuts)]
 
     splitter, tokenizer.pre_tokenizer = tokenizer.pre_tokenizer, None
-    packed = b"".join(_encode_strings(tokenizer, [text[start:end] for start, end in pairwise(cuts)]))
+    packed = b"".join(_encode_strings(tokenizer, calls))
     tokenizer.pre_tokenizer = splitter
 
     ids = np.frombuffer(packed, ID_TYPE)
@@ -136,6 +137,6 @@ def _merge_pieces(tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
 
 
 def _byte_alphabet() -> np.ndarray:
-    """A byte's character in the vocabulary: itself if visible, or else the next free one from 256."""
+    """A byte's character in the vocabulary: itself if visible, or else the next one from 256."""
     visible = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
     return np.where(visible, np.arange(256), 255 + np.cumsum(~visible)).astype("<u2")

@@ -207,7 +207,9 @@ def _read_words(is_letter: np.ndarray, hasher: SubstringHasher, texts: pa.Array)
     return _Words(len(texts), row, start - origin, end - origin, clues.view(np.int64))
 
 
-def _map_words(compute: Callable[[_Words], pa.Array], result_type: str, text: Column | str) -> Column:
+def _map_words(
+    compute: Callable[[_Words], pa.Array], result_type: str, text: Column | str
+) -> Column:
     def prepare() -> Callable[[pa.Array], pa.Array]:
         read = _word_reader()
         return lambda texts: compute(read(texts))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from flightlake.llm.segmentation import names_in, segment_names
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def address(url: Column | str) -> Column:
@@ -23,7 +23,8 @@ def address(url: Column | str) -> Column:
     The host follows the first ``://``. If the URL is null or has none, both are empty.
     """
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
-    return F.struct(F.translate(host, _CAPITALS, _CAPITALS.lower()).alias("host"), path.alias("path"))
+    lowered = F.translate(host, ascii_uppercase, ascii_lowercase)
+    return F.struct(lowered.alias("host"), path.alias("path"))
 
 
 def rule_table(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
@@ -81,7 +82,7 @@ def _apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         F.sequence(F.lit(-1), F.lit(-deepest)),
         lambda labels: F.call_function("substring_index", F.col("host"), F.lit("."), labels),
     )
-    by_domain = rules.select(F.col("host").alias("domain"), F.col("path").alias("prefix"), "verdict")
+    by_domain = rules.select("host", "path", "verdict").toDF("domain", "prefix", "verdict")
     candidates = addresses.withColumn("domain", F.explode(F.array_distinct(domains)))
     rule = F.concat("domain", "prefix")
     precedence = F.struct(F.length(rule), F.length("domain"), "verdict", rule.alias("rule"))
@@ -117,4 +118,5 @@ def _with_block_score(addresses: DataFrame) -> DataFrame:
     blocked, allowed = addresses.agg(*by_verdict).first()
     evidence = F.coalesce(F.sum("weight").cast("double"), F.lit(0.0))
     log_odds = evidence + math.log((blocked + 1) / (allowed + 1))
-    return weighted.groupBy(addresses.columns).agg((1 / (1 + F.exp(-log_odds))).alias("block_score"))
+    score = 1 / (1 + F.exp(-log_odds))
+    return weighted.groupBy(addresses.columns).agg(score.alias("block_score"))

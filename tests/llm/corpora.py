@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.sources.literals import literal_table
+
 SYLLABLES = {
     "aa": ("ka", "lo", "mi", "nu", "pe", "ra", "si", "to", "vu", "ne", "ba", "di"),
     "bb": ("schw", "ück", "ötz", "pfl", "ärg", "eicht", "ung", "zw"),
@@ -33,8 +35,8 @@ ODD_TEXTS = (
 
 def prose(seed: int, words: int, lang: str = "aa") -> str:
     """Random words of an invented language."""
-    draw = random.Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
+    draw, syllables = random.Random(seed), SYLLABLES[lang]
+    return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words))
 
 
 def odd_rows(long_words: int = 200_000) -> list[tuple[int | None, str | None]]:
@@ -50,9 +52,11 @@ def odd_rows(long_words: int = 200_000) -> list[tuple[int | None, str | None]]:
     ]
 
 
-def documents(spark: SparkSession, rows: Iterable[Sequence], extra: Iterable[str] = ()) -> DataFrame:
+def documents(
+    spark: SparkSession, rows: Iterable[Sequence], extra: Iterable[str] = ()
+) -> DataFrame:
     """``(doc_id, text)`` rows in three partitions, with extra columns that hold their own names."""
-    frame = spark.createDataFrame(list(rows), "doc_id bigint, text string").coalesce(3)
+    frame = literal_table(spark, rows, "doc_id bigint, text string").coalesce(3)
     return frame.withColumns({name: F.lit(name) for name in extra})
 
 

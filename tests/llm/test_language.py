@@ -29,7 +29,8 @@ def plain_kernel(texts, others):
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [(None, "aa"), ("", "zz"), ("123", "zz"), ("no label", None)]
-    return fit_languages(spark.createDataFrame([*LABELLED * 2, *unusable], "text string, lang string"))
+    rows = [*LABELLED * 2, *unusable]
+    return fit_languages(spark.createDataFrame(rows, "text string, lang string"))
 
 
 def test_vectors_multiply_to_the_presence_kernel():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -20,7 +22,8 @@ def brute_force(rows, query_ids, k):
     for query in query_ids:
         scores = (matrix * units[query]).sum(axis=1)
         order = [at for at in np.lexsort([ids, -scores])[: k + 1] if ids[at] != query][:k]
-        yield from ((query, rank, int(ids[at]), float(scores[at])) for rank, at in enumerate(order, 1))
+        for rank, at in enumerate(order, start=1):
+            yield query, rank, int(ids[at]), float(scores[at])
 
 
 def recall(found, truth):
@@ -32,15 +35,17 @@ def test_recall_and_scores_on_realistic_embeddings(spark, medium_dir):
     rows = read_rows(medium_dir, "embeddings", "vec_id", "embedding")
     queries = sorted(vec_id for vec_id, _ in rows if vec_id % 50 == 0)
     found = rows_of(nearest_embeddings(spark, medium_dir))
-    assert [row[:2] for row in found] == [(query, rank) for query in queries for rank in range(1, 6)]
+    assert [row[:2] for row in found] == list(product(queries, range(1, 6)))
     assert recall(found, brute_force(rows, queries, 5)) >= 0.9
     cosine = {(row[0], row[2]): row[3] for row in brute_force(rows, queries, len(rows))}
-    assert [row[3] for row in found] == pytest.approx([cosine[row[::2]] for row in found], abs=1e-14)
+    for query, _, neighbour, score in found:
+        assert score == pytest.approx(cosine[query, neighbour], abs=1e-14)
 
 
 def test_clustered_vectors_need_few_leaves_and_calibration_carries_over(spark):
     draw = np.random.default_rng(0)
-    points = draw.normal(size=(40, 12))[draw.integers(0, 40, 4000)] + draw.normal(0, 0.4, (4000, 12))
+    centres = draw.normal(size=(40, 12))
+    points = centres[draw.integers(0, 40, 4000)] + draw.normal(0, 0.4, (4000, 12))
     rows = list(enumerate(points.tolist()))
     vectors = spark.createDataFrame(rows, SCHEMA)
     index = build_index(vectors, sample_size=2000, branching=6, leaf_size=16, shard_rows=500)

@@ -48,9 +48,11 @@ def test_realistic_and_odd_rows_are_cut_and_packed(spark, small_dir, tmp_path):
         ids = [*ids, 2]
         ends = list(range(len(ids), 0, -1024))[::-1]
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-            expected.append((doc_id, piece, start, end - start, zlib.crc32(pack_ids(ids[start:end]))))
+            checksum = zlib.crc32(pack_ids(ids[start:end]))
+            expected.append((doc_id, piece, start, end - start, checksum))
 
-    packed = sequence_packing(spark, write_corpus(tmp_path, [(*row, None) for row in rows])).collect()
+    folder = write_corpus(tmp_path, [(*row, None) for row in rows])
+    packed = sequence_packing(spark, folder).collect()
     assert_same_rows([row[:5] for row in packed], expected)
     assert_well_packed(packed, 1024)
 

@@ -18,7 +18,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     langs = list(SYLLABLES)
     clean = [(n, prose(n, 400, langs[n % 3]), langs[n % 3]) for n in range(120)]
     clean += [(120, prose(120, 50_000), None), (None, prose(121, 400), "aa")]
-    toxic = [(n, f" {INSULT} ".join(prose(n + at, 9) for at in (0, 1000, 2000)), "aa") for n in range(200, 230)]
+    toxic = [(n, f"{prose(n, 9)} {INSULT} {prose(9 * n, 9)}", "aa") for n in range(200, 230)]
     letterless = [(300, None, "aa"), (301, "", None), (302, "12 + 34", "bb")]
     copies = [(400, clean[0][1].upper(), "aa"), (401, clean[120][1] + " ka", "aa"), clean[5]]
     passage = f"|{prose(9000, 60)}|"
@@ -31,7 +31,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     docs = read_corpus(spark, folder).selectExpr("*", *(f"7 AS `{name}`" for name in clashing))
     remaining = clean + toxic + letterless + copies + sharing
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (name, stage), dropped in zip(filters, (toxic, letterless, copies, sharing[2:]), strict=True):
+    faults = toxic, letterless, copies, sharing[2:]
+    for (name, stage), dropped in zip(filters, faults, strict=True):
         result = save_step(stage(spark, docs, folder))
         for row in dropped:
             remaining.remove(row)

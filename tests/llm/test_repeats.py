@@ -25,7 +25,9 @@ from tests.llm.corpora import documents, odd_rows, prose, read_rows, write_corpu
 def plain_cuts(rows, length):
     """Each row's id, removed spans and remaining bytes."""
     texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    counts = Counter(
+        text[at : at + length] for text in texts for at in range(len(text) - length + 1)
+    )
     for (doc_id, _), text in zip(rows, texts, strict=True):
         keep = bytearray(b"\x01" * len(text))
         for at in range(len(text) - length + 1):
@@ -42,7 +44,9 @@ def assert_exact(spark, rows, length, **options):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"a" * 9, b"ab", b"\x00", b"\xff"]), min_size=2), st.integers(0, 3))
+@given(
+    st.lists(st.sampled_from([b"a" * 9, b"ab", b"\x00", b"\xff"]), min_size=2), st.integers(0, 3)
+)
 def test_suffixes_are_sorted_with_their_common_prefixes(parts, shallow_words):
     data = np.frombuffer(b"".join(parts * 2), np.uint8)
     starts = np.arange(len(data))

@@ -38,7 +38,8 @@ def components(nodes, links):
 
 
 def close_pairs(fingerprints, distance):
-    return [(a, b) for a, b in combinations(fingerprints, 2) if ((a ^ b) & WORD).bit_count() <= distance]
+    pairs = combinations(fingerprints, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) & WORD).bit_count() <= distance]
 
 
 def test_groups_match_all_pairs_on_realistic_and_odd_rows(spark, small_dir, tmp_path):

@@ -46,7 +46,8 @@ def test_files_hold_the_library_ids_in_order(spark, small_dir, tmp_path):
         for index, (ids, start) in enumerate(zip(encoded, starts))
     ]
     rows = [(3 * index - 50, text, None) for index, text in enumerate(texts)]
-    assert_same_rows(token_file_index(spark, write_corpus(tmp_path, rows[::-1])).collect(), expected)
+    folder = write_corpus(tmp_path, rows[::-1])
+    assert_same_rows(token_file_index(spark, folder).collect(), expected)
 
 
 def test_other_tokenizers_get_whole_texts(spark):
@@ -81,7 +82,9 @@ def test_codes_are_canonical():
 
 
 @settings(deadline=None, max_examples=30)
-@given(st.lists(st.lists(st.integers(0, 29), max_size=40), min_size=1, max_size=5), st.integers(1, 9))
+@given(
+    st.lists(st.lists(st.integers(0, 29), max_size=40), min_size=1, max_size=5), st.integers(1, 9)
+)
 def test_blocks_decode_together_and_alone(lists, block_ids):
     lengths = code_lengths(2 ** np.arange(30), max_bits=20).tolist()
     code = HuffmanCode(list(range(30)), lengths, block_ids)
@@ -96,7 +99,7 @@ def test_blocks_decode_together_and_alone(lists, block_ids):
 
 def test_shards_are_ordered_and_ranges_can_be_read(spark, tmp_path):
     random = np.random.default_rng(0)
-    lists = {index: random.zipf(1.5, index * 7 % 90).clip(0, 70_000).tolist() for index in range(60)}
+    lists = {n: random.zipf(1.5, n * 7 % 90).clip(0, 70_000).tolist() for n in range(60)}
     rows = [(index, pack_ids(ids)) for index, ids in lists.items()]
     rows = [(None, pack_ids([5, 6])), *rows, rows[-1], (70, None)]
     frame = spark.createDataFrame(rows[::-1], "doc_id bigint, ids binary")

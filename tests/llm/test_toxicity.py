@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 from itertools import product
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +12,7 @@ from flightlake.llm.crf import ChainCrf
 from flightlake.llm.queries import toxicity_scores
 from flightlake.llm.toxicity import fit_tagger, fit_toxicity, score_toxicity
 from tests.comparison import rows_of
+from tests.conftest import data_folder
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, write_corpus
 
 # Made up for the test. The second is an insult only as a whole.
@@ -68,9 +68,9 @@ def test_odd_rows_are_clean_and_the_end_of_a_long_text_counts(spark, model):
     assert [score for doc_id, score, _ in found if doc_id in (9000, 9001, 9002)] == [0, 0, 0]
 
 
-def test_held_out_documents_are_scored_well(spark, medium_dir):
+def test_held_out_documents_are_scored_well(spark):
     # In the smaller folders, most insults occur in too few labelled documents to be learned.
-    data_dir = str(Path(medium_dir).with_name("sf0.1"))
+    data_dir = data_folder("sf0.1")
     labels = dict(read_rows(data_dir, "labels", "doc_id", "toxic"))
     scored = rows_of(toxicity_scores(spark, data_dir).where("held_out"), "doc_id", "predicted")
     outcomes = [(labels[doc_id], predicted) for doc_id, predicted in scored if doc_id in labels]

@@ -79,7 +79,8 @@ def test_the_classifier_carries_rules_over_to_hosts_with_the_same_words(spark):
 
 
 def test_without_rules_everything_is_allowed(spark):
-    assert [(row.verdict, row.block_score) for row in judge(spark, ["x://a/"], [])] == [("allow", 0.5)]
+    (row,) = judge(spark, ["x://a/"], [])
+    assert (row.verdict, row.block_score) == ("allow", 0.5)
 
 
 def test_no_pages_give_no_rows_and_bad_rules_are_refused(spark):
