@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Toxic documents go, then those in no known language, then all but one of each group of near
-duplicates. Long repeated passages are cut out of the rest, which is tokenized and packed. Each stage
-takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that the classifiers learn from.
+duplicates. Long repeated passages are cut out of the rest, which is tokenized and packed. Each
+stage takes ``(spark, docs, sf_dir)``; the classifiers learn from the data folder ``sf_dir``.
 All but the last return the columns of ``docs``, whatever they are, and no rows for no rows.
 """
 
@@ -58,7 +58,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its packed ``ids`` and its place in a sequence. Null text is empty."""
+    """One row per piece, with its packed ``ids`` and place in a sequence. Null text is empty."""
     packed = pack_pieces(corpus.training_pieces(docs), corpus.SEQUENCE_TOKENS)
     return packed.select(*packed.drop("ids").columns, "ids")
 
