@@ -60,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     for command in land_csv, load:
         command.add_argument(
-            "--by-position", action="store_true", help="expect the standard layout, whatever the header"
+            "--by-position", action="store_true", help="assume the standard order of columns"
         )
     add("load-batches", _load_batches, "data_dir", "store").add_argument(
         "--batches", type=int, default=12

@@ -52,6 +52,7 @@ def write_analysis_table(
     )
     with store.commit() as commit:
         commit.replace(ANALYSIS, analysis, partition_by=["year"])
-        after = [("after", name, commit.rows[ANALYSIS], count) for name, count in written.get.items()]
-        commit.replace(CLEANING_REPORT, before.union(literal_table(store.spark, after, before.schema)))
+        after = [("after", name, commit.rows[ANALYSIS], n) for name, n in written.get.items()]
+        report = before.union(literal_table(store.spark, after, before.schema))
+        commit.replace(CLEANING_REPORT, report)
     return commit.rows

@@ -43,7 +43,7 @@ def load_in_batches(
     and before it is committed; if it agrees, that batch is abandoned. A load can only be finished
     with the rows that it began with.
     """
-    contents = run_together(store.spark, partial(fingerprint, flights), partial(fingerprint, airlines))
+    contents = run_together(store.spark, *(partial(fingerprint, t) for t in (flights, airlines)))
     beginning = "dimensions of flights of {} and airlines of {}".format(*contents)
     if beginning not in store.batches():
         _begin(flights, airlines, store, batches, beginning)

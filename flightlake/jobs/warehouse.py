@@ -78,7 +78,8 @@ def load_csv_files(
     with store.commit() as commit:
         flights = commit.route(*flights_and_rejects(parsed.withColumn("verdict", verdict)))[FLIGHTS]
         airlines = scan_csv(spark, airlines_path, schemas.AIRLINES, multi_line=True)
-        unknown_keys = _replace_star(commit, flights, airlines, {"airlines": airlines}, allow_unknown)
+        lookup = {"airlines": airlines}
+        unknown_keys = _replace_star(commit, flights, airlines, lookup, allow_unknown)
         star = read_star(commit)
         run_together(spark, partial(require_sound_keys, star), partial(require_no_orphans, star))
         _require_some_facts(commit, store)
@@ -132,7 +133,9 @@ def _replace_star(
     allow_unknown: bool,
 ) -> dict[str, int]:
     census, _ = run_together(
-        flights.sparkSession, partial(take_census, flights), partial(commit.replace_all, side_tables)
+        flights.sparkSession,
+        partial(take_census, flights),
+        partial(commit.replace_all, side_tables),
     )
     commit.replace_all(build_dimensions(census, airlines))
     unknown = Observation()

@@ -39,7 +39,7 @@ def lost_connections(flights: DataFrame, least: int = 30, most: int = 180) -> Da
     if not 0 <= least <= most:
         raise ValueError("connection times must be in order and not negative")
     cells = _events(flights, least, most).groupBy(*_TIMELINE, "minute", "year", "actual").count()
-    event = "struct(actual, if(year IS NULL, count, 0) AS left, if(year IS NULL, 0, count) AS arrived)"
+    event = "struct(actual, nvl2(year, 0, count) AS left, nvl2(year, count, 0) AS arrived)"
     minutes = (
         in_time_blocks(cells, look_back=most - least)
         .repartition(*_TIMELINE, "block")
@@ -49,7 +49,8 @@ def lost_connections(flights: DataFrame, least: int = 30, most: int = 180) -> Da
             F.expr(f"collect_list({event}) FILTER (WHERE actual IS NOT NULL) AS events"),
         )
     )
-    in_reach = Window.partitionBy(*_TIMELINE, "block").orderBy("minute").rangeBetween(least - most, 0)
+    timeline = Window.partitionBy(*_TIMELINE, "block").orderBy("minute")
+    in_reach = timeline.rangeBetween(least - most, 0)
     departs = F.isnull("year")
     reachable = {
         "offered": F.sum(F.when(departs, F.col("flights"))).over(in_reach),
@@ -74,7 +75,7 @@ def lost_connections(flights: DataFrame, least: int = 30, most: int = 180) -> Da
 
 
 def _events(flights: DataFrame, least: int, most: int) -> DataFrame:
-    """Each flight's departure and arrival, once with its other end as ``neighbour`` and once without.
+    """Each flight's departure and arrival, with and without its other end as ``neighbour``.
 
     Only an arrival has a ``year``. Its ``minute`` is the last at which an onward flight may be
     scheduled, and ``actual`` the first at which one may really leave. A disrupted flight has none.

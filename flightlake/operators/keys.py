@@ -55,8 +55,8 @@ def number_rows(
 
     ``sizes`` has a column of ``rows`` that groups them, such as their date, and the exact ``count``
     of each of its values. Ids rise with the group. A group of over ``cell_rows`` is divided into
-    cells by a hash of its rows, which takes one more scan to count. A cell starts where those before
-    it end and is numbered in the order of its values, so the same rows always get the same ids.
+    cells by a hash of its rows, which takes one more scan to count. A cell starts where the
+    last one ends and is numbered in the order of its values, so the same rows get the same ids.
     """
     group, columns = sizes.columns[0], rows.columns
     cell = [group, "_cell"]

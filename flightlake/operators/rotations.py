@@ -79,5 +79,5 @@ def aircraft_chains(legs: DataFrame) -> DataFrame:
 
 
 def _rotation() -> WindowSpec:
-    """An aircraft's legs in order. Repeats are merged first, so the timetable bounds their number."""
+    """An aircraft's legs in order. Repeats are merged first, so the timetable bounds them."""
     return Window.partitionBy("aircraft_id").orderBy("crs_dep_utc")

@@ -122,9 +122,13 @@ class Commit:
         return received
 
     def rewrite_parts(
-        self, table: str, part: Column, names: Sequence[int], change: Callable[[DataFrame], DataFrame]
+        self,
+        table: str,
+        part: Column,
+        names: Sequence[int],
+        change: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Rewrite some parts of a table that has a folder for each whole number that ``part`` gives.
+        """Rewrite some parts of a table that has a folder for each whole number ``part``.
 
         ``change`` gets the rows of the named parts, and must return rows for each and no other.
         """

@@ -55,7 +55,7 @@ def start_merging(
 def start_totalling(
     terms: DataFrame, key: Sequence[str], folder: str, every: str | None, least: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Keep, for a small number of keys, the minimum of the ``least`` columns and the others' sums."""
+    """Keep, for each of a few keys, the minimum of the ``least`` columns and the others' sums."""
     totals = [
         (F.min if name in least else F.sum)(name).alias(name)
         for name in terms.columns

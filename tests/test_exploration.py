@@ -50,7 +50,8 @@ def test_every_stage_is_kept_and_a_rerun_stages_nothing_more(spark, store, tmp_p
         (2020, 9, 9, 4, 4, 0, 0.0, 180.0),
     ]
     assert store.read("staged_flights").count() == len(rows)
-    assert rows_of(queries.yearly_sample(spark, store.root, size=4)) == rows_of(store.read("sample"))
+    drawn_again = queries.yearly_sample(spark, store.root, size=4)
+    assert rows_of(drawn_again) == rows_of(store.read("sample"))
     reports = rows_of(store.read("reports"))
     assert len({report for report, *_ in reports}) == 8 and ("year", "2019", 2, 20.0) in reports
 
@@ -61,19 +62,20 @@ def test_a_zone_is_inferred_from_round_trips_and_added_to_the_lookup(spark, tmp_
     rows = [
         flight(winter, dest="NEW", crs_dep_time=800, crs_arr_time=1000),
         flight(winter, origin="NEW", dest="AAA", crs_dep_time=2200, crs_arr_time=610),
-        flight(dest="ONE WAY"),
-        flight(origin="BAD", dest="ONE WAY"),
+        flight(dest="SINK"),
+        flight(origin="BAD", dest="SINK"),
     ]
     zones = [*ZONES, ("LLL", "America/Los_Angeles"), ("PPP", "America/Phoenix")]
     data_dir, target = write_tables(tmp_path, flights=rows, airport_zones=zones), tmp_path / "out"
     inferred = queries.airport_zone_inference(spark, data_dir, str(target))
-    assert rows_of(inferred) == [("NEW", 2, 10.0, "America/Los_Angeles"), ("ONE WAY", 0, None, None)]
+    assert rows_of(inferred) == [("NEW", 2, 10.0, "America/Los_Angeles"), ("SINK", 0, None, None)]
     completed = [(*row, False) for row in zones] + [("NEW", "America/Los_Angeles", True)]
     assert_same_rows(spark.read.parquet(f"{target}/airport_zones.parquet").collect(), completed)
 
 
 def test_falling_back_on_built_in_zones_reports_the_flights_left_out(spark, tmp_path, caplog):
-    data_dir = write_tables(tmp_path, flights=[flight(origin="ATL", dest="ORD"), flight(), flight()])
+    rows = [flight(origin="ATL", dest="ORD"), flight(), flight()]
+    data_dir = write_tables(tmp_path, flights=rows)
     with caplog.at_level(logging.WARNING):
         read_zones(spark, data_dir)
     assert "2 of 3 flights lack a zone" in caplog.text

@@ -133,7 +133,8 @@ def test_each_file_is_read_by_its_own_header(exports, tmp_path):
     source.mkdir()
     files = {
         "a b+é.csv": '\ufeffYEAR,ORIGIN,DEP_DELAY,ARR_DELAY\r\n2019,"A,""",20,5\r\n2019,A,20\r\n',
-        "b.csv": '"x,y",Arr_Delay,"dep_delay",origin,year\n?,5.00,20,NA,2020\n,,,,\n?,5,20,B,2020,\n'
+        "b.csv": '"x,y",Arr_Delay,"dep_delay",origin,year\n'
+        '?,5.00,20,NA,2020\n,,,,\n?,5,20,B,2020,\n'
         '"x,y",Arr_Delay,"dep_delay",origin,year\n?,late,20,B,2020\n',
         "c.csv": "YEAR,ORIGIN,DEP_DELAY\n2021,C,20\n",
         "empty.csv": "",
@@ -143,7 +144,11 @@ def test_each_file_is_read_by_its_own_header(exports, tmp_path):
 
     written = landing.land_by_header(source, exports, columns)
     assert written == {"flights": 3, "rejected_lines": 3, "refused_files": 1}
-    landed = [("a b+é.csv", 2019, 'A,"', 20, 5), ("b.csv", *[None] * 4), ("b.csv", 2020, "NA", 20, 5)]
+    landed = [
+        ("a b+é.csv", 2019, 'A,"', 20, 5),
+        ("b.csv", None, None, None, None),
+        ("b.csv", 2020, "NA", 20, 5),
+    ]
     assert rows_of(exports.read("flights"), "file_name", *columns) == landed
     assert rows_of(exports.read("refused_files")) == [("c.csv", ["arr_delay"])]
     assert rows_of(exports.read("rejected_lines"), "file_name", "reason") == [

@@ -49,8 +49,8 @@ def test_connections_across_new_year_belong_to_the_inbound_flight(spark):
     def onward(clock, **changes):
         return flight(date(2020, 1, 1), origin="HUB", crs_dep_time=clock, **changes)
 
-    inbound = flight(date(2019, 12, 31), dest="HUB", crs_dep_time=2200, crs_arr_time=10, arr_delay=20)
-    rows = [inbound, inbound | {"diverted": 1}]
+    inbound = flight(date(2019, 12, 31), dest="HUB", crs_dep_time=2200, crs_arr_time=10)
+    rows = [inbound | {"arr_delay": 20}, inbound | {"diverted": 1}]
     rows += [onward(39), onward(311), onward(100, dest="AAA"), onward(100, op_unique_carrier="K2")]
     rows += [onward(40, dep_delay=19), onward(40, dep_delay=20), onward(310, cancelled=1)]
     assert rows_of(lost_connections(flights_frame(spark, rows))) == [

@@ -93,7 +93,7 @@ def test_a_late_row_joins_two_episodes_in_a_running_stream(spark, tmp_path):
         stream.stop()
 
 
-def test_a_late_row_rewrites_only_its_month_and_joins_episodes_across_months(spark, store, tmp_path):
+def test_a_late_row_rewrites_only_its_month_and_joins_across_months(spark, store, tmp_path):
     times = [(date(2019, 1, 5), 800), (date(2019, 2, 28), 2100), (date(2019, 3, 1), 230)]
     data_dir = str(tmp_path / "data")
     deliver(data_dir, "flights", 0, [flight(on, crs_dep_time=at, cancelled=1) for on, at in times])

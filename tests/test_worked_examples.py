@@ -83,7 +83,13 @@ EXPECTED = {
     "busiest_origins": ("true", [(1, "AAA", 5, 5 / 6), (2, "CCC", 1, 1 / 6)]),
     "delay_category_counts": (
         "true",
-        [(1, "A tiempo", 2), (2, "Leve", 1), (3, "Moderado", 2), (4, "Fuerte", 0), (5, "Crítico", 1)],
+        [
+            (1, "A tiempo", 2),
+            (2, "Leve", 1),
+            (3, "Moderado", 2),
+            (4, "Fuerte", 0),
+            (5, "Crítico", 1),
+        ],
     ),
     "carrier_category_crosstab": ("true", [("K1", 2, 1, 2, 0, 0), ("K2", 0, 0, 0, 0, 1)]),
     "flight_status_counts": (
