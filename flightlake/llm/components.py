@@ -13,9 +13,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node that reaches a smaller one; the root is the smallest.
 
     ``links`` has columns ``a`` and ``b``. Repeated links, loops and links with a null end change
-    nothing. The rounds alternate the large-star and small-star moves (Kiveris and others,
+    nothing. The passes alternate the large-star and small-star moves (Kiveris and others,
     "Connected Components in MapReduce and Beyond", 2014), which never add to the number of edges.
-    The members of a component are never gathered, and each round's edges are saved.
+    The members of a component are never gathered, and each pass's edges are saved.
     """
     edges = links.where(F.col("a") != F.col("b"))
     edges = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))

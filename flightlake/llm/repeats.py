@@ -38,6 +38,7 @@ from flightlake.llm.suffix_sort import sort_suffixes, suffix_rows
 
 # Names a stretch of text: its document's key, and its place there.
 _STRETCH = ["id", "digest", "offset", "end"]
+_STRETCH_WINDOWS = 1 << 14
 
 # Shorter anchors would be shared by chance.
 _FIRST_ANCHOR_BYTES = 32
@@ -70,8 +71,8 @@ def cut_repeats(
         raise ValueError("min_bytes must be at least 1, and bucket_size at least 4")
     key = document_key(doc_id, text)
     content = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
-    whole = docs.select(key["id"], key["digest"], F.lit(0), F.length(content), content)
-    found = _repeated_stretches(whole.toDF(*_STRETCH, "bytes"), min_bytes, bucket_size)
+    whole = docs.select(key["id"], key["digest"], content).toDF("id", "digest", "bytes")
+    found = _repeated_stretches(_in_stretches(whole, min_bytes), min_bytes, bucket_size)
 
     key_name, spans_name = spare_name(docs, "key"), spare_name(docs, "found")
     by_document = found.groupBy(F.struct("id", "digest").alias(key_name)).agg(
@@ -98,6 +99,15 @@ def remove_repeats(
     return cut.select(F.col("row").withField(text, remaining).alias("row")).select("row.*")
 
 
+def _in_stretches(texts: DataFrame, length: int) -> DataFrame:
+    """Cut the texts into rows of bounded size, which overlap so that each window lies in one."""
+    last_window = F.length("bytes") - length
+    offsets = F.when(last_window >= 0, F.sequence(F.lit(0), last_window, F.lit(_STRETCH_WINDOWS)))
+    content = F.substring("bytes", F.col("offset") + 1, _STRETCH_WINDOWS + length - 1)
+    stretches = texts.withColumn("offset", F.explode(offsets)).withColumn("bytes", content)
+    return stretches.withColumn("end", F.col("offset") + F.length("bytes"))
+
+
 def _repeated_stretches(texts: DataFrame, length: int, bucket_size: int) -> DataFrame:
     """Stretches, which may overlap, that together cover exactly the repeated windows."""
     choices, passes = max(length - _FIRST_ANCHOR_BYTES, length // 2) + 1, []

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flightlake.llm.frames import save_step, spare_name, with_fields
 from flightlake.llm.segmentation import names_in, segment_names
+from flightlake.sources.literals import literal_table
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -36,7 +37,7 @@ def rule_table(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
         if verdict not in (ALLOW, BLOCK) or not host:
             raise ValueError(f"not a rule: {line!r}")
         rules.append((verdict, host.lower(), slash + path))
-    return spark.createDataFrame(rules, "verdict string, host string, path string")
+    return literal_table(spark, rules, "verdict string, host string, path string")
 
 
 def judge_urls(
@@ -60,8 +61,11 @@ def judge_urls(
     stay. An empty table gives no rows.
     """
     addresses = pages.select(address(url).alias("address")).select("address.*").distinct()
-    ruled = save_step(_apply_rules(addresses, save_step(rules)))
-    worded = ruled.join(save_step(_host_words(ruled, word_counts)), "host", "left")
+    # Rows for single words carry these digests, since a long address has many words.
+    keys = {"host_key": F.col("host"), "key": F.concat("host", "path")}
+    digests = {name: F.unhex(F.sha2(text, 256)) for name, text in keys.items()}
+    ruled = save_step(_apply_rules(addresses, save_step(rules)).withColumns(digests))
+    worded = ruled.join(save_step(_host_words(ruled, word_counts)), "host_key", "left")
     worded = save_step(worded.withColumn("host_words", F.coalesce("host_words", F.array())))
 
     by_score = F.when(F.col("block_score") > block_above, BLOCK).otherwise(ALLOW)
@@ -92,19 +96,21 @@ def _apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _host_words(addresses: DataFrame, word_counts: DataFrame) -> DataFrame:
-    hosts = addresses.select("host").distinct()
-    names = hosts.select("host", F.posexplode(names_in("host")).alias("place", "name"))
+    hosts = addresses.select("host_key", "host").distinct()
+    names = hosts.select("host_key", F.posexplode(names_in("host")).alias("place", "name"))
     splits = save_step(segment_names(names.select("name").distinct(), word_counts))
     in_order = F.sort_array(F.collect_list(F.struct("place", "words")))["words"]
-    return names.join(splits, "name").groupBy("host").agg(F.flatten(in_order).alias("host_words"))
+    by_host = names.join(splits, "name").groupBy("host_key")
+    return by_host.agg(F.flatten(in_order).alias("host_words"))
 
 
 def _with_block_score(addresses: DataFrame) -> DataFrame:
     """Naive Bayes with add-one smoothing. Tokens that no ruled address has are left out."""
     path_words = F.transform(names_in("path"), lambda word: F.concat(F.lit("/"), word))
-    tokens = addresses.withColumn("token", F.explode_outer(F.concat("host_words", path_words)))
+    token = F.explode(F.concat("host_words", path_words))
+    tokens = addresses.select("key", "verdict", token.alias("token"))
     by_verdict = [F.count_if(F.col("verdict") == name).alias(name) for name in (BLOCK, ALLOW)]
-    counts = save_step(tokens.dropna(subset=["verdict", "token"]).groupBy("token").agg(*by_verdict))
+    counts = save_step(tokens.dropna(subset="verdict").groupBy("token").agg(*by_verdict))
 
     vocabulary, *totals = counts.agg(F.count("*"), F.sum(BLOCK), F.sum(ALLOW)).fillna(1).first()
     in_blocked, in_allowed = (
@@ -113,10 +119,10 @@ def _with_block_score(addresses: DataFrame) -> DataFrame:
     )
     # Decimals add up to the same sum in any order.
     weight = F.log(in_blocked / in_allowed).cast("decimal(18, 12)")
-    weighted = tokens.join(counts.select("token", weight.alias("weight")), "token", "left")
+    weighted = tokens.join(counts.select("token", weight.alias("weight")), "token")
+    evidence = weighted.groupBy("key").agg(F.sum("weight").cast("double").alias("evidence"))
 
     blocked, allowed = addresses.agg(*by_verdict).first()
-    evidence = F.coalesce(F.sum("weight").cast("double"), F.lit(0.0))
-    log_odds = evidence + math.log((blocked + 1) / (allowed + 1))
+    log_odds = F.coalesce("evidence", F.lit(0.0)) + math.log((blocked + 1) / (allowed + 1))
     score = 1 / (1 + F.exp(-log_odds))
-    return weighted.groupBy(addresses.columns).agg(score.alias("block_score"))
+    return addresses.join(evidence, "key", "left").withColumn("block_score", score)

@@ -65,7 +65,7 @@ def test_report_on_realistic_and_odd_rows(spark, small_dir, tmp_path):
     rows += [(9200, f"<{passage[:199]}>"), (9201, f"[{passage[:199]}]")]
     rows += [(9202, passage[300:500]), (9203, f"({passage[300:500]})")]
     rows += [(9204, passage[600:750]), (9205, passage[750:900]), (9206, passage[600:900])]
-    rows += [(9207, "#" + "=" * 200), (9208, "+" * 201), (9209, prose(100, 30_000)[65_400:65_700])]
+    rows += [(9207, "#" + "=" * 200), (9208, "+" * 201), (9209, prose(100, 30_000)[16_300:16_700])]
     expected = [
         (doc_id, len(kept) + removed, removed, len(spans), sha256(kept).hexdigest())
         for doc_id, spans, kept in plain_cuts(rows, 200)

@@ -42,6 +42,7 @@ def test_viterbi_finds_the_likeliest_of_all_splits(name):
 
 
 def test_the_longest_fitting_rule_decides(spark):
+    long_host, long_path = "x" * 200_000 + ".ab" * 50_000 + ".net", "/fr" * 100_000
     cases = {
         "https://Example.COM/en/A?x=/y#z": ("example.com", "/en/A", "example.com/en/"),
         "http://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/"),
@@ -52,7 +53,7 @@ def test_the_longest_fitting_rule_decides(spark):
         "http://example.com:80/en/": ("example.com:80", "/en/", None),
         "ftp://net/es/\n#://b": ("net", "/es/\n", "net/es/"),
         "://ÉA.planet/fr/": ("Éa.planet", "/fr/", None),
-        f"http://{'x' * 5000}.net/fr/": (f"{'x' * 5000}.net", "/fr/", "net/fr/"),
+        f"http://{long_host}{long_path}": (long_host, long_path, "net/fr/"),
         "example.com/en/": ("", "", None),
         "": ("", "", None),
         None: ("", "", None),
