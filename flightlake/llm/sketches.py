@@ -24,6 +24,14 @@ _HIGHEST_HASH = (1 << 63) - 1
 
 def bottom_k(text: Column | str, size: int = SKETCH_SIZE, shingle_words: int = 5) -> Column:
     """The text's sketch. A long text is sketched part by part, and the sketches are merged."""
+    return bottom_k_of({"sketch": text}, size, shingle_words)["sketch"]
+
+
+def bottom_k_of(
+    texts: Mapping[str, Column | str], size: int = SKETCH_SIZE, shingle_words: int = 5
+) -> Column:
+    """The sketches of several texts of a row, as a struct of their names, from one Python step."""
+    names = list(texts)
 
     def sketch(content: bytes) -> np.ndarray:
         smallest = np.zeros(0, np.int64)
@@ -32,10 +40,12 @@ def bottom_k(text: Column | str, size: int = SKETCH_SIZE, shingle_words: int = 5
             smallest = sorted_distinct(merged)[:size]
         return smallest
 
-    def sketches(texts: pa.Array) -> pa.Array:
-        return pa.array([sketch(content) for content in texts.to_pylist()], pa.list_(pa.int64()))
+    def sketches(*columns: pa.Array) -> pa.Array:
+        lists = [pa.array(map(sketch, each.to_pylist()), pa.list_(pa.int64())) for each in columns]
+        return pa.StructArray.from_arrays(lists, names)
 
-    return map_slices(lambda: sketches, "array<bigint>", utf8_bytes(text))
+    fields = ", ".join(f"`{name}` array<bigint>" for name in names)
+    return map_slices(lambda: sketches, fields, *map(utf8_bytes, texts.values()))
 
 
 def merge(one: Column | str, other: Column | str, size: int = SKETCH_SIZE) -> Column:
@@ -58,7 +68,7 @@ def merge_by(
 
 
 def resemblance(one: Column | str, other: Column | str, size: int = SKETCH_SIZE) -> Column:
-    """The estimated share of all their shingles that two texts have in common; 1 if they have none."""
+    """The estimated share of all their shingles that two texts both have; 1 if they have none."""
     one, other = _or_empty(one), _or_empty(other)
     return _share_in_both(F.array_union(one, other), one, other, size)
 
