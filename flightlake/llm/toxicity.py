@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -77,20 +78,21 @@ def fit_toxicity(
 
 
 def mark_spans(
-    labelled: DataFrame, min_precision: float = 0.9, min_evidence: float = 8.0
+    labelled: DataFrame, min_precision: float = 0.9, min_odds: float = 10.0
 ) -> DataFrame:
     """Turn a sample of ``(text, toxic)`` into ``(text, spans)``, one row per group of near copies.
 
-    A clue is a word or word stem whose documents are toxic at ``min_precision`` or more, with a log
-    likelihood ratio of ``min_evidence`` against the overall rate. The spans of a toxic document are
-    its words with a clue. Near copies count once, or all their rare words would look like clues.
+    A clue is a word or word stem whose documents are toxic at ``min_precision`` or more. Its
+    likelihood ratio against the overall rate must be ``min_odds`` times the number of documents,
+    since a larger sample has more chance matches. The spans of a toxic document are its words with
+    a clue. Near copies count once, or all their rare words would look like clues.
     """
     read = _map_words(_clues_and_family, "clues array<bigint>, family bigint", "text")
     rows = with_fields(labelled.select("text", "toxic"), read)
     first = F.min(F.struct("text", "toxic", "clues"))
     examples = save_step(rows.groupBy("family", "toxic").agg(first.alias("row")).select("row.*"))
 
-    base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    size, base_rate = examples.agg(F.count("*"), F.avg(F.col("toxic").cast("int"))).first()
     clues = np.zeros(0, np.int64)
     if base_rate not in (None, 0, 1):
         counts = examples.select("toxic", F.explode("clues").alias("clue")).groupBy("clue")
@@ -99,7 +101,7 @@ def mark_spans(
         evidence = F.col("toxic") * F.log(precision / base_rate) + F.coalesce(
             clean * F.log((1 - precision) / (1 - base_rate)), F.lit(0.0)
         )
-        strong = counts.where((precision >= min_precision) & (evidence >= min_evidence))
+        strong = counts.where((precision >= min_precision) & (evidence >= log(min_odds * size)))
         clues = strong.where(precision > base_rate).toArrow()["clue"].to_numpy()
 
     def spans_of_clues(words: _Words) -> pa.Array:
