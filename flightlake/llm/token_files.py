@@ -23,6 +23,9 @@ from flightlake.llm.huffman import HuffmanCode, code_lengths
 from flightlake.llm.tokens import ID_TYPE, id_count, id_slice
 from flightlake.sources.files import SharedPath
 
+# Beyond this many, shards grow instead, so that the manifest and the sample of ids stay small.
+_MOST_SHARDS = 1 << 16
+
 _SHARD_SCHEMA = (
     "shard int, doc_id bigint, offset bigint, n_tokens bigint, "
     "checkpoints array<bigint>, bits binary"
@@ -58,7 +61,8 @@ def write_token_files(
         "block_ids": block_ids,
     }
 
-    starts = range_starts(saved, F.col("doc_id"), int(counts.sum()) // shard_ids + 1)
+    wanted_shards = min(int(counts.sum()) // shard_ids + 1, _MOST_SHARDS)
+    starts = range_starts(saved, F.col("doc_id"), wanted_shards)
     shards = max(len(starts), 1)
     coded = map_slices(
         lambda: HuffmanCode(**code).encode, "bits binary, checkpoints array<bigint>", F.col("ids")
