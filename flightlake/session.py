@@ -56,9 +56,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def run_together(
+    spark: SparkSession, *actions: Callable[[], Result], at_most: int | None = None
+) -> list[Result]:
     """Submit independent Spark actions at once, so that small ones don't leave executors idle."""
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_most) as pool:
         futures = [pool.submit(inherit(action)) for action in actions]
     return [future.result() for future in futures]
