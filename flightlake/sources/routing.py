@@ -41,12 +41,13 @@ def write_routed(
     main, *sides = tables
     carrier = next(name for name in tables[main] if frame.schema[name].dataType == StringType())
     goes_to = F.col("destination")
-    values = {name: F.when(goes_to == main, F.col(name)) for name in tables[main]}
+    values = {name: F.when(goes_to == main, F.col(name)) for name in (carrier, *partition_by)}
     for side in sides:
         record = F.to_json(F.struct(*tables[side]), _EXACT_TIMES)
         values[carrier] = values[carrier].when(goes_to == side, record)
+    routed = frame.withColumn("destination", destination).withColumns(values)
     rows = write_parquet(
-        frame.withColumn("destination", destination).withColumns(values).select(*values, goes_to),
+        routed.select(*tables[main], goes_to),
         folder,
         ["destination", *partition_by],
         **{table: F.count_if(goes_to == table) for table in tables},
