@@ -69,9 +69,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with the smallest id, of each of the ``near_duplicate_groups``."""
     _, _, leaders = _group(docs, shingle_words, max_distance, doc_id, text)
-    key = spare_name(docs, "key")
-    keyed = docs.withColumn(key, document_key(doc_id, text)).dropDuplicates([key])
-    return keyed.join(leaders.select(F.col("leader.key").alias(key)), key, "left_semi").drop(key)
+    # Joining on the key's fields, unlike on the struct, reuses the shuffle that drops repeats.
+    names = {spare_name(docs, field): field for field in ("id", "digest")}
+    key = document_key(doc_id, text)
+    keyed = docs.withColumns({name: key[field] for name, field in names.items()})
+    kept = leaders.select("leader.key.*").toDF(*names)
+    return keyed.dropDuplicates([*names]).join(kept, [*names], "left_semi").drop(*names)
 
 
 def _group(

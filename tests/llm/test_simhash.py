@@ -13,8 +13,10 @@ from flightlake.llm.components import connected_components
 from flightlake.llm.hamming import hamming_links, segment_layout
 from flightlake.llm.queries import simhash_groups
 from flightlake.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from flightlake.session import session_settings
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, write_corpus
+from tests.plan_inspection import NO_BROADCASTS, explain
 
 WORD = (1 << 64) - 1
 
@@ -97,9 +99,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 3000)
     rows = [(5, text), (3, text.upper()), (4, text + " more"), (None, text), (8, None), (7, "")]
     rows += [(6, prose(2, 50)), (6, prose(2, 50)), (6, prose(3, 50)), (None, prose(4, 50))]
-    docs = documents(spark, rows, extra=["key", "fingerprint", "root", "salt"])
+    docs = documents(spark, rows, extra=["id", "key", "fingerprint", "root", "salt"])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    with session_settings(spark, NO_BROADCASTS):
+        # One shuffle of the texts, and one of the leaders' keys.
+        assert explain(kept).count("Exchange") == 2
     expected = [rows[1], rows[5], *rows[7:]]
     assert_same_rows(kept.collect(), [(*row, *docs.columns[2:]) for row in expected])
 
