@@ -7,14 +7,16 @@ rows get equal results, and other columns are untouched.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flightlake.llm.arrays import binary_array, flat_bytes, map_slices, utf8_bytes
+from flightlake.llm.arrays import binary_array, flat_bytes, map_slices, struct_array, utf8_bytes
 from flightlake.llm.prefix_table import PrefixTable, Vocabulary
 from flightlake.llm.tokens import ID_BYTES, ID_TYPE, pack_ids
 from flightlake.llm.wordwise import TEXT_SLICE_BYTES, WordwiseEncoder
@@ -35,14 +37,24 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that packed ids stand for. Null is empty, and an unknown id fails the job."""
+    decode_ids = partial(_decode, _tokens_by_id(vocabulary))
+    return map_slices(lambda: decode_ids, "binary", F.coalesce(ids, F.lit(b"")))
+
+
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A text's ``ids`` and the bytes ``decoded`` from them, with one Python worker, not two."""
     tokens = _tokens_by_id(vocabulary)
 
-    def decode_slice(packed: pa.Array) -> pa.Array:
-        data, bounds = flat_bytes(packed)
-        content, token_bounds = _spell(tokens, data)
-        return binary_array(content, token_bounds[bounds // ID_BYTES])
+    def both_ways(encode_texts: WordwiseEncoder, texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts)
+        return struct_array(ids=ids, decoded=_decode(tokens, ids))
 
-    return map_slices(lambda: decode_slice, "binary", F.coalesce(ids, F.lit(b"")))
+    return map_slices(
+        lambda: partial(both_ways, _text_encoder(vocabulary)),
+        "ids binary, decoded binary",
+        utf8_bytes(text),
+        max_bytes=TEXT_SLICE_BYTES,
+    )
 
 
 def splice(
@@ -80,14 +92,18 @@ def append(ids: Column | str, more: Column | str, vocabulary: Vocabulary) -> Col
 def _text_encoder(vocabulary: Vocabulary) -> WordwiseEncoder:
     table, split = PrefixTable(vocabulary), regex.compile(SPLIT_PATTERN).findall
 
-    def encode_words(words: pa.Array) -> pa.Array:
-        pieces_of = list(map(split, words.cast(pa.string()).to_numpy(zero_copy_only=False)))
-        packed = {}
-        # In sorted order, most of a piece's prefixes are in the table from the piece before.
-        for piece in sorted({piece for pieces in pieces_of for piece in pieces}):
+    def encode_word(word: str) -> bytes:
+        ids = []
+        for piece in split(word):
             table.replace(piece.encode())
-            packed[piece] = pack_ids(table.ids())
-        return pa.array([b"".join(map(packed.get, pieces)) for pieces in pieces_of], pa.binary())
+            ids += table.ids()
+        return pack_ids(ids)
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        # In sorted order, most of a word's prefixes are in the table from the word before.
+        order = pc.sort_indices(words)
+        ordered = words.take(order).cast(pa.string()).to_numpy(zero_copy_only=False)
+        return pa.array(map(encode_word, ordered), pa.binary()).take(pc.sort_indices(order))
 
     return WordwiseEncoder(encode_words)
 
@@ -108,6 +124,12 @@ def _around_edit(
     return packed[:head], text[left:start] + insert + text[end:right], packed[tail:]
 
 
+def _decode(tokens: pa.Array, packed: pa.Array) -> pa.Array:
+    data, bounds = flat_bytes(packed)
+    content, token_bounds = _spell(tokens, data)
+    return binary_array(content, token_bounds[bounds // ID_BYTES])
+
+
 def _spell(tokens: pa.Array, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of packed ids, and the bounds of each token in them."""
     spelled = tokens.take(np.minimum(packed.view(ID_TYPE), len(tokens) - 1))

@@ -15,6 +15,9 @@ from pathlib import Path
 _NEVER = 1 << 32
 _CACHED_ENTRIES = 1 << 19
 
+# A prefix's last token, that token's size, and the prefix's longest end that begins a token.
+_Entry = tuple[int, int, bytes]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -57,12 +60,11 @@ class PrefixTable:
         self._merged = {pair: rank for rank, pair in self._halves.items()}
         self._fits: dict[int, bool] = {}
         # For each beginning of a token, the tokens that it ends with; filled in when first needed.
-        self._endings: dict[bytes, tuple | None] = dict.fromkeys(
+        self._endings: dict[bytes, tuple[_Entry, ...] | None] = dict.fromkeys(
             token[:end] for token in self._ranks for end in range(1, len(token) + 1)
         )
         self._content = b""
-        # Per prefix: its last token, that token's size, and its longest end that begins a token.
-        self._entries: list[tuple[int, int, bytes]] = [(-1, 0, b"")]
+        self._entries: list[_Entry] = [(-1, 0, b"")]
 
     def append(self, more: bytes) -> None:
         """Extend the bytes, in time that depends only on how many are added."""
@@ -74,13 +76,14 @@ class PrefixTable:
             tail += more[at : at + 1]
             while tail not in endings:
                 tail = tail[1:]
-            for token, size in endings[tail] or self._find_endings(tail):
+            for entry in endings[tail] or self._find_endings(tail):
+                token, size, _ = entry
                 before = entries[-size][0]
                 fit = before < 0 or fits.get(pair := before << 32 | token)
                 if fit is None:
                     fit = fits[pair] = _stay_apart(self._halves, self._merged, before, token)
                 if fit:
-                    entries.append((token, size, tail))
+                    entries.append(entry)
                     break
         self._content += more
 
@@ -104,9 +107,9 @@ class PrefixTable:
             end -= size
         return ids[::-1]
 
-    def _find_endings(self, tail: bytes) -> tuple[tuple[int, int], ...]:
+    def _find_endings(self, tail: bytes) -> tuple[_Entry, ...]:
         ends = (tail[start:] for start in range(len(tail)))
-        found = tuple((self._ranks[end], len(end)) for end in ends if end in self._ranks)
+        found = tuple((self._ranks[end], len(end), tail) for end in ends if end in self._ranks)
         self._endings[tail] = found
         return found
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flightlake.llm import bpe, corpus
 from flightlake.llm.corpus import held_out, read_corpus
+from flightlake.llm.frames import with_fields
 from flightlake.llm.language import identify_language
 from flightlake.llm.neighbours import build_index, nearest_neighbours
 from flightlake.llm.packing import pack_pieces
@@ -99,11 +100,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document by byte-level BPE, and decode its ids again."""
     vocabulary = Vocabulary.from_file(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     docs = read_corpus(spark, data_dir)
-    return docs.select("doc_id", bpe.encode("text", vocabulary).alias("ids")).select(
+    return with_fields(docs, bpe.round_trip("text", vocabulary)).select(
         "doc_id",
         id_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -96,6 +96,13 @@ def test_edits_and_appends_equal_encoding_anew(spark, vocabulary, expected_ids):
     assert list(map(tuple, found.collect())) == wanted
 
 
+def test_encoding_and_decoding_are_columns_of_their_own(spark, vocabulary, expected_ids):
+    docs = documents(spark, [(1, "naïve 🙂"), (2, None)])
+    encoded = docs.withColumn("ids", bpe.encode("text", vocabulary))
+    found = encoded.select("ids", bpe.decode("ids", vocabulary).cast("string")).collect()
+    assert_same_rows(found, [(pack_ids(expected_ids("naïve 🙂")), "naïve 🙂"), (b"", "")])
+
+
 def test_an_empty_table_and_an_unknown_id(spark, vocabulary):
     empty = documents(spark, [], extra=["ids"])
     assert empty.withColumn("ids", bpe.encode("text", vocabulary)).collect() == []
