@@ -3,11 +3,15 @@
 A sketch holds the ``size`` smallest distinct hashes of a text's word shingles, in ascending order
 (Broder, "On the Resemblance and Containment of Documents", 1997). A shorter sketch holds them all,
 and estimates from such sketches are exact. Sketches that are merged or compared must have been made
-with the same parameters. Everywhere, a null text or sketch counts as an empty one.
+with the same parameters. Everywhere, a null text or sketch counts as an empty one. Rows are
+sketched independently, so equal texts have equal sketches, and other columns are untouched.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -41,7 +45,8 @@ def bottom_k_of(
         return smallest
 
     def sketches(*columns: pa.Array) -> pa.Array:
-        lists = [pa.array(map(sketch, each.to_pylist()), pa.list_(pa.int64())) for each in columns]
+        once = cache(sketch)
+        lists = [pa.array(map(once, each.to_pylist()), pa.list_(pa.int64())) for each in columns]
         return pa.StructArray.from_arrays(lists, names)
 
     fields = ", ".join(f"`{name}` array<bigint>" for name in names)
