@@ -6,7 +6,7 @@ rows get equal results, and other columns are untouched.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 import numpy as np
@@ -18,21 +18,18 @@ from pyspark.sql import functions as F
 
 from flightlake.llm.arrays import binary_array, flat_bytes, map_slices, struct_array, utf8_bytes
 from flightlake.llm.prefix_table import PrefixTable, Vocabulary
+from flightlake.llm.splitting import split_text, stand_ins
 from flightlake.llm.tokens import ID_BYTES, ID_TYPE, pack_ids
 from flightlake.llm.wordwise import TEXT_SLICE_BYTES, WordwiseEncoder
 
-# The usual byte-level split pattern. Each match is encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # White space after a visible ASCII character always begins a new match of the split pattern.
 _SEAM = rb"(?<=[!-~])[ \t\r\n]"
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The packed ids of a text of any length, without special tokens. A null text is empty."""
-    return map_slices(
-        lambda: _text_encoder(vocabulary), "binary", utf8_bytes(text), max_bytes=TEXT_SLICE_BYTES
-    )
+    prepare = partial(_text_encoder, vocabulary, stand_ins())
+    return map_slices(prepare, "binary", utf8_bytes(text), max_bytes=TEXT_SLICE_BYTES)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -43,14 +40,14 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
     """A text's ``ids`` and the bytes ``decoded`` from them, with one Python worker, not two."""
-    tokens = _tokens_by_id(vocabulary)
+    tokens, replacements = _tokens_by_id(vocabulary), stand_ins()
 
     def both_ways(encode_texts: WordwiseEncoder, texts: pa.Array) -> pa.Array:
         ids = encode_texts(texts)
         return struct_array(ids=ids, decoded=_decode(tokens, ids))
 
     return map_slices(
-        lambda: partial(both_ways, _text_encoder(vocabulary)),
+        lambda: partial(both_ways, _text_encoder(vocabulary, replacements)),
         "ids binary, decoded binary",
         utf8_bytes(text),
         max_bytes=TEXT_SLICE_BYTES,
@@ -66,10 +63,10 @@ def splice(
     touches are encoded again. Offsets count from 0 and must not lie inside a character. A null
     offset, or one past the text, is the text's end. Null ids and a null ``insert`` are empty.
     """
-    tokens = _tokens_by_id(vocabulary)
+    tokens, replacements = _tokens_by_id(vocabulary), stand_ins()
 
     def prepare() -> Callable[..., pa.Array]:
-        encode_texts = _text_encoder(vocabulary)
+        encode_texts = _text_encoder(vocabulary, replacements)
 
         def splice_slice(*columns: pa.Array) -> pa.Array:
             rows = zip(*(column.to_pylist() for column in columns), strict=True)
@@ -89,12 +86,12 @@ def append(ids: Column | str, more: Column | str, vocabulary: Vocabulary) -> Col
     return splice(ids, F.lit(None), F.lit(None), more, vocabulary)
 
 
-def _text_encoder(vocabulary: Vocabulary) -> WordwiseEncoder:
-    table, split = PrefixTable(vocabulary), regex.compile(SPLIT_PATTERN).findall
+def _text_encoder(vocabulary: Vocabulary, replacements: Mapping[int, str]) -> WordwiseEncoder:
+    table = PrefixTable(vocabulary)
 
     def encode_word(word: str) -> bytes:
         ids = []
-        for piece in split(word):
+        for piece in split_text(word, replacements):
             table.replace(piece.encode())
             ids += table.ids()
         return pack_ids(ids)

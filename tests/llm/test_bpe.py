@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import sys
 from hashlib import sha256
 
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from flightlake.llm import bpe
 from flightlake.llm.prefix_table import PrefixTable, Vocabulary
 from flightlake.llm.queries import bpe_round_trip
+from flightlake.llm.splitting import SPLIT_PATTERN, stand_ins
 from flightlake.llm.tokens import pack_ids, tokenizer_file
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, read_rows, scrambled_texts, write_corpus
@@ -38,7 +40,7 @@ def library_encoder(vocabulary, pattern):
 
 @pytest.fixture(scope="module")
 def expected_ids(vocabulary):
-    return library_encoder(vocabulary, bpe.SPLIT_PATTERN)
+    return library_encoder(vocabulary, SPLIT_PATTERN)
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +60,15 @@ def test_round_trip_of_realistic_and_odd_rows(spark, small_dir, tmp_path, expect
     assert_same_rows(bpe_round_trip(spark, folder).collect(), expected)
 
 
+def test_characters_of_any_unicode_version_split_as_in_the_library(spark, vocabulary, expected_ids):
+    points = {*stand_ins(), *range(0x3100), *range(0xE000, sys.maxunicode, 211)}
+    # A contraction is a match of its own after a letter or a number, but not after a symbol.
+    words = [f"a{character}'s 1{character}.\n{character}" for character in map(chr, sorted(points))]
+    rows = [(start, " ".join(words[start : start + 500])) for start in range(0, len(words), 500)]
+    found = documents(spark, rows).select("doc_id", bpe.encode("text", vocabulary)).collect()
+    assert_same_rows(found, [(doc_id, pack_ids(expected_ids(text))) for doc_id, text in rows])
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("aaetn h.é語", max_size=12), max_size=5))
 def test_the_table_holds_the_encoding_of_every_prefix(table, unsplit_ids, parts):
