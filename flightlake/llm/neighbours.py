@@ -2,7 +2,8 @@
 
 The tree is small and travels with the tasks. The vectors stay in Spark, in shards of equal size
 that hold a few leaves each; a leaf that is too large for one spans several. Each query lists the
-leaves to visit, and blocks of queries meet the shards that hold them.
+leaves to visit. A shard is sent out once for each block of the queries that visit it, so a popular
+one is scanned by many tasks and one without visitors is not shuffled at all.
 """
 
 from __future__ import annotations
@@ -57,10 +58,10 @@ def build_index(
     non-finite component, or if its dimension is not the most common one (ties: the larger). Of
     rows that share an id, the one with the smallest vector is used. Other columns are ignored.
     """
-    usable = _usable(vectors, vec_id, embedding)
-    commonest = usable.groupBy(F.size("vector")).count().toDF("dimension", "rows")
+    vectors = _id_and_vector(vectors, vec_id, embedding)
+    commonest = _usable(vectors).groupBy(F.size("vector")).count().toDF("dimension", "rows")
     dimension, _ = commonest.orderBy(F.desc("rows"), F.desc("dimension")).first() or (1, 0)
-    usable = save_step(_one_per_id(usable, dimension))
+    usable = _one_per_id(vectors, dimension)
 
     sample = usable.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
     tree = KMeansTree.fit(_unit(_matrix(sample["vector"], dimension)), branching, leaf_size)
@@ -96,7 +97,7 @@ def nearest_neighbours(
     double precision, and ties go to the smaller id. Queries take part as rows do in the index.
     """
     dimension = index.tree.centres.shape[1]
-    queries = save_step(_one_per_id(_usable(queries, vec_id, embedding), dimension))
+    queries = save_step(_one_per_id(_id_and_vector(queries, vec_id, embedding), dimension))
     sample = save_step(queries.orderBy(F.xxhash64("vec_id", F.lit(1))).limit(calibration_queries))
     visits = calibrate_visits(index, sample, k, recall)
     return search(index, queries, k, visits).drop("leaf")
@@ -123,13 +124,7 @@ def calibrate_visits(index: VectorIndex, sample: DataFrame, k: int, recall: floa
 
 def search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
     """The ``k`` nearest, with their ``leaf``, in the first ``visits`` leaves of each query."""
-    blocks = queries.count() // _QUERIES_PER_BLOCK + 1
-    route = partial(_route, index.tree, index.sizes, index.shard_rows, visits, k)
-    probes = queries.select("vec_id", "vector").mapInArrow(
-        route, "vec_id bigint, vector array<double>, shard bigint, leaves array<bigint>"
-    )
-    probes = probes.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-    shards = index.rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    probes, shards = deal_out(index, queries, k, visits)
     dimension = index.tree.centres.shape[1]
 
     def scan(asking: pa.Table, stored: pa.Table) -> pa.Table:
@@ -145,16 +140,48 @@ def search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataF
     return ranked.where(F.col("rank") <= k)
 
 
-def _usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
-    rows = vectors.select(F.col(vec_id).cast("bigint"), F.col(embedding).cast("array<double>"))
+def deal_out(
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    visits: int,
+    block_queries: int = _QUERIES_PER_BLOCK,
+) -> tuple[DataFrame, DataFrame]:
+    """The queries and the stored rows, each once for every ``(shard, block)`` that needs them."""
+    route = partial(_route, index.tree, index.sizes, index.shard_rows, visits, k)
+    vector_type = queries.schema["vector"].dataType.simpleString()
+    schema = f"vec_id bigint, vector {vector_type}, shard bigint, leaves array<bigint>"
+    probes = save_step(queries.select("vec_id", "vector").mapInArrow(route, schema))
+    blocks = F.ceil(F.count("*") / block_queries).alias("blocks")
+    demand = save_step(probes.groupBy("shard").agg(blocks))
+    own_block = F.pmod(F.xxhash64("vec_id"), "blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (
+        probes.join(demand, "shard").withColumn("block", own_block).drop("blocks"),
+        index.rows.join(demand, "shard").withColumn("block", every_block).drop("blocks"),
+    )
+
+
+def _id_and_vector(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
+    """Single-precision vectors stay so, at half the size, until a task computes with them."""
+    rows = vectors.select(F.col(vec_id).cast("bigint"), embedding).toDF("vec_id", "vector")
+    if rows.schema["vector"].dataType.simpleString() == "array<float>":
+        return rows
+    return rows.withColumn("vector", F.col("vector").cast("array<double>"))
+
+
+def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     nonzero = F.exists("vector", lambda value: value != 0)
-    return rows.toDF("vec_id", "vector").where(F.isnotnull("vec_id") & finite & nonzero)
+    return rows.where(F.isnotnull("vec_id") & finite & nonzero)
 
 
-def _one_per_id(usable: DataFrame, dimension: int) -> DataFrame:
-    fitting = usable.where(F.size("vector") == dimension)
-    return fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+def _one_per_id(rows: DataFrame, dimension: int) -> DataFrame:
+    """The usable rows of one dimension. Only the vectors of repeated ids need to be compared."""
+    repeated = save_step(rows.groupBy("vec_id").count().where("count > 1").select("vec_id"))
+    fitting = _usable(rows).where(F.size("vector") == dimension)
+    smallest = fitting.join(repeated, "vec_id", "left_semi").groupBy("vec_id").agg(F.min("vector"))
+    return fitting.join(repeated, "vec_id", "left_anti").union(smallest)
 
 
 def _route(
@@ -187,6 +214,8 @@ def _route(
 
 def _scan_shard(queries: pa.Table, rows: pa.Table, dimension: int, k: int) -> pa.Table:
     """Each query's best ``k`` in the leaves that it visits in one shard."""
+    # One more than k, since a query passes over its own row.
+    rows = _first_copies(rows, dimension, k + 1)
     asking, stored = _matrix(queries["vector"], dimension), _matrix(rows["vector"], dimension)
     query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
     visited, visitor = flat_lists(queries["leaves"].combine_chunks())
@@ -211,14 +240,27 @@ def _scan_shard(queries: pa.Table, rows: pa.Table, dimension: int, k: int) -> pa
     scores = dots / (np.sqrt(query_squares) * np.sqrt(row_squares))
 
     order = np.lexsort([ids[row], -scores, query])
-    best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+    best = order[_places_in_runs(query) < k]
     columns = [query_ids[query[best]], ids[row[best]], scores[best], leaves[row[best]]]
     return pa.table(columns, ["query_id", "vec_id", "score", "leaf"])
 
 
+def _first_copies(rows: pa.Table, dimension: int, most: int) -> pa.Table:
+    """The ``most`` smallest ids of each vector in a leaf. Its other copies lose every tie."""
+    content = np.column_stack([rows["leaf"].to_numpy(), _matrix(rows["vector"], dimension)])
+    _, group = np.unique(content.view(f"V{8 * (dimension + 1)}").ravel(), return_inverse=True)
+    order = np.lexsort([rows["vec_id"].to_numpy(), group])
+    return rows.take(order[_places_in_runs(group[order]) < most])
+
+
+def _places_in_runs(ordered: np.ndarray) -> np.ndarray:
+    """For each of some sorted values, how many equal ones come before it."""
+    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """Vectors as rows, each scaled by a power of two: that is exact, and no square overflows."""
-    matrix = pc.list_flatten(vectors).to_numpy().reshape(-1, dimension)
+    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(-1, dimension)
     _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
     return np.ldexp(matrix, -exponents)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from flightlake.llm.kmeans_tree import KMeansTree
-from flightlake.llm.neighbours import build_index, calibrate_visits, nearest_neighbours
+from flightlake.llm.neighbours import build_index, calibrate_visits, deal_out, nearest_neighbours
 from flightlake.llm.queries import nearest_embeddings
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import read_rows
@@ -67,6 +67,25 @@ def test_a_common_vector_spans_shards_and_ties_go_to_smaller_ids(spark):
     assert_same_rows(found.collect(), brute_force(rows, range(20), 5))
 
 
+def test_a_shard_is_sent_out_only_as_often_as_its_visitors_need(spark):
+    rows = [(vec_id, np.eye(4)[vec_id % 4].tolist()) for vec_id in range(400)]
+    index = build_index(spark.createDataFrame(rows, SCHEMA), leaf_size=1, shard_rows=100)
+    queries = index.rows.where("vec_id % 4 = 0 OR vec_id = 1")
+    probes, shards = deal_out(index, queries, k=5, visits=1, block_queries=25)
+    assert probes.count() == 101
+    sent = shards.selectExpr("vec_id % 4 AS axis").groupBy("axis").count()
+    assert rows_of(sent) == [(0, 4 * 100), (1, 100)]
+
+
+def test_several_blocks_of_queries_in_single_precision_are_exact(spark):
+    points = np.random.default_rng(3).normal(size=(2500, 3)).astype(np.float32)
+    points[::3] = points[0]
+    rows = list(enumerate(points.tolist()))
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    found = nearest_neighbours(build_index(vectors, leaf_size=len(rows)), vectors, 3)
+    assert_same_rows(found.collect(), brute_force(rows, range(len(rows)), 3))
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(1, [3e200, 4e200]), (2, [1e-200, 0.0]), (2, [1e-200, 0.0]), (3, [0.0, -2.0])]
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0]]
