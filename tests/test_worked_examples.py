@@ -127,6 +127,68 @@ EXPECTED = {
             (101, 3, "Alder", OBSERVED, None),
         ],
     ),
+    "airport_scorecard": (
+        "true",
+        [
+            ("AAA", 7, 0, 2 / 7, 0.0, None, None),
+            ("BBB", 0, 8, None, None, 3 / 5, None),
+            ("CCC", 1, 0, 0.0, 1.0, None, None),
+        ],
+    ),
+    "duration_category_audit": (
+        "true",
+        [
+            ("Fuerte", "A tiempo", 1, 0),
+            ("Crítico", "A tiempo", 1, 0),
+            ("Crítico", "Moderado", 2, 0),
+            ("Crítico", "Crítico", 1, 1),
+        ],
+    ),
+    "dimension_cardinalities": ("true", [("date", 5, 5, 0), ("airport", 3, 2, 1)]),
+    "record_consistency_audit": (
+        "op_unique_carrier = 'K1'",
+        [
+            ("K1", "real_date", 7, 1),
+            ("K1", "weekday", 6, 0),
+            ("K1", "dep_clock", 7, 1),
+            ("K1", "arr_clock", 6, 0),
+            ("K1", "cause_sum", 2, 1),
+            ("K1", "cancellation_code", 7, 1),
+            ("K1", "status", 7, 1),
+        ],
+    ),
+    "quality_summary": (
+        "column_name IN ('arr_time', 'nas_delay', 'any', 'all')",
+        [
+            ("missing", "arr_time", 1, 1 / 8),
+            ("missing", "nas_delay", 6, 6 / 8),
+            ("out_of_range", "arr_time", 0, 0.0),
+            ("out_of_range", "any", 0, 0.0),
+            ("consistent", "all", 8, 1.0),
+        ],
+    ),
+    "raw_profile": (
+        "position IN (6, 22, 25)",
+        [
+            (6, "origin_airport_id", "bigint", 8, 0, 8),
+            (22, "arr_time", "int", 8, 1, 7),
+            (25, "cancellation_code", "string", 8, 7, 1),
+        ],
+    ),
+    "first_and_last_flights": (
+        "side = 'head' AND position = 3 OR side = 'tail' AND position = 6",
+        [
+            ("head", 3, 2019, 7, 5, 5, "K1", "AAA", "BBB", 754, None, -6, None, 0, 1),
+            ("tail", 6, 2020, 2, 30, 3, "K1", "AAA", "BBB", 800, 1000, 4, 0, 0, 0),
+        ],
+    ),
+    "dashboard_measures": (
+        "tile = 'overall' OR label = '2019'",
+        [
+            ("overall", None, 3, 1 / 3, 1 / 3, 0.0, 17.5, 0, 0, 0, 0, 0),
+            ("year", "2019", 2, 0.5, 0.0, 0.0, 30.0, 0, 0, 0, 0, 0),
+        ],
+    ),
     "dashboard_rollup": (
         "depth IN (0, 3)",
         [
@@ -147,6 +209,7 @@ def data_dir(tmp_path_factory):
         airlines=[(" K1 ", "Kite")],
         airport_zones=[("AAA", "America/New_York"), ("BBB", "America/Chicago")],
         stored_airlines=[(1, "K1", "Kite")],
+        stored_airports=[(1, "101", "Alder", "Alderland")],
         stored_dates=[(1, 2019, 7, 4, 4, JULY_4)],
         stored_facts=[
             (1, 1, 1, 1, 1, 10, 20, False, False, *no_causes),
@@ -160,3 +223,31 @@ def data_dir(tmp_path_factory):
 def test_report(spark, data_dir, name):
     condition, expected = EXPECTED[name]
     assert_same_rows(QUERIES[name](spark, data_dir).where(condition).collect(), expected)
+
+
+def test_airports_with_enough_departures_share_a_rank(spark, tmp_path):
+    late_and_not = {"AAA": (15, 15), "CCC": (20, 20), "DDD": (3, 27), "EEE": (29, 0)}
+    flights = [
+        flight(origin=origin, dep_delay=delay)
+        for origin, (late, punctual) in late_and_not.items()
+        for delay in [16] * late + [15] * punctual
+    ]
+    scorecard = QUERIES["airport_scorecard"](spark, write_tables(tmp_path, flights=flights))
+    expected = [("AAA", 1), ("BBB", None), ("CCC", 1), ("DDD", 3), ("EEE", None)]
+    assert_same_rows(scorecard.select("airport", "problem_rank").collect(), expected)
+
+
+def test_worst_routes_need_ten_flights_but_their_rivals_do_not(spark, tmp_path):
+    delays = {"BBB": 50, "CCC": 50, "DDD": 70, "EEE": 10, "FFF": 20, "GGG": 10}
+    flights = [flight(dest=dest, dep_delay=delay) for dest, delay in delays.items()] * 10
+    flights += [flight(dest="HHH", dep_delay=900)] * 9 + [flight(dest="HHH", cancelled=1)]
+    flights += [flight(op_unique_carrier="K2", dep_delay=None, arr_delay=8)]
+    routes = QUERIES["worst_routes_per_carrier"](spark, write_tables(tmp_path, flights=flights))
+    expected = [
+        ("K1", 1, "AAA", "DDD", 10, 70.0, None),
+        ("K1", 2, "AAA", "BBB", 10, 50.0, 8.0),
+        ("K1", 3, "AAA", "CCC", 10, 50.0, None),
+        ("K1", 4, "AAA", "FFF", 10, 20.0, None),
+        ("K1", 5, "AAA", "EEE", 10, 10.0, None),
+    ]
+    assert_same_rows(routes.collect(), expected)
