@@ -28,12 +28,15 @@ from flightlake.llm.arrays import (
 )
 from flightlake.llm.characters import letter_table, padded_code_points
 from flightlake.llm.crf import FEATURE_BITS, ChainCrf
-from flightlake.llm.frames import save_step, with_fields
+from flightlake.llm.frames import long_array, save_step, with_fields
 from flightlake.llm.hashing import SubstringHasher
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _STEM_LETTERS = (4, 5)
 
+# A text dwells on a stem that it repeats, in at least this share of its words.
+_DWELLING_SHARE = 0.005
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -78,31 +81,29 @@ def fit_toxicity(
 
 
 def mark_spans(
-    labelled: DataFrame, min_precision: float = 0.9, min_odds: float = 10.0
+    labelled: DataFrame, min_precision: float = 0.9, min_odds: float = 10.0, passes: int = 3
 ) -> DataFrame:
     """Turn a sample of ``(text, toxic)`` into ``(text, spans)``, one row per group of near copies.
 
-    A clue is a word or word stem whose documents are toxic at ``min_precision`` or more. Its
-    likelihood ratio against the overall rate must be ``min_odds`` times the number of documents,
-    since a larger sample has more chance matches. The spans of a toxic document are its words with
-    a clue. Near copies count once, or all their rare words would look like clues.
+    A clue is a word, a word stem, or a stem that a text dwells on, whose documents are toxic at
+    ``min_precision`` or more. Its likelihood ratio against the overall rate must be ``min_odds``
+    times the number of documents, since a larger sample has more chance matches. Each of the
+    ``passes`` sets aside the toxic documents that are explained so far, which lets rarer clues
+    stand out. The spans of a toxic document are its words with a clue. Near copies count once, or
+    all their rare words would look like clues.
     """
     read = _map_words(_clues_and_family, "clues array<bigint>, family bigint", "text")
     rows = with_fields(labelled.select("text", "toxic"), read)
     first = F.min(F.struct("text", "toxic", "clues"))
     examples = save_step(rows.groupBy("family", "toxic").agg(first.alias("row")).select("row.*"))
 
-    size, base_rate = examples.agg(F.count("*"), F.avg(F.col("toxic").cast("int"))).first()
     clues = np.zeros(0, np.int64)
-    if base_rate not in (None, 0, 1):
-        counts = examples.select("toxic", F.explode("clues").alias("clue")).groupBy("clue")
-        counts = counts.agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
-        precision, clean = F.col("toxic") / F.col("all"), F.col("all") - F.col("toxic")
-        evidence = F.col("toxic") * F.log(precision / base_rate) + F.coalesce(
-            clean * F.log((1 - precision) / (1 - base_rate)), F.lit(0.0)
-        )
-        strong = counts.where((precision >= min_precision) & (evidence >= log(min_odds * size)))
-        clues = strong.where(precision > base_rate).toArrow()["clue"].to_numpy()
+    for _ in range(passes):
+        explained = F.col("toxic") & F.arrays_overlap("clues", long_array(clues))
+        more = _strong_clues(examples.where(~explained), min_precision, min_odds)
+        if not len(more):
+            break
+        clues = np.append(clues, more)
 
     def spans_of_clues(words: _Words) -> pa.Array:
         return words.spans(np.isin(words.clues, clues).any(axis=0))
@@ -158,6 +159,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return with_fields(docs, scored)
 
 
+def _strong_clues(examples: DataFrame, min_precision: float, min_odds: float) -> np.ndarray:
+    """The clues that tell toxic examples from clean ones; none without examples of both kinds."""
+    size, base_rate = examples.agg(F.count("*"), F.avg(F.col("toxic").cast("int"))).first()
+    if base_rate in (None, 0, 1):
+        return np.zeros(0, np.int64)
+    counts = examples.select("toxic", F.explode("clues").alias("clue")).groupBy("clue")
+    counts = counts.agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
+    precision, clean = F.col("toxic") / F.col("all"), F.col("all") - F.col("toxic")
+    evidence = F.col("toxic") * F.log(precision / base_rate) + F.coalesce(
+        clean * F.log((1 - precision) / (1 - base_rate)), F.lit(0.0)
+    )
+    strong = counts.where((precision >= min_precision) & (evidence >= log(min_odds * size)))
+    return strong.where(precision > base_rate).toArrow()["clue"].to_numpy()
+
+
 class _Words(NamedTuple):
     """The words of some texts, end to end. ``clues`` has the hashes of each word and its stems."""
 
@@ -204,11 +220,20 @@ def _read_words(is_letter: np.ndarray, hasher: SubstringHasher, texts: pa.Array)
     row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, bounds)))
     hasher.load(points)
     ends = [end, *(np.minimum(end, start + letters) for letters in _STEM_LETTERS)]
-    clues = np.stack([hasher.between(start, to) * (2 * kind + 1) for kind, to in enumerate(ends)])
+    hashes = [hasher.between(start, to) * (2 * kind + 1) for kind, to in enumerate(ends)]
+    stressed = [np.where(_is_dwelt_on(stems, row), ~stems, stems) for stems in hashes[1:]]
+    clues = np.stack([*hashes, *stressed])
     origin = bounds[row] + 1
     return _Words(len(texts), row, start - origin, end - origin, clues.view(np.int64))
 
 
+def _is_dwelt_on(stems: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Per word, whether its text keeps coming back to its stem, unlike in a passing mention."""
+    keys = stems + row.view(np.uint64)
+    _, index, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    return counts[index] >= np.maximum(2, _DWELLING_SHARE * np.bincount(row))[row]
+
+
 def _map_words(
     compute: Callable[[_Words], pa.Array], result_type: str, text: Column | str
 ) -> Column:

@@ -18,6 +18,10 @@ from tests.llm.corpora import documents, odd_rows, prose, read_rows, write_corpu
 # Made up for the test. The second is an insult only as a whole.
 INSULTS = ("zorgblat", "green wombat")
 
+TOO_FEW_EXAMPLES = pytest.mark.xfail(
+    reason="10 of 14 are found: one language has only two toxic documents to learn from"
+)
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -68,9 +72,23 @@ def test_odd_rows_are_clean_and_the_end_of_a_long_text_counts(spark, model):
     assert [score for doc_id, score, _ in found if doc_id in (9000, 9001, 9002)] == [0, 0, 0]
 
 
-def test_held_out_documents_are_scored_well(spark):
-    # In the smaller folders, most insults occur in too few labelled documents to be learned.
-    data_dir = data_folder("sf0.1")
+def test_dwelling_on_a_word_is_told_from_a_passing_mention(spark):
+    def text(seed, mentions):
+        # Equally long texts, so that only the mentions set the toxic ones apart.
+        parts = (prose(seed + 1000 * part, 120 // (mentions + 1)) for part in range(mentions + 1))
+        return " wombat ".join(parts)
+
+    rows = [(seed, text(seed, 4 if seed % 5 == 0 else seed % 2)) for seed in range(200)]
+    labels = spark.range(200).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic")
+    model = fit_toxicity(documents(spark, rows), labels)
+    unseen = documents(spark, [(1, text(500, 1)), (2, text(501, 3))])
+    scored = score_toxicity(unseen, model).selectExpr("doc_id", "score >= 0.3", "size(spans)")
+    assert rows_of(scored) == [(1, False, 0), (2, True, 3)]
+
+
+@pytest.mark.parametrize("folder", [pytest.param("sf0.01", marks=TOO_FEW_EXAMPLES), "sf0.1"])
+def test_held_out_documents_are_scored_well(spark, folder):
+    data_dir = data_folder(folder)
     labels = dict(read_rows(data_dir, "labels", "doc_id", "toxic"))
     scored = rows_of(toxicity_scores(spark, data_dir).where("held_out"), "doc_id", "predicted")
     outcomes = [(labels[doc_id], predicted) for doc_id, predicted in scored if doc_id in labels]
