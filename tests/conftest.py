@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from flightlake.session import build_session
+from flightlake.session import build_session, session_settings
 from flightlake.sources.exports import ExportFolder
 from flightlake.sources.store import TableStore
 from flightlake.sources.tables import INPUT_TABLES
@@ -30,6 +30,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def untuned_spark(spark):
+    """The session with Spark's own settings for writes, as in a caller's application."""
+    tuned = ("spark.sql.maxConcurrentOutputFileWriters", "spark.sql.codegen.hugeMethodLimit")
+    with session_settings(spark, {key: spark.conf.get(key) for key in tuned}):
+        for key in tuned:
+            spark.conf.unset(key)
+        yield spark
+
+
 def data_folder(name):
     if not (root := os.environ.get("TEST_DATA_DIR")):
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

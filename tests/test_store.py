@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flightlake.session import session_defaults
+from flightlake.sources import routing
 from flightlake.sources.catalog import append_table, drop_table, ensure_table, query_store
 from flightlake.sources.scratch import materialize
 from flightlake.sources.store import TableStore
@@ -67,6 +70,37 @@ def test_routing_keeps_column_order_null_partitions_and_empty_tables(spark, stor
     assert all(sorted(exports.read(table).columns) == sorted(tables[table]) for table in tables)
 
 
+def test_routing_streams_rows_out_without_sorting_them(untuned_spark, store, monkeypatch):
+    spark, write, plans = untuned_spark, routing.write_parquet, []
+
+    def explain_and_write(frame, folder, partition_by, **measures):
+        frame.limit(0).write.partitionBy(partition_by).saveAsTable("routed_alike")
+        frame.createOrReplaceTempView("routed_rows")
+        plans.append(spark.sql("EXPLAIN INSERT INTO routed_alike TABLE routed_rows").first().plan)
+        return write(frame, folder, partition_by, **measures)
+
+    monkeypatch.setattr(routing, "write_parquet", explain_and_write)
+    rows = spark.range(100).selectExpr("id", "string(id) AS name")
+    tables = {"most": ["id", "name"], "rest": ["id"]}
+    with store.commit() as commit:
+        commit.route(rows, F.expr("if(id % 10 = 0, 'rest', 'most')"), tables)
+    [plan] = plans
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert rows_of(store.read("most")) == [(n, str(n)) for n in range(100) if n % 10]
+    assert rows_of(store.read("rest")) == [(n,) for n in range(0, 100, 10)]
+
+
+def test_session_defaults_outlast_overlapping_blocks_and_yield_to_the_owner(untuned_spark):
+    spark, free = untuned_spark, "spark.sql.maxConcurrentOutputFileWriters"
+    chosen = "spark.sql.shuffle.partitions"
+    with ExitStack() as later:
+        with session_defaults(spark, {free: "5", chosen: "99"}):
+            later.enter_context(session_defaults(spark, {free: "5"}))
+            assert spark.conf.get(chosen) == "8"
+        assert spark.conf.get(free) == "5"
+    assert (spark.conf.get(free, None), spark.conf.get(chosen)) == (None, "8")
+
+
 def test_a_failed_export_changes_nothing_and_a_replaced_one_is_kept(spark, exports):
     exports.publish("t", spark.range(2))
     with pytest.raises(Exception, match="made-up failure"):
