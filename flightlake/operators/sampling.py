@@ -18,6 +18,13 @@ from flightlake.sources.scratch import materialize, materialize_and_measure
 
 SampleSize = int | Callable[[Column], Column]
 
+# Rows that one task sorts to tell their copies apart. More rows mean more tasks, not larger ones.
+_ROWS_PER_TASK = 400_000
+
+# Rows are counted in slots, by hash. One this many times as full as the mean is crowded.
+_SLOTS = 16_384
+_CROWDING = 16
+
 # Copies of one row are listed where they were counted up to this many, and the rest in blocks.
 _COPIES_IN_PLACE = 1_000
 _COPIES_PER_BLOCK = 500_000
@@ -47,13 +54,15 @@ def stratified_sample(
     keyed = rows.withColumn("_stratum", F.struct(*strata))
     sizes = keyed.groupBy("_stratum").agg(F.expr("count(*) AS _population"))
     quotas, measured = materialize_and_measure(
-        sizes.withColumn("_quota", quota), drawn_strata=F.count_if(needs_draw)
+        sizes.withColumn("_quota", quota),
+        drawn_strata=F.count_if(needs_draw),
+        entrants=F.sum(F.when(needs_draw, population)),
     )
     sized = keyed.join(quotas, "_stratum").drop("_stratum")
     whole = sized.where("_quota = _population").select(*output)
     if not measured["drawn_strata"]:
         return whole
-    tickets = _with_tickets(sized.where(needs_draw), rows.columns, seed)
+    tickets = _with_tickets(sized.where(needs_draw), rows.columns, seed, measured["entrants"])
     winners = _lowest_tickets(
         tickets.withColumn("_stratum", F.struct(*strata)), measured["drawn_strata"], band_width
     )
@@ -83,16 +92,41 @@ def estimate_means(
     return moments.withColumn("standard_error", error).drop("deviation")
 
 
-def _with_tickets(rows: DataFrame, values: Sequence[str], seed: int) -> DataFrame:
+def _with_tickets(rows: DataFrame, values: Sequence[str], seed: int, row_count: int) -> DataFrame:
     """Add ``_ticket``, uniform from 0 to the population and independent for each copy of a row."""
     # The hash skips nulls, so the null flags keep (null, 5) apart from (5, null).
     hashed = ", ".join(f"{column} IS NULL, {column}" for column in map(identifier, values))
     ticket = f"(xxhash64({int(seed)}L, {hashed}, _copy) / pow(2, 64) + 0.5D) * _population"
-    return _numbered_copies(rows).select(*rows.columns, F.expr(ticket).alias("_ticket"))
+    copies = _numbered_copies(rows.selectExpr(f"xxhash64({hashed}) AS _hash", "*"), row_count)
+    return copies.select(*rows.columns, F.expr(ticket).alias("_ticket"))
+
+
+def _numbered_copies(rows: DataFrame, row_count: int) -> DataFrame:
+    """Tell identical rows, which share a leading ``_hash``, apart by ``_copy``.
+
+    Grouping nearly distinct rows would hold a task's whole input in memory, so they are dealt out
+    in parts of a fixed size instead. Only the rows of crowded slots are grouped, because the
+    copies of a much-repeated row would all be dealt to one task.
+    """
+    slot = F.pmod("_hash", F.lit(_SLOTS))
+    limit = max(_COPIES_IN_PLACE, _CROWDING * row_count / _SLOTS)
+    # Fewer than _SLOTS / _CROWDING slots can be this full, however many rows there are.
+    crowded = [row[0] for row in rows.groupBy(slot).count().where(F.col("count") > limit).collect()]
+
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-row_count // _ROWS_PER_TASK))
+    same_row = Window.partitionBy(*rows.columns).orderBy("_hash")
+    numbered = (
+        rows.where(~slot.isin(crowded))
+        .repartition(tasks, "_hash")
+        .withColumn("_copy", F.row_number().over(same_row).cast("long") - 1)
+    )
+    if not crowded:
+        return numbered
+    return numbered.union(_counted_copies(rows.where(slot.isin(crowded))).select(*numbered.columns))
 
 
-def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """Tell identical rows apart by ``_copy``, spreading a much-repeated row over many tasks."""
+def _counted_copies(rows: DataFrame) -> DataFrame:
+    """Count identical rows and list each ``_copy``, spreading a much-repeated row over tasks."""
     groups = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
     first = groups.selectExpr("*", "0L AS _from", f"{_COPIES_IN_PLACE} AS _length")
     further = (

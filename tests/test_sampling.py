@@ -7,7 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from flightlake.operators import sampling
 from flightlake.operators.sampling import estimate_means, stratified_sample
 from flightlake.operators.selection import operated, operated_delays
 from flightlake.plans.preparation.queries import carrier_year_sample, yearly_sample
@@ -27,6 +29,20 @@ def eligible(spark, data_dir):
     return operated(read_flights(spark, data_dir)).select(*ANALYSIS_COLUMNS).collect()
 
 
+@pytest.fixture
+def task_sizes(monkeypatch):
+    """The candidates that each task of a draw yields, with tasks meant for 100 rows."""
+    materialize, sizes = sampling.materialize, []
+
+    def count_and_materialize(frame):
+        sizes.extend(Counter(frame.select(F.spark_partition_id()).collect()).values())
+        return materialize(frame)
+
+    monkeypatch.setattr(sampling, "materialize", count_and_materialize)
+    monkeypatch.setattr(sampling, "_ROWS_PER_TASK", 100, raising=False)
+    return sizes
+
+
 def test_yearly_sample_draws_the_size_from_each_chosen_year(spark, data_dir, eligible):
     years = [2010, 2019, 2020]
     sample = yearly_sample(spark, data_dir, years, size=300).collect()
@@ -73,6 +89,21 @@ def test_each_copy_of_a_much_repeated_row_is_drawn_on_its_own(spark):
     assert drawn.count(-1) == pytest.approx(3000, abs=180)
 
 
+def test_more_rows_mean_more_tasks_and_not_larger_ones(spark, task_sizes):
+    rows = spark.range(4000).selectExpr("1 AS stratum", "id")
+    assert stratified_sample(rows, ["stratum"], 3999).distinct().count() == 3999
+    assert sum(task_sizes) == 4000 and max(task_sizes) < 200
+
+
+def test_the_lowest_tickets_win_however_often_a_row_is_repeated(spark):
+    copies = {None: 3000, -1: 1000, **{x: 1 + x % 3 for x in range(1500)}}
+    numbered = [(1, x, copy) for x, count in copies.items() for copy in range(count)]
+    rows = spark.createDataFrame(numbered, "stratum int, x int, copy long")
+    ticket = F.expr("xxhash64(7L, stratum IS NULL, stratum, x IS NULL, x, copy)")
+    expected = rows.orderBy(ticket).limit(500).drop("copy")
+    assert rows_of(stratified_sample(rows.drop("copy"), ["stratum"], 500, 7)) == rows_of(expected)
+
+
 def test_sampled_means_lie_within_their_error(spark, data_dir):
     flights = operated_delays(read_flights(spark, data_dir))
     delays = flights.select("year", "total_delay").collect()
