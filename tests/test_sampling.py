@@ -16,6 +16,7 @@ from flightlake.plans.preparation.queries import carrier_year_sample, yearly_sam
 from flightlake.plans.statistics.queries import sampled_delay_means
 from flightlake.schemas import ANALYSIS_COLUMNS
 from flightlake.sources.tables import read_flights
+from tests.builders import flight, write_tables
 from tests.comparison import rows_of
 
 
@@ -51,6 +52,13 @@ def test_yearly_sample_draws_the_size_from_each_chosen_year(spark, data_dir, eli
     assert Counter(sample) <= Counter(eligible)
 
 
+def test_one_large_year_is_drawn_in_small_tasks(spark, tmp_path, task_sizes):
+    flights = [flight(year=2019, arr_delay=minutes) for minutes in range(4000)]
+    sample = yearly_sample(spark, write_tables(tmp_path, flights=flights), size=3999)
+    assert sample.distinct().count() == 3999
+    assert sum(task_sizes) == 4000 and max(task_sizes) < 200
+
+
 def test_years_smaller_than_the_size_are_taken_whole(spark, data_dir, eligible):
     expected = Counter(row for row in eligible if 2011 <= row.year <= 2021)
     assert Counter(yearly_sample(spark, data_dir).collect()) == expected
