@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 
+from flightlake.session import session_settings
+
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -14,3 +17,13 @@ def explain(frame: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain(mode=mode)
     return text.getvalue()
+
+
+def interpreted_methods(frame: DataFrame) -> list[int]:
+    """The sizes of the generated methods that Spark would run and the JVM would not compile."""
+    spark = frame.sparkSession
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(frame.select("*"), "codegen"))
+    assert sizes
+    limit = int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
+    return [size for size in map(int, sizes) if 8000 < size <= limit]
