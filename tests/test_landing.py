@@ -28,7 +28,7 @@ from flightlake.sources.literals import literal_table
 from tests.awkward_data import awkward_lines
 from tests.builders import HEADER, csv_line, csv_text, flight, zip_bytes
 from tests.comparison import assert_same_rows, rows_of
-from tests.plan_inspection import interpreted_methods
+from tests.plan_inspection import explain, interpreted_methods
 
 
 def judge_line(line, columns=tuple(schemas.FLIGHTS.names)):
@@ -177,6 +177,13 @@ def test_lines_are_parsed_by_compiled_code(untuned_spark, exports, tmp_path, mon
     assert found == [[]]
 
 
+def test_only_lines_that_end_in_a_carriage_return_are_trimmed(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"a\nb\r\nc\r\r\nd\re\n\r\nf \r")
+    lines = read_lines(spark, tmp_path / "a.csv").select("line_text")
+    assert sorted(row.line_text for row in lines.collect()) == ["", "a", "b", "c", "d\re", "f "]
+    assert "if (EndsWith(" in explain(lines)
+
+
 def test_headed_files_are_read_by_column_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text('Seats,Unused,Code\n558.00,x,NA\nmany,y,"a,""b"""\n,z,\n')
     table = scan_csv(spark, tmp_path, StructType.fromDDL("code string, seats int"))
