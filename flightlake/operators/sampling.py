@@ -18,6 +18,9 @@ from flightlake.sources.scratch import materialize, materialize_and_measure
 
 SampleSize = int | Callable[[Column], Column]
 
+# The quotas of at most this many strata are sent to every task, whatever the session's settings.
+_BROADCAST_STRATA = 10_000
+
 # Rows that one task sorts to tell their copies apart. More rows mean more tasks, not larger ones.
 _ROWS_PER_TASK = 400_000
 
@@ -55,10 +58,12 @@ def stratified_sample(
     sizes = keyed.groupBy("_stratum").agg(F.expr("count(*) AS _population"))
     quotas, measured = materialize_and_measure(
         sizes.withColumn("_quota", quota),
+        strata=F.count("*"),
+        rows=F.sum(population),
         drawn_strata=F.count_if(needs_draw),
         entrants=F.sum(F.when(needs_draw, population)),
     )
-    sized = keyed.join(quotas, "_stratum").drop("_stratum")
+    sized = _with_quotas(keyed, quotas, measured["strata"], measured["rows"]).drop("_stratum")
     whole = sized.where("_quota = _population").select(*output)
     if not measured["drawn_strata"]:
         return whole
@@ -92,6 +97,21 @@ def estimate_means(
     return moments.withColumn("standard_error", error).drop("deviation")
 
 
+def _with_quotas(
+    rows: DataFrame, quotas: DataFrame, strata_count: int, row_count: int
+) -> DataFrame:
+    """Add the ``_population`` and ``_quota`` of each row's stratum.
+
+    A shuffled join sorts a whole stratum in one task, so only small strata may take part in one.
+    """
+    if strata_count <= _BROADCAST_STRATA:
+        return rows.join(F.broadcast(quotas), "_stratum")
+    # Fewer than _BROADCAST_STRATA strata can be this large, however many there are.
+    large = F.broadcast(quotas.where(F.col("_population") > row_count / _BROADCAST_STRATA))
+    others = rows.join(large, "_stratum", "left_anti").join(quotas, "_stratum")
+    return rows.join(large, "_stratum").unionByName(others)
+
+
 def _with_tickets(rows: DataFrame, values: Sequence[str], seed: int, row_count: int) -> DataFrame:
     """Add ``_ticket``, uniform from 0 to the population and independent for each copy of a row."""
     # The hash skips nulls, so the null flags keep (null, 5) apart from (5, null).

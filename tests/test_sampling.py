@@ -15,9 +15,11 @@ from flightlake.operators.selection import operated, operated_delays
 from flightlake.plans.preparation.queries import carrier_year_sample, yearly_sample
 from flightlake.plans.statistics.queries import sampled_delay_means
 from flightlake.schemas import ANALYSIS_COLUMNS
+from flightlake.session import session_settings
 from flightlake.sources.tables import read_flights
 from tests.builders import flight, write_tables
 from tests.comparison import rows_of
+from tests.plan_inspection import NO_BROADCASTS, explain
 
 
 @pytest.fixture(scope="module", params=["medium_dir", "awkward_dir"])
@@ -59,6 +61,43 @@ def test_one_large_year_is_drawn_in_small_tasks(spark, tmp_path, task_sizes):
     assert sum(task_sizes) == 4000 and max(task_sizes) < 200
 
 
+def test_the_flights_that_enter_a_draw_are_not_shuffled_by_year(spark, tmp_path, monkeypatch):
+    materialize, plans = sampling.materialize, []
+
+    def explain_and_materialize(frame):
+        plans.append(explain(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(sampling, "materialize", explain_and_materialize)
+    flights = [flight(year=2019, arr_delay=minutes) for minutes in range(100)]
+    with session_settings(spark, NO_BROADCASTS):
+        assert yearly_sample(spark, write_tables(tmp_path, flights=flights), size=10).count() == 10
+    assert plans and not any("hashpartitioning(_stratum" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("small_strata", [0, 12_000])
+def test_a_large_stratum_taken_whole_stays_spread_over_tasks(spark, small_strata):
+    rows = spark.range(0, 40_000 + small_strata, 1, 20).selectExpr(
+        "if(id < 40000, NULL, id) AS stratum", "id"
+    )
+    with session_settings(spark, NO_BROADCASTS):
+        sample = stratified_sample(rows, ["stratum"], 40_000)
+        found = sample.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in found) == list(range(40_000 + small_strata))
+    assert max(Counter(row.task for row in found if row.stratum is None).values()) < 4000
+
+
+def test_the_sample_is_the_same_with_too_many_strata_to_broadcast(spark, monkeypatch):
+    rows = spark.range(2000).selectExpr(
+        "if(id < 1000, nullif(id % 2, 0), 2 + int(sqrt(id - 1000))) AS stratum", "id % 70 AS value"
+    )
+    expected = rows_of(stratified_sample(rows, ["stratum"], 20, population_column="rows"))
+    monkeypatch.setattr(sampling, "_BROADCAST_STRATA", 10)
+    with session_settings(spark, NO_BROADCASTS):
+        sample = stratified_sample(rows, ["stratum"], 20, population_column="rows")
+        assert rows_of(sample) == expected
+
+
 def test_years_smaller_than_the_size_are_taken_whole(spark, data_dir, eligible):
     expected = Counter(row for row in eligible if 2011 <= row.year <= 2021)
     assert Counter(yearly_sample(spark, data_dir).collect()) == expected
