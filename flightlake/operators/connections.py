missed_connections: hold each task's events once

Symptom: Counting connections over 4 million flights (0.07 GB) spilled 660 MB to disk.
Evidence: Each flight became four events, which were hashed on both sides of a shuffle although 15.8 million stayed distinct. All the spill was in the next stage, where two list aggregates and the window's sort each held a task's rows.
Fix: Repeated flights are merged before they become events. The events are sorted once, and windows over that order merge them one minute at a time. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2424 -> 1692 s, shuffle 7.60 -> 5.87 GB, spill 2.51 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 74 -> 19 s, peak JVM execution memory of a task 885 -> 570 MB; at 6 GB of input CPU 12648 -> 7401 s, shuffle 42.82 -> 35.12 GB, spill 25.15 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 124 -> 37 s, peak JVM execution memory of a task 1812 -> 705 MB; with hot keys, at 1 GB of input CPU 2549 -> 1534 s, shuffle 7.60 -> 5.87 GB, spill 2.50 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 74 -> 15 s, peak JVM execution memory of a task 885 -> 570 MB.

@@ -8,7 +8,7 @@ so the same count is made for each neighbouring airport alone, and subtracted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.clock import MINUTES_PER_DAY, epoch_minute, is_valid_clock
@@ -38,17 +38,14 @@ def lost_connections(flights: DataFrame, least: int = 30, most: int = 180) -> Da
     """
     if not 0 <= least <= most:
         raise ValueError("connection times must be in order and not negative")
-    cells = _events(flights, least, most).groupBy(*_TIMELINE, "minute", "year", "actual").count()
+    events = in_time_blocks(_events(flights, least, most), look_back=most - least)
+    events = events.repartition(*_TIMELINE, "block")
+    # The keys of each step below start those of the step before, so one sort serves all three.
+    minute = (*_TIMELINE, "block", "minute", "year")
+    cells = _merge_sorted(events, *minute, "actual", count=F.sum("count"))
     event = "struct(actual, nvl2(year, 0, count) AS left, nvl2(year, count, 0) AS arrived)"
-    minutes = (
-        in_time_blocks(cells, look_back=most - least)
-        .repartition(*_TIMELINE, "block")
-        .groupBy(*_TIMELINE, "block", "at_home", "minute", "year")
-        .agg(
-            F.expr("sum(count) AS flights"),
-            F.expr(f"collect_list({event}) FILTER (WHERE actual IS NOT NULL) AS events"),
-        )
-    )
+    flown = F.collect_list(F.expr(f"if(actual IS NOT NULL, {event}, NULL)"))
+    minutes = _merge_sorted(cells, *minute, flights=F.sum("count"), events=flown)
     timeline = Window.partitionBy(*_TIMELINE, "block").orderBy("minute")
     in_reach = timeline.rangeBetween(least - most, 0)
     departs = F.isnull("year")
@@ -74,11 +71,25 @@ def lost_connections(flights: DataFrame, least: int = 30, most: int = 180) -> Da
     )
 
 
+def _merge_sorted(rows: DataFrame, *keys: str, **totals: Column) -> DataFrame:
+    """One event per value of ``keys``, with the ``totals`` of all that have that value.
+
+    Unlike ``groupBy``, which would hash or sort all of a task's rows again, a window uses the order
+    that they already have, and holds one group at a time.
+    """
+    group = Window.partitionBy(*keys).orderBy("actual")
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {name: total.over(whole) for name, total in totals.items()}
+    numbered = rows.withColumns({**columns, "place": F.row_number().over(group)})
+    return numbered.where("place = 1").drop("place")
+
+
 def _events(flights: DataFrame, least: int, most: int) -> DataFrame:
     """Each flight's departure and arrival, with and without its other end as ``neighbour``.
 
     Only an arrival has a ``year``. Its ``minute`` is the last at which an onward flight may be
     scheduled, and ``actual`` the first at which one may really leave. A disrupted flight has none.
+    Repeated flights are merged into a ``count`` first, while each is one row and not yet four.
     """
     timed = (
         dated(flights)
@@ -90,9 +101,13 @@ def _events(flights: DataFrame, least: int, most: int) -> DataFrame:
     lands = f"lands + if(lands < leaves - {_WESTBOUND_MINUTES}, {MINUTES_PER_DAY}, 0)"
     left = "if(cancelled = 0, leaves + coalesce(dep_delay, 0), NULL)"
     ready = f"if(cancelled = 0 AND diverted = 0, {lands} + coalesce(arr_delay, 0) + {least}, NULL)"
-    return timed.selectExpr(
+    times = ("year", "leaves", f"{left} AS left", f"{lands} AS lands", f"{ready} AS ready")
+    legs = timed.selectExpr("op_unique_carrier", "origin", "dest", *times)
+    counted = legs.groupBy(*legs.columns).count()
+    return counted.selectExpr(
         "op_unique_carrier",
-        f"""stack(2, origin, dest, int(NULL), leaves, {left},
-                     dest, origin, year, {lands} + {most}, {ready})
+        "count",
+        f"""stack(2, origin, dest, int(NULL), leaves, left,
+                     dest, origin, year, lands + {most}, ready)
             AS (airport, other_end, year, minute, actual)""",
     ).selectExpr("*", "explode(array(other_end, NULL)) AS neighbour")

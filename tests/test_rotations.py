@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import random
+import re
 from datetime import date
 
 from flightlake import schemas
 from flightlake.operators.connections import lost_connections
 from flightlake.operators.rotations import aircraft_chains, recovery_by_ground_time
+from flightlake.plans.registry import equivalent_sql
 from flightlake.sources.literals import literal_table
-from tests.builders import aircraft_leg, flight, flights_frame
-from tests.comparison import rows_of
+from tests.builders import aircraft_leg, flight, flights_frame, write_tables
+from tests.comparison import assert_matches_sql, rows_of
+from tests.plan_inspection import explain
 
 # Each leg is scheduled for an hour from the given minute.
 ROTATION = [
@@ -56,3 +60,36 @@ def test_connections_across_new_year_belong_to_the_inbound_flight(spark):
     assert rows_of(lost_connections(flights_frame(spark, rows))) == [
         ("HUB", "K1", 2019, 6, 4, 1, 5 / 6)
     ]
+
+
+def test_connections_with_missing_values_and_repeated_flights(spark):
+    inbound, onward = flight(dest="HUB", arr_delay=None), flight(origin="HUB", crs_dep_time=1030)
+    rows = [inbound, inbound, inbound | {"diverted": None}]
+    rows += [onward | {"dep_delay": delay} for delay in (None, -1, -1)]
+    rows += [onward | {"cancelled": None}]
+    for needed in ("op_unique_carrier", "origin", "dest", "year", "crs_dep_time", "crs_arr_time"):
+        rows += [inbound | {needed: None}, onward | {needed: None}]
+    assert rows_of(lost_connections(flights_frame(spark, rows))) == [
+        ("HUB", "K1", 2019, 12, 6, 4, 10 / 12)
+    ]
+    assert rows_of(lost_connections(flights_frame(spark, []))) == []
+
+
+def test_connections_in_crowded_minutes_equal_those_of_paired_flights(spark, tmp_path):
+    # The night between these two days ends both a year and a week-long block.
+    days, clocks = (date(2014, 12, 31), date(2015, 1, 1)), (0, 30, 100, 300, 2200, 2330, 2400)
+    choices = {"on": days, "crs_dep_time": clocks, "crs_arr_time": clocks}
+    choices |= {"origin": "ABC", "dest": "ABC", "dep_delay": (-1, 0, 90), "arr_delay": (0, 1, 60)}
+    choices |= {"cancelled": (0, 0, 0, 1), "diverted": (0, 0, 0, 1)}
+    draw = random.Random(1)
+    rows = [flight(**{name: draw.choice(of) for name, of in choices.items()}) for _ in range(600)]
+    rows += rows[:100]
+    sql, data_dir = equivalent_sql()["missed_connections"], write_tables(tmp_path, flights=rows)
+    assert_matches_sql(lost_connections(flights_frame(spark, rows)), sql, data_dir)
+
+
+def test_connections_merge_flights_before_they_multiply_and_sort_them_once(spark):
+    plan = explain(lost_connections(flights_frame(spark, [flight(), flight()])))
+    events, _, flights = plan.partition("Generate stack")
+    assert "partial_count" in flights
+    assert re.findall(r"\bSort\b|\w+Aggregate", events[events.index("Window") :]) == ["Sort"]
