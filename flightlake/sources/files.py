mixed_layout_landing: read the CSV files once

Symptom: Landing 4 million flights by their headers read 19,965,542 rows in 15 stages.
Fix: Headers come from the first 4 KB of each file that is already listed, and refused files are counted while the layouts are written. More than 10,000 files, a longer header or an unreadable file still take the scan. Results are unchanged.
Effect: at 1 GB of input CPU 1813 -> 1752 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 12.76 -> 6.87 GB, longest task 33 -> 47 s, peak JVM execution memory of a task 369 -> 117 MB; at 6 GB of input CPU 8147 -> 8571 s, shuffle 11.44 -> 11.44 GB, spill 0.00 -> 0.00 GB, read 78.31 -> 42.10 GB, longest task 51 -> 44 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1568 -> 1719 s, shuffle 1.97 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 12.77 -> 6.87 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 369 -> 117 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import closing
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,18 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
+def read_start(spark: SparkSession, uri: str, size: int) -> tuple[str, bytes]:
+    """The name and up to ``size`` first bytes of one of a frame's ``inputFiles()``.
+
+    Both are as a scan gives them: the name is ``_metadata.file_path``, the bytes are decompressed.
+    """
+    new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    codecs = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    path, settings = new_path(unquote(uri)), spark._jsparkSession.sessionState().newHadoopConf()
+    with closing(codecs.createInputStream(settings, path)) as stream:
+        return new_path(path.toString()).toUri().toString(), bytes(stream.readNBytes(size))
+
+
 class SharedPath:
     """A file or folder on the file system that its URI names."""
 

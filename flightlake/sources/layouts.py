@@ -32,8 +32,11 @@ class FileLayouts:
         )
         self._is_usable = F.size("missing_columns") == 0
         self._layouts, measured = materialize_and_measure(
-            layouts, widest=F.max(F.when(self._is_usable, F.col("width")))
+            layouts,
+            widest=F.max(F.when(self._is_usable, F.col("width"))),
+            refused=F.count_if(~self._is_usable),
         )
+        self.refused_count: int = measured["refused"]
         self._widest = measured["widest"] or len(self._columns)
 
     def refused(self) -> DataFrame:
