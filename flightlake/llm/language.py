document_languages (op6): stop sorting every n-gram

Symptom: Identifying the languages of 0.51 GB of documents took 293 CPU s per GB, 268 of them in Python.
Evidence: Scoring took 136 task seconds and no other stage over 6. In a profile its largest cost was sorting four hashes per character to find each text's distinct n-grams, followed by a binary search for each of those.
Fix: Equal four-character windows of a slice are looked up once, and the model's n-grams are marked directly in the presence matrix. Only n-grams that the model lacks are still sorted, so text made mostly of those gains nothing. The kernel and the scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 660 -> 279 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 42 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4454 -> 1477 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 12.16 -> 12.16 GB, longest task 113 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 244 -> 228 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,34 +60,67 @@ class SpectrumKernel:
 
     def gram_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The row and the hash of each text's distinct n-grams. Without a letter, it has none."""
+        _, row, gram = self._find(texts, np.zeros(0, np.uint64))
+        return row, gram
+
+    def vectors(self, texts: pa.Array, grams: np.ndarray) -> np.ndarray:
+        """The texts' unit vectors, in just the dimensions of the given distinct n-grams."""
+        present, row, _ = self._find(texts, grams)
+        sizes = np.bincount(row, minlength=len(texts)) + [np.count_nonzero(has) for has in present]
+        scale = np.maximum(sizes, 1) ** -0.5
+        return present * scale.astype(np.float32)[:, None]
+
+    def _find(self, texts: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Whether each text has each of ``grams``, and the row and hash of its other n-grams.
+
+        Only the others have to be sorted to tell how many are distinct.
+        """
+        # The first column takes the marks of all the others.
+        columns, present = pd.Index(grams), np.zeros((len(texts), 1 + len(grams)), bool)
+
+        def mark(stretch: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
+            window, prefixes = self._windows(stretch)
+            row_start, others = owner.astype(np.intp) * present.shape[1], []
+            for hashes in prefixes:
+                column = (columns.get_indexer(hashes) + 1)[window]
+                present.ravel()[row_start + column] = True
+                other = np.flatnonzero(column == 0)
+                others.append(owner[other].astype(np.uint64) << _GRAM_BITS | hashes[window[other]])
+            return others
+
+        symbols, row = self._symbols(texts)
+        found, step = np.zeros(0, np.uint64), 2 * _SLICE["max_bytes"]
+        for at in range(0, len(row), step):
+            others = mark(symbols[at : at + step + self._longest - 1], row[at : at + step])
+            found = sorted_distinct(np.concatenate([found, *others]))
+        return present[:, 1:], (found >> _GRAM_BITS).view(np.int64), found & ((1 << _GRAM_BITS) - 1)
+
+    def _symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' letters and spaces, and the row of each. More spaces fill the last window."""
         points, bounds = padded_code_points(texts)
         letters = self._is_letter.take(points)
         keep = letters | np.roll(letters, 1)
         keep[bounds[:-1]] = np.logical_or.reduceat(letters, bounds[:-1])
         symbols = np.where(letters, points, ord(" "))[keep]
         row = np.repeat(np.arange(len(texts), dtype=np.uint16), np.diff(bounds))[keep]
-
-        found, step = np.zeros(0, np.uint64), 2 * _SLICE["max_bytes"]
-        for at in range(0, len(symbols), step):
-            stretch = slice(at, at + step + self._longest - 1)
-            self._hasher.load(symbols[stretch])
-            owner, keys = row[stretch].astype(np.uint64) << _GRAM_BITS, [found]
-            for length in range(1, self._longest + 1):
-                hashes = self._hasher.of_length(length) >> (np.uint64(64) - _GRAM_BITS)
-                first = owner[: len(hashes)]
-                keys.append((first | hashes)[first == owner[length - 1 :]])
-            found = sorted_distinct(np.concatenate(keys))
-        return (found >> _GRAM_BITS).view(np.int64), found & ((1 << _GRAM_BITS) - 1)
-
-    def vectors(self, texts: pa.Array, grams: np.ndarray) -> np.ndarray:
-        """The texts' unit vectors, in just the dimensions of the given sorted n-grams."""
-        row, gram = self.gram_sets(texts)
-        column = np.minimum(np.searchsorted(grams, gram), len(grams) - 1)
-        known = grams[column] == gram
-        scale = np.maximum(np.bincount(row, minlength=len(texts)), 1) ** -0.5
-        vectors = np.zeros((len(texts), len(grams)), np.float32)
-        vectors[row[known], column[known]] = scale[row[known]]
-        return vectors
+        return np.pad(symbols, (0, self._longest - 1), constant_values=ord(" ")), row
+
+    def _windows(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which distinct window starts at each symbol, and their prefixes' hashes by length.
+
+        A window is as long as the longest n-gram, so every n-gram is a prefix of one. Most windows
+        recur, and their prefixes are then hashed and looked up only once.
+        """
+        self._hasher.load(symbols)
+        window = pd.factorize(self._hasher.of_length(self._longest))[0]
+        start = np.empty(window.max() + 1, np.intp)
+        start[window] = np.arange(len(window))
+        # Two spaces meet only where a text ends, and there a prefix stops growing.
+        goes_on = (symbols[:-1] != ord(" ")) | (symbols[1:] != ord(" "))
+        ends = np.tile(start + 1, (self._longest, 1))
+        for length in range(1, self._longest):
+            ends[length] = ends[length - 1] + goes_on[ends[length - 1] - 1]
+        return window, self._hasher.between(start, ends) >> (np.uint64(64) - _GRAM_BITS)
 
 
 def fit_languages(

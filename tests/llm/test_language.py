@@ -9,10 +9,11 @@ import pyarrow as pa
 import pytest
 import regex
 
+from flightlake.llm import language
 from flightlake.llm.language import SpectrumKernel, fit_languages, identify_language
 from flightlake.llm.queries import document_languages
 from tests.comparison import rows_of
-from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose, read_rows
+from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, odd_rows, prose, read_rows
 
 LABELLED = [(prose(seed, 30, lang), lang) for lang in SYLLABLES for seed in range(10)]
 
@@ -40,6 +41,39 @@ def test_vectors_multiply_to_the_presence_kernel():
     assert vectors @ vectors.T == pytest.approx(plain_kernel(texts, texts), abs=1e-5)
 
 
+@pytest.mark.parametrize("longest", [1, 2, 4, 7])
+@pytest.mark.parametrize("slice_bytes", [5, 1 << 17])
+def test_n_grams_run_over_stretches_but_not_over_texts(monkeypatch, longest, slice_bytes):
+    def grams(text):
+        spaced = regex.sub(r"\P{L}+", " ", f" {text} ")
+        starts = range(len(spaced) if spaced.strip() else 0)
+        return {spaced[at : at + n] for at in starts for n in range(1, longest + 1)}
+
+    monkeypatch.setitem(language._SLICE, "max_bytes", slice_bytes)
+    texts = ["a b ab", "a", "a", "b", "", "a b", *((t or "").lower() for t in ODD_TEXTS), "b", "?"]
+    sets, encoded = list(map(grams, texts)), pa.array(texts).cast(pa.binary())
+    kernel = SpectrumKernel(longest)
+    row, _ = kernel.gram_sets(encoded)
+    assert np.bincount(row, minlength=len(texts)).tolist() == list(map(len, sets))
+
+    vectors = kernel.vectors(encoded, kernel.gram_sets(encoded[:1])[1])
+    shared = [len(own & sets[0]) / max(len(own) * len(sets[0]), 1) ** 0.5 for own in sets]
+    assert vectors @ vectors[0] == pytest.approx(shared, abs=1e-6)
+
+
+def test_only_n_grams_that_the_landmarks_lack_are_sorted(monkeypatch):
+    text, kernel, sorted_sizes = prose(1, 500), SpectrumKernel(4), []
+
+    def count_and_sort(keys):
+        sorted_sizes.append(len(keys))
+        return np.unique(keys)
+
+    _, grams = kernel.gram_sets(pa.array([text.encode()]))
+    monkeypatch.setattr(language, "sorted_distinct", count_and_sort)
+    vectors = kernel.vectors(pa.array([text.encode(), f"{text} x".encode()]), grams)
+    assert vectors.all() and 0 < sum(sorted_sizes) < 20
+
+
 def test_with_every_text_a_landmark_it_is_plain_kernel_ridge_regression(spark, model):
     train, langs = zip(*LABELLED, strict=True)
     mixed = [f"{prose(50, 9, 'aa')} {prose(51, share, 'bb')}" for share in (1, 4, 30)]
